@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 _SQRT2 = math.sqrt(2.0)
 
@@ -83,12 +84,12 @@ def _nullable(fn, *series: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _norm_sf_udf(z: pd.Series) -> pd.Series:
     return _nullable(norm_sf_scalar, z)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_sf_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return _nullable(t_sf_scalar, t, df)
 

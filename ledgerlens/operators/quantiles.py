@@ -43,7 +43,9 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     """
     keys = list(keys)
     if not keys:
-        return left.join(F.broadcast(right), how="inner" if how in ("inner", "left") else how)
+        one = F.lit(1).alias("__one")
+        attached = left.select("*", one).join(F.broadcast(right.select("*", one)), on="__one", how=how)
+        return attached.drop("__one")
     renamed = right.withColumnsRenamed({k: f"__rk_{k}" for k in keys})
     cond = [left[k].eqNullSafe(renamed[f"__rk_{k}"]) for k in keys]
     return left.join(renamed, on=cond, how=how).drop(*[f"__rk_{k}" for k in keys])
@@ -240,3 +242,30 @@ def quantile_bins(df: DataFrame, value: str, q: int = 4, by: Sequence[str] = ())
     return join_on_keys(spans, counts, [*by, "bin"], how="left").select(
         *by, "bin", "lo", "hi", F.coalesce("rows", F.lit(0)).alias("rows")
     )
+
+
+def multi_quantiles(
+    df: DataFrame,
+    specs: Mapping[str, tuple[str, float]],
+    by: Sequence[str] = (),
+    method: str = "linear",
+) -> DataFrame:
+    """Quantiles of several columns in one distributed pass; one row per group.
+
+    ``specs`` maps an output name to ``(column, p)``. The columns are stacked
+    as (column name, value as double) so one cumulative-count pipeline serves
+    all of them. Groups where a column has no value get NULL for it.
+    """
+    by = list(by)
+    cols = sorted({c for c, _ in specs.values()})
+    stacked = df.select(
+        *by,
+        F.inline(F.array(*[F.struct(F.lit(c).alias("__col"), F.col(c).cast("double").alias("__v")) for c in cols])),
+    )
+    probs = sorted({p for _, p in specs.values()})
+    q = quantiles(stacked, "__v", probs, [*by, "__col"], method, [f"__q{i}" for i in range(len(probs))])
+    aggs = [
+        F.max(F.when(F.col("__col") == F.lit(c), F.col(f"__q{probs.index(p)}"))).alias(name)
+        for name, (c, p) in specs.items()
+    ]
+    return q.groupBy(*by).agg(*aggs) if by else q.agg(*aggs)
