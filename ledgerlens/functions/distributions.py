@@ -107,7 +107,7 @@ def normal_p_value(z: Column, alternative: str = "two-sided") -> Column:
     if alternative == "less":
         return _norm_sf_udf(-z)
     if alternative == "two-sided":
-        return F.least(F.lit(1.0), 2.0 * _norm_sf_udf(F.abs(z)))
+        return F.when(z.isNotNull(), F.least(F.lit(1.0), 2.0 * _norm_sf_udf(F.abs(z))))
     raise ValueError(f"unknown alternative {alternative!r}")
 
 
@@ -119,7 +119,7 @@ def t_p_value(t: Column, df: Column, alternative: str = "two-sided") -> Column:
     if alternative == "less":
         return _t_sf_udf(-t, df)
     if alternative == "two-sided":
-        return F.least(F.lit(1.0), 2.0 * _t_sf_udf(F.abs(t), df))
+        return F.when(t.isNotNull() & df.isNotNull(), F.least(F.lit(1.0), 2.0 * _t_sf_udf(F.abs(t), df)))
     raise ValueError(f"unknown alternative {alternative!r}")
 
 

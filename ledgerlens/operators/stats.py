@@ -115,8 +115,7 @@ def mann_whitney_u(
         z = (F.abs(F.col("u_stat") - mu) - 0.5) / F.sqrt(var)
     out = agg.withColumn("z", F.when((F.col("n_a") > 0) & (F.col("n_b") > 0) & (var > 0), z))
     if alternative == "two-sided":
-        p = normal_p_value(F.col("z"), "greater") * 2.0
-        p = F.least(p, F.lit(1.0))
+        p = F.when(F.col("z").isNotNull(), F.least(normal_p_value(F.col("z"), "greater") * 2.0, F.lit(1.0)))
     else:
         p = normal_p_value(F.col("z"), "greater")
     out = out.withColumn("p_value", p)
