@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 
 BUCKETS = 256
 SKETCH_ACCURACY = 10_000
+# Above this many probabilities, quantiles are picked by exploding matches instead of one aggregate each.
+MANY_PROBS = 8
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -152,6 +154,8 @@ def quantiles(
     by = list(by)
     names = list(names or [f"q{i}" for i in range(len(probs))])
     cc = cumulative_counts(df, value, by)
+    if len(probs) > MANY_PROBS:
+        return _many_quantiles(cc, value, probs, by, method, names)
     below, at, total, v = F.col("n_below"), F.col("n"), F.col("n_total"), F.col(value)
     aggs: list[Column] = [F.max("n_total").alias("n")]
     post: list[Column] = []
@@ -178,6 +182,53 @@ def quantiles(
     return grouped.select(*by, *post, "n")
 
 
+def _many_quantiles(
+    cc: DataFrame, value: str, probs: Sequence[float], by: list[str], method: str, names: list[str]
+) -> DataFrame:
+    """Quantiles for a long list of probabilities from cumulative counts.
+
+    Each distinct value emits only the probabilities whose target rank falls
+    on it (a filtered array, exploded), so the plan holds one expression per
+    step rather than one aggregate per probability.
+    """
+    below, at, total, v = F.col("n_below"), F.col("n"), F.col("n_total"), F.col(value)
+    idx = F.sequence(F.lit(0), F.lit(len(probs) - 1))
+    if method == "linear":
+        p_arr = F.array(*[F.lit(float(p)) for p in probs])
+
+        def pos(i: Column) -> Column:
+            return (total - 1).cast("double") * F.element_at(p_arr, i + 1)
+
+        def hits(rank) -> Column:
+            return F.filter(idx, lambda i: (rank(i) >= below) & (rank(i) < below + at))
+
+        lo_rows = cc.select(*by, v.alias("__v"), F.explode(hits(lambda i: F.floor(pos(i)))).alias("__i"), F.lit(0).alias("__side"))
+        hi_rows = cc.select(*by, v.alias("__v"), F.explode(hits(lambda i: F.ceil(pos(i)))).alias("__i"), F.lit(1).alias("__side"))
+        picked = lo_rows.unionByName(hi_rows).groupBy(*by, "__i").agg(
+            F.max(F.when(F.col("__side") == 0, F.col("__v"))).cast("double").alias("__lo"),
+            F.max(F.when(F.col("__side") == 1, F.col("__v"))).cast("double").alias("__hi"),
+        )
+        n_tab = cc.groupBy(*by).agg(F.max("n_total").alias("n")) if by else cc.agg(F.max("n_total").alias("n"))
+        picked = join_on_keys(picked, n_tab, by)
+        h = (F.col("n") - 1).cast("double") * F.element_at(p_arr, F.col("__i") + 1)
+        picked = picked.withColumn("__q", F.col("__lo") + (F.col("__hi") - F.col("__lo")) * (h - F.floor(h)))
+    elif method == "discrete":
+        fracs = [_prob_fraction(p) for p in probs]
+        num = F.array(*[F.lit(f.numerator) for f in fracs])
+        den = F.array(*[F.lit(f.denominator) for f in fracs])
+
+        def reached(i: Column, extra: Column) -> Column:
+            return (extra) * F.element_at(den, i + 1) >= total * F.element_at(num, i + 1)
+
+        first = F.filter(idx, lambda i: reached(i, below + at) & ~reached(i, below))
+        picked = cc.select(*by, v.alias("__q"), F.explode(first).alias("__i"), F.col("n_total").alias("n"))
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    grouped = picked.groupBy(*by) if by else picked.groupBy()
+    wide = grouped.agg(F.map_from_entries(F.collect_list(F.struct("__i", "__q"))).alias("__m"), F.max("n").alias("n"))
+    return wide.select(*by, *[F.try_element_at("__m", F.lit(i)).alias(name) for i, name in enumerate(names)], "n")
+
+
 def median(df: DataFrame, value: str, by: Sequence[str] = (), method: str = "linear", name: str = "median") -> DataFrame:
     return quantiles(df, value, [0.5], by, method, [name])
 

@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "ledgerlens") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int | None = None, app: str = "ledgerlens", driver_memory: str = "8g"
+) -> SparkSession:
     """A local session tuned for the analysis jobs.
 
     On a cluster the session comes from the platform; these settings are what the
@@ -22,6 +24,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(parts))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
