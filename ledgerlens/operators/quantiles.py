@@ -19,7 +19,11 @@ order statistic in the library therefore goes through ``cumulative_counts``:
 
 From these counts quantiles (interpolated or discrete), mid-ranks and
 rank-sum statistics are plain aggregates. The result is exact; only the
-balance of the ranges depends on the sketch.
+balance of the ranges depends on the sketch. The distinct-value table of
+step 1 is checkpointed (an eager job), so building a quantile runs that one
+aggregation right away; its row count then bounds every group, and a table
+of at most ``SINGLE_WINDOW_ROWS`` distinct values skips steps 2-4 and takes
+running sums in one ordered window per group.
 """
 
 from __future__ import annotations
@@ -31,8 +35,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import cut_lineage
+
 BUCKETS = 256
 SKETCH_ACCURACY = 10_000
+# Distinct-value tables up to this many rows take the one-window path.
+SINGLE_WINDOW_ROWS = 1_000_000
 # Above this many probabilities, quantiles are picked by exploding matches instead of one aggregate each.
 MANY_PROBS = 8
 
@@ -81,6 +89,7 @@ def cumulative_counts(
     by: Sequence[str] = (),
     weights: Mapping[str, Column] | None = None,
     buckets: int = BUCKETS,
+    force_ranges: bool = False,
 ) -> DataFrame:
     """Per group and distinct non-missing ``value``: weight sums at, below and in total.
 
@@ -95,6 +104,23 @@ def cumulative_counts(
     weights = dict(weights or {"n": F.lit(1)})
     base = df.where(_finite(df, value))
     counts = base.groupBy(*by, value).agg(*[F.sum(w).alias(name) for name, w in weights.items()])
+    # The distinct-value table feeds the sketch, the range windows and the range
+    # totals. Checkpointing it to the shared checkpoint folder computes the input
+    # once and keeps the plan of every caller (and of nested trims) linear.
+    counts = cut_lineage(counts)
+
+    if not force_ranges and counts.count() <= SINGLE_WINDOW_ROWS:
+        # Checked size bound: no group can hold more distinct values than the
+        # whole table, so one ordered window per group stays small.
+        upto = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        whole_group = Window.partitionBy(*by)
+        return counts.select(
+            *by,
+            value,
+            *weights.keys(),
+            *[F.coalesce(F.sum(name).over(upto), F.lit(0)).alias(f"{name}_below") for name in weights],
+            *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in weights],
+        )
 
     probs = [i / buckets for i in range(1, buckets)]
     sketch = counts.groupBy(*by).agg(F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("__edges"))
@@ -141,6 +167,7 @@ def quantiles(
     by: Sequence[str] = (),
     method: str = "linear",
     names: Sequence[str] | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group; one row per group.
 
@@ -153,7 +180,7 @@ def quantiles(
     """
     by = list(by)
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    cc = cumulative_counts(df, value, by)
+    cc = cumulative_counts(df, value, by, buckets=buckets)
     if len(probs) > MANY_PROBS:
         return _many_quantiles(cc, value, probs, by, method, names)
     below, at, total, v = F.col("n_below"), F.col("n"), F.col("n_total"), F.col(value)

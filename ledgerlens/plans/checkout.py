@@ -16,6 +16,7 @@ from ..operators.stats import (
     sample_size_absolute,
     ztest_from_counts,
 )
+from ..session import cut_lineage
 from ..sources import read_table, write_table
 
 TARGET_TEST = "checkout_flow_test"
@@ -108,7 +109,8 @@ def removed_participants(participants: DataFrame, target: str = TARGET_TEST) ->
 def _horizon(actions: DataFrame, participants: DataFrame, target: str = TARGET_TEST) -> DataFrame:
     users = competing_test_cleanup(participants, target).select("user_id", "group").distinct()
     events = clean_events(actions).join(users, on="user_id", how="inner")
-    return horizon_events(events, "user_id", "event_dt", "event_name", "registration", HORIZON_DAYS)
+    # checkpointed: the funnel and the tests read the horizon several times
+    return cut_lineage(horizon_events(events, "user_id", "event_dt", "event_name", "registration", HORIZON_DAYS))
 
 
 def events_within_horizon(actions: DataFrame, participants: DataFrame, target: str = TARGET_TEST) -> DataFrame:

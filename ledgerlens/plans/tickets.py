@@ -29,6 +29,7 @@ from ..operators.quantiles import join_on_keys, multi_quantiles
 from ..operators.outliers import trim_upper_quantile
 from ..operators.ranking import arg_extreme
 from ..operators.stats import mann_whitney_u
+from ..session import cut_lineage
 from ..sources import read_table, write_table
 
 SUMMER, AUTUMN = "лето", "осень"
@@ -414,11 +415,12 @@ def _raw(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, Data
 
 
 def _cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare_orders(*_raw(spark, base_dir))
+    """The cleaned orders, checkpointed: every report reads them several times."""
+    return cut_lineage(prepare_orders(*_raw(spark, base_dir)))
 
 
 def prepare_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _cleaned(spark, base_dir)
+    return prepare_orders(*_raw(spark, base_dir))
 
 
 def convert_order_currency_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from ..operators.aggregates import crosstab_row_share
 from ..operators.cleaning import dedup_keep_first, sentinel_to_null
 from ..operators.outliers import iqr_limits, outliers_by_group
 from ..operators.quantiles import join_on_keys, quantiles
+from ..session import cut_lineage
 from ..sources import read_table, write_table
 
 # Text the venue table uses for unknown opening hours, and for round-the-clock opening.
@@ -152,11 +153,12 @@ def round_the_clock_share(venues: DataFrame) -> DataFrame:
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return venue_dedup(read_table(spark, base_dir, "venues"))
+    """The de-duplicated venues, checkpointed for the reports that read them several times."""
+    return cut_lineage(venue_dedup(read_table(spark, base_dir, "venues")))
 
 
 def venue_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _clean(spark, base_dir)
+    return venue_dedup(read_table(spark, base_dir, "venues"))
 
 
 def venue_category_shares_job(spark: SparkSession, base_dir: str) -> DataFrame:

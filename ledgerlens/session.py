@@ -32,6 +32,7 @@ def local_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -51,13 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder.
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    Used where a result feeds several later stages and recomputing it after an
-    executor loss would be expensive or non-deterministic.
+    Used where a result feeds several later stages: it is computed once (one
+    job), survives the loss of the executors that computed it, and the plans
+    built on it start from a small scan instead of repeating its lineage.
+    Reading Parquet back also keeps column pruning for the later stages.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
