@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scalar import flag_equals, str_normalize_key
 from ..operators.aggregates import crosstab_row_share
+from ..operators.association import phik_with_target
 from ..operators.cleaning import dedup_keep_first, sentinel_to_null
 from ..operators.outliers import iqr_limits, outliers_by_group
 from ..operators.quantiles import join_on_keys, quantiles
@@ -152,6 +153,16 @@ def round_the_clock_share(venues: DataFrame) -> DataFrame:
     return top.agg(F.count(F.lit(1)).alias("venues"), F.avg(F.col("is_24_7").cast("double")).alias("share_24_7"))
 
 
+# Venue attributes ranked by their association with rating; the numeric ones are binned.
+PHIK_COLUMNS = ["category", "district", "chain", "seats", "price", "middle_avg_bill", "middle_coffee_cup", "is_24_7"]
+PHIK_INTERVAL_COLUMNS = ["rating", "seats", "middle_avg_bill", "middle_coffee_cup"]
+
+
+def rating_phik_drivers(venues: DataFrame) -> DataFrame:
+    """Venue attributes ranked by their phi-k association with rating."""
+    return phik_with_target(venues, "rating", PHIK_COLUMNS, PHIK_INTERVAL_COLUMNS, bins=10)
+
+
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """The de-duplicated venues, checkpointed for the reports that read them several times."""
     return cut_lineage(venue_dedup(read_table(spark, base_dir, "venues")))
@@ -201,6 +212,10 @@ def round_the_clock_share_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return round_the_clock_share(_clean(spark, base_dir))
 
 
+def rating_phik_drivers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rating_phik_drivers(_clean(spark, base_dir))
+
+
 # Reference SQL (DuckDB) for the venue reports. The de-duplicated venues first:
 _DEDUP_SQL = """
 SELECT id, name, address, district, category,
