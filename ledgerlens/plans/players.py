@@ -146,10 +146,10 @@ def segment_monetization_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the game store reports.
 PAYER_SHARE_SQL = """
 SELECT 'all' AS race, count(*) AS players, count(*) FILTER (WHERE payer = 1) AS payers,
-       round(count(*) FILTER (WHERE payer = 1) / count(*), 4) AS payer_share
+       CAST(round(CAST(count(*) FILTER (WHERE payer = 1) / count(*) AS DECIMAL(38, 10)), 4) AS DOUBLE) AS payer_share
 FROM player_accounts
 UNION ALL
-SELECT race, count(*), count(*) FILTER (WHERE payer = 1), round(count(*) FILTER (WHERE payer = 1) / count(*), 4)
+SELECT race, count(*), count(*) FILTER (WHERE payer = 1), CAST(round(CAST(count(*) FILTER (WHERE payer = 1) / count(*) AS DECIMAL(38, 10)), 4) AS DOUBLE)
 FROM player_accounts GROUP BY race
 """
 
@@ -171,7 +171,7 @@ WITH per_player AS (
     FROM player_accounts a LEFT JOIN player_purchases p ON p.id = a.id AND p.amount > 0
     GROUP BY a.id, a.payer
 )
-SELECT payer, count(*) AS players, round(avg(orders), 2) AS avg_orders, round(avg(spend), 2) AS avg_spend
+SELECT payer, count(*) AS players, CAST(round(CAST(avg(orders) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_orders, CAST(round(CAST(avg(spend) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_spend
 FROM per_player GROUP BY payer
 """
 
@@ -179,8 +179,8 @@ ITEM_POPULARITY_SQL = """
 WITH paid AS (SELECT * FROM player_purchases WHERE amount > 0),
 per_item AS (SELECT item_code, game_items, count(*) AS sales, count(DISTINCT id) AS buyers FROM paid GROUP BY 1, 2)
 SELECT DISTINCT game_items, sales, buyers,
-       round(sales / (SELECT count(*) FROM paid), 2) AS sales_share,
-       round(buyers / (SELECT count(DISTINCT id) FROM paid), 2) AS buyer_share
+       CAST(round(CAST(sales / (SELECT count(*) FROM paid) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS sales_share,
+       CAST(round(CAST(buyers / (SELECT count(DISTINCT id) FROM paid) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS buyer_share
 FROM per_item
 """
 
@@ -198,10 +198,10 @@ per_race AS (
     GROUP BY a.race
 )
 SELECT race, players, purchasers,
-       round(purchasers / nullif(players, 0), 2) AS purchaser_share,
-       round(payer_buyers / nullif(purchasers, 0), 2) AS payer_buyer_ratio,
-       round(orders / nullif(purchasers, 0), 2) AS orders_per_purchaser,
-       round(spend / nullif(orders, 0), 2) AS mean_order,
-       round(spend / nullif(purchasers, 0), 2) AS spend_per_purchaser
+       CAST(round(CAST(purchasers / nullif(players, 0) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS purchaser_share,
+       CAST(round(CAST(payer_buyers / nullif(purchasers, 0) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS payer_buyer_ratio,
+       CAST(round(CAST(orders / nullif(purchasers, 0) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS orders_per_purchaser,
+       CAST(round(CAST(spend / nullif(orders, 0) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS mean_order,
+       CAST(round(CAST(spend / nullif(purchasers, 0) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS spend_per_purchaser
 FROM per_race
 """
