@@ -63,6 +63,17 @@ def format_values(c: ColumnOrName, style: str) -> Column:
     raise ValueError(f"unknown style {style!r}")
 
 
+def date_parts(c: ColumnOrName) -> dict[str, Column]:
+    """Year, month, calendar date and start of year of a date or timestamp."""
+    col = _c(c)
+    return {
+        "year": F.year(col),
+        "month": F.month(col),
+        "date": F.to_date(col),
+        "year_start": F.trunc(F.to_date(col), "year"),
+    }
+
+
 def date_weekday(c: ColumnOrName) -> Column:
     """Weekday number, Monday 0 to Sunday 6."""
     return F.weekday(_c(c))

@@ -145,3 +145,20 @@ def phik_with_target(
     scores = counts.groupBy("column_name").applyInPandas(solve, schema)
     # one row per column: the ranking window runs over the result, not the data
     return scores.withColumn("rank", F.row_number().over(Window.orderBy(F.col("phik").desc_nulls_last(), "column_name")))
+
+
+def phik_matrix(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """phi-k for every pair of columns: one row per (column_a, column_b), column_a first in ``cols``.
+
+    Each column is paired with every later one in a single counting pass per
+    target column; every contingency table stays bins x categories small.
+    """
+    cols = list(cols)
+    parts = []
+    for i, target in enumerate(cols[:-1]):
+        scores = phik_with_target(df, target, cols[i + 1 :], interval_cols, bins)
+        parts.append(scores.select(F.lit(target).alias("column_a"), F.col("column_name").alias("column_b"), "phik", "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -347,3 +347,13 @@ def multi_quantiles(
         for name, (c, p) in specs.items()
     ]
     return q.groupBy(*by).agg(*aggs) if by else q.agg(*aggs)
+
+
+def window_pct_rank(df: DataFrame, col: str, by: Sequence[str] = (), name: str = "pct_rank") -> DataFrame:
+    """Percentile rank with averaged ties (see ``mid_rank_pct``); not ``percent_rank``."""
+    return mid_rank_pct(df, col, by, name)
+
+
+def bin_quantile(df: DataFrame, col: str, q: int = 4, by: Sequence[str] = ()) -> DataFrame:
+    """Quantile bins with merged equal edges (see ``quantile_bins``)."""
+    return quantile_bins(df, col, q, by)

@@ -297,3 +297,40 @@ def ab_rate_lift(df: DataFrame, flag: str, group: str, a: str = "A", b: str = "B
         F.avg(F.when(F.col(group) == F.lit(b), f)).alias("rate_b"),
     )
     return out.withColumn("lift", F.col("rate_b") - F.col("rate_a"))
+
+
+def sample_size_check(
+    df: DataFrame, user: str, p1: float, p2: float, by: Sequence[str] = (), z_alpha: float = 1.96, z_power: float = 0.84
+) -> DataFrame:
+    """Users needed per arm for an absolute change ``p1 -> p2`` against the distinct users present.
+
+    ``required_per_arm`` uses ``2 * (z_a sqrt(p1 q1) + z_b sqrt(p1 q1 + p2 q2))^2 / (p1 - p2)^2``;
+    ``textbook_per_arm`` the pooled-variance formula; both rounded up.
+    """
+    variant, textbook = sample_size_absolute(p1, p2, z_alpha, z_power)
+    users = _grouped(df, by, [F.count_distinct(user).alias("actual_users")])
+    return users.select(
+        *by,
+        F.lit(variant).cast("long").alias("required_per_arm"),
+        F.lit(textbook).cast("long").alias("textbook_per_arm"),
+        "actual_users",
+        (F.col("actual_users") >= F.lit(variant)).alias("enough"),
+    )
+
+
+def ab_remove_competing(
+    participants: DataFrame, user: str, test: str, group: str, target: str, treated: str = "B", control: str = "A"
+) -> DataFrame:
+    """Participants of ``target`` without users treated in another test or listed in both arms.
+
+    Detection runs over the whole table (every test), one aggregate per user;
+    users only in the control arm of another test stay.
+    """
+    in_target = F.col(test) == F.lit(target)
+    flags = participants.groupBy(user).agg(
+        F.max((in_target & (F.col(group) == F.lit(control))).cast("int")).alias("__t_a"),
+        F.max((in_target & (F.col(group) == F.lit(treated))).cast("int")).alias("__t_b"),
+        F.max((~in_target & (F.col(group) == F.lit(treated))).cast("int")).alias("__o_b"),
+    )
+    bad = flags.where(((F.col("__t_b") == 1) & (F.col("__o_b") == 1)) | ((F.col("__t_a") == 1) & (F.col("__t_b") == 1)))
+    return participants.where(in_target).join(bad.select(user), on=user, how="left_anti")

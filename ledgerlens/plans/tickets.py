@@ -27,6 +27,7 @@ from ..operators.cleaning import dedup_keep_first, sample_per_group
 from ..operators.joins import broadcast_if_small, convert_currency
 from ..operators.quantiles import join_on_keys, multi_quantiles
 from ..operators.outliers import trim_upper_quantile
+from ..operators.profiling import describe_numeric
 from ..operators.ranking import arg_extreme
 from ..operators.stats import mann_whitney_u
 from ..session import cut_lineage
@@ -372,22 +373,7 @@ def order_value_counts(orders: DataFrame, events: DataFrame) -> DataFrame:
 
 def order_numeric_profile(orders: DataFrame) -> DataFrame:
     """Count, mean, std, min, quartiles and max of revenue, tickets and gap days per currency."""
-    cols = ["revenue", "tickets_count", "days_since_prev"]
-    long = orders.select(
-        "currency_code",
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])),
-    )
-    keys = ["currency_code", "column_name"]
-    figures = long.groupBy(*keys).agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    qs = multi_quantiles(long, {"p25": ("value", 0.25), "p50": ("value", 0.5), "p75": ("value", 0.75)}, keys, "linear")
-    out = join_on_keys(figures, qs, keys, how="left")
-    return out.select(*keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    return describe_numeric(orders, ["revenue", "tickets_count", "days_since_prev"], ["currency_code"])
 
 
 def event_label_variants(events: DataFrame) -> DataFrame:
