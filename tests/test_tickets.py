@@ -39,3 +39,47 @@ def test_sample_orders_per_type_is_reproducible_and_capped(spark, sf_dir):
     per_type = {r["event_type_main"]: r["count"] for r in a.groupBy("event_type_main").count().collect()}
     assert all(n <= 10 for n in per_type.values())
     assert len({r[1] for r in rows_a}) == len(rows_a)
+
+
+def _mwu_greater(a, b):
+    import math
+
+    values = sorted(set(a) | set(b))
+    na, nb = len(a), len(b)
+    from collections import Counter
+
+    ca, cb = Counter(a), Counter(b)
+    u, below_b, ties = 0.0, 0, 0.0
+    for v in values:
+        u += ca[v] * (below_b + cb[v] / 2)
+        below_b += cb[v]
+        t = ca[v] + cb[v]
+        ties += t**3 - t
+    n = na + nb
+    var = na * nb / 12 * (n + 1 - ties / (n * (n - 1)))
+    z = (u - na * nb / 2 - 0.5) / math.sqrt(var)
+    return u, 0.5 * math.erfc(z / math.sqrt(2))
+
+
+def test_device_hypotheses_match_direct_rank_sums(spark, sf_dir):
+    import math
+
+    from tests.oracle import duckdb_rows
+
+    sql = f"""
+        WITH c AS (SELECT * FROM ({tickets._CLEAN_SQL}) WHERE season = 'осень'),
+        u AS (SELECT user_id, count(*) AS n, count(DISTINCT device_type_canonical) AS d, any_value(device_type_canonical) AS dev
+              FROM c GROUP BY user_id HAVING count(*) > 1 AND count(DISTINCT device_type_canonical) = 1)
+        SELECT 'orders_per_user', dev, CAST(n AS DOUBLE) FROM u
+        UNION ALL
+        SELECT 'days_between_orders', c.device_type_canonical, c.days_since_prev FROM c JOIN u ON u.user_id = c.user_id
+        WHERE c.days_since_prev IS NOT NULL"""
+    _, rows = duckdb_rows(sf_dir, sql)
+    got = {r.hypothesis: r for r in tickets.device_hypotheses_job(spark, sf_dir).collect()}
+    for hyp in ["orders_per_user", "days_between_orders"]:
+        mobile = [r[2] for r in rows if r[0] == hyp and r[1] == "mobile"]
+        desktop = [r[2] for r in rows if r[0] == hyp and r[1] == "desktop"]
+        u, p = _mwu_greater(mobile, desktop)
+        assert (got[hyp].n_mobile, got[hyp].n_desktop) == (len(mobile), len(desktop))
+        assert math.isclose(got[hyp].u_stat, u, rel_tol=1e-12)
+        assert math.isclose(got[hyp].p_value, p, rel_tol=1e-9, abs_tol=1e-15)
