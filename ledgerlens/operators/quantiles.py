@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import cut_lineage
+from ..session import cut_lineage_counted
 
 BUCKETS = 256
 SKETCH_ACCURACY = 10_000
@@ -107,9 +107,9 @@ def cumulative_counts(
     # The distinct-value table feeds the sketch, the range windows and the range
     # totals. Checkpointing it to the shared checkpoint folder computes the input
     # once and keeps the plan of every caller (and of nested trims) linear.
-    counts = cut_lineage(counts)
+    counts, distinct_rows = cut_lineage_counted(counts)
 
-    if not force_ranges and counts.count() <= SINGLE_WINDOW_ROWS:
+    if not force_ranges and distinct_rows <= SINGLE_WINDOW_ROWS:
         # Checked size bound: no group can hold more distinct values than the
         # whole table, so one ordered window per group stays small.
         upto = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)

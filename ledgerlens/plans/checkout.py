@@ -16,7 +16,7 @@ from ..operators.stats import (
     sample_size_absolute,
     ztest_from_counts,
 )
-from ..session import cut_lineage
+from ..session import shared_stage
 from ..sources import read_table, write_table
 
 TARGET_TEST = "checkout_flow_test"
@@ -109,8 +109,7 @@ def removed_participants(participants: DataFrame, target: str = TARGET_TEST) ->
 def _horizon(actions: DataFrame, participants: DataFrame, target: str = TARGET_TEST) -> DataFrame:
     users = competing_test_cleanup(participants, target).select("user_id", "group").distinct()
     events = clean_events(actions).join(users, on="user_id", how="inner")
-    # checkpointed: the funnel and the tests read the horizon several times
-    return cut_lineage(horizon_events(events, "user_id", "event_dt", "event_name", "registration", HORIZON_DAYS))
+    return horizon_events(events, "user_id", "event_dt", "event_name", "registration", HORIZON_DAYS)
 
 
 def events_within_horizon(actions: DataFrame, participants: DataFrame, target: str = TARGET_TEST) -> DataFrame:
@@ -206,7 +205,11 @@ def checkout_sample_size(participants: DataFrame, target: str = TARGET_TEST) ->
 
 def purchase_value_per_arm(actions: DataFrame, participants: DataFrame, target: str = TARGET_TEST) -> DataFrame:
     """Purchase count, amount and amount per buyer per arm within the horizon."""
-    h = _horizon(actions, participants, target)
+    return purchase_value_per_arm_from_horizon(_horizon(actions, participants, target))
+
+
+def purchase_value_per_arm_from_horizon(h: DataFrame) -> DataFrame:
+    """Purchase figures per arm from horizon events that carry the parsed ``amount``."""
     is_p = F.col("event_name") == "purchase"
     out = h.groupBy("group").agg(
         F.count_if(is_p).alias("purchases"),
@@ -220,6 +223,11 @@ def _tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base_dir, "test_actions"), read_table(spark, base_dir, "test_participants")
 
 
+def _shared_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The horizon events, written once per application for the funnel and the tests."""
+    return shared_stage(spark, "checkout_horizon", [base_dir], lambda: _horizon(*_tables(spark, base_dir)))
+
+
 def checkout_events_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_events(read_table(spark, base_dir, "test_actions"))
 
@@ -236,21 +244,24 @@ def competing_test_cleanup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return competing_test_cleanup(read_table(spark, base_dir, "test_participants"))
 
 
+_HORIZON_COLUMNS = ["user_id", "group", "event_dt", "event_name", "reg_dt", "days_since_reg"]
+
+
 def events_within_horizon_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events_within_horizon(*_tables(spark, base_dir))
+    return _shared_horizon(spark, base_dir).select(*_HORIZON_COLUMNS)
 
 
 def checkout_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checkout_funnel(events_within_horizon(*_tables(spark, base_dir)))
+    return checkout_funnel(_shared_horizon(spark, base_dir))
 
 
 def conversion_experiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return conversion_experiment(events_within_horizon(*_tables(spark, base_dir)))
+    return conversion_experiment(_shared_horizon(spark, base_dir))
 
 
 def checkout_conversion_by_device_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    actions, participants = _tables(spark, base_dir)
-    return checkout_conversion_by_device(events_within_horizon(actions, participants), participants)
+    participants = read_table(spark, base_dir, "test_participants")
+    return checkout_conversion_by_device(_shared_horizon(spark, base_dir), participants)
 
 
 def checkout_group_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -262,7 +273,7 @@ def checkout_sample_size_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def purchase_value_per_arm_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return purchase_value_per_arm(*_tables(spark, base_dir))
+    return purchase_value_per_arm_from_horizon(_shared_horizon(spark, base_dir))
 
 
 # Reference SQL (DuckDB) for the checkout reports.

@@ -12,7 +12,7 @@ from ..operators.profiling import join_key_fanout, nullity_distance
 from ..operators.quantiles import join_on_keys, median, mid_rank_pct, quantile_bins
 from ..operators.ranking import rank_sum
 from ..operators.sets import key_overlap
-from ..session import cut_lineage
+from ..session import cut_lineage, cut_lineage_counted
 from ..sources import COMPANY_COLUMNS, ROUND_COLUMNS, read_table, write_table
 
 
@@ -80,9 +80,9 @@ def typical_funding(rounds: DataFrame, min_share: float = 0.45, max_share: float
     companies. One row: the band, its size and spread, and the median funding
     of the companies inside it.
     """
-    funded = cut_lineage(target_companies(rounds).where(F.col("funding_total") > 0).select("funding_total"))
-    n = funded.count()
-    band = best_percentile_band(funded, "funding_total", int(min_share * n), int(max_share * n))
+    funded, n = cut_lineage_counted(target_companies(rounds).where(F.col("funding_total") > 0).select("funding_total"))
+    # one row, read twice below: written once so the band search runs once
+    band = cut_lineage(best_percentile_band(funded, "funding_total", int(min_share * n), int(max_share * n)))
     inside = join_on_keys(funded, band.select("low_value", "high_value"), []).where(
         F.col("funding_total").between(F.col("low_value"), F.col("high_value"))
     )

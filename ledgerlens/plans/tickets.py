@@ -30,7 +30,7 @@ from ..operators.outliers import trim_upper_quantile
 from ..operators.profiling import describe_numeric
 from ..operators.ranking import arg_extreme
 from ..operators.stats import mann_whitney_u
-from ..session import cut_lineage
+from ..session import shared_stage
 from ..sources import read_table, write_table
 
 SUMMER, AUTUMN = "лето", "осень"
@@ -401,8 +401,8 @@ def _raw(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, Data
 
 
 def _cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned orders, checkpointed: every report reads them several times."""
-    return cut_lineage(prepare_orders(*_raw(spark, base_dir)))
+    """The cleaned orders, written once per application: every report reads them, several times."""
+    return shared_stage(spark, "cleaned_orders", [base_dir], lambda: prepare_orders(*_raw(spark, base_dir)))
 
 
 def prepare_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from ..operators.association import phik_with_target
 from ..operators.cleaning import dedup_keep_first, sentinel_to_null
 from ..operators.outliers import iqr_limits, outliers_by_group
 from ..operators.quantiles import join_on_keys, quantiles
-from ..session import cut_lineage
+from ..session import shared_stage
 from ..sources import read_table, write_table
 
 # Text the venue table uses for unknown opening hours, and for round-the-clock opening.
@@ -164,8 +164,8 @@ def rating_phik_drivers(venues: DataFrame) -> DataFrame:
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The de-duplicated venues, checkpointed for the reports that read them several times."""
-    return cut_lineage(venue_dedup(read_table(spark, base_dir, "venues")))
+    """The de-duplicated venues, written once per application for the reports that read them."""
+    return shared_stage(spark, "clean_venues", [base_dir], lambda: venue_dedup(read_table(spark, base_dir, "venues")))
 
 
 def venue_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(
@@ -59,10 +60,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     built on it start from a small scan instead of repeating its lineage.
     Reading Parquet back also keeps column pruning for the later stages.
     """
+    return cut_lineage_counted(df)[0]
+
+
+def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``cut_lineage`` that also returns the row count, observed during the same write job."""
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
-    df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    observation = Observation("rows")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(path)
+    return spark.read.parquet(path), int(observation.get["rows"])
+
+
+_STAGES: dict[tuple, str] = {}
+
+
+def shared_stage(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+    """A stage written once per application and input folder, then read by every report that needs it.
+
+    ``build`` returns the stage's DataFrame; the first call writes it with
+    ``cut_lineage``. Later calls in the same Spark application with the same
+    ``name`` and ``inputs`` read the written table, the way a pipeline writes
+    a cleaned table once and runs all its reports on it. Inputs are taken as
+    fixed for the life of the application.
+    """
+    key = (spark.sparkContext.applicationId, name, tuple(inputs))
+    if key not in _STAGES:
+        path = scratch_path(spark, name)
+        build().write.mode("error").parquet(path)
+        _STAGES[key] = path
+    return spark.read.parquet(_STAGES[key])
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
