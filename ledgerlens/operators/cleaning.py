@@ -182,7 +182,7 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    """First row per key by ``order_by``; missing keys compare equal.
+    """First row per key by ``order_by`` (plain columns, ascending); missing keys compare equal.
 
     Implemented as a min-by aggregate on a struct rather than a window, so a key
     held by a third of the table is reduced on the map side instead of being
