@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .quantiles import attach_quantiles, join_on_keys, quantiles
+from .quantiles import attach_quantiles, cumulative_counts, join_on_keys, quantiles
 
 
 def agg_global(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
@@ -78,17 +78,23 @@ def _long(df: DataFrame, cols: Sequence[str], name: str = "column_name", value:
     return df.select(F.inline(packed))
 
 
-def distinct_values(df: DataFrame, cols: Sequence[str], null_last: bool = True) -> DataFrame:
-    """Sorted domain of each column: (column_name, value, position).
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Sorted domain of each column: (column_name, value, position), NULL once and last.
 
-    Values are compared as text by code point; NULL appears once, last. The
-    numbering window is partitioned by column and runs over distinct values,
-    which a categorical column keeps few.
+    Values are compared as text by code point. Positions come from exact
+    distributed cumulative counts over the distinct values, so a free-text
+    column with a huge domain is numbered without sorting it in one task.
     """
     dv = _long(df, cols).distinct()
-    order = F.col("value").asc_nulls_last() if null_last else F.col("value").asc_nulls_first()
-    w = Window.partitionBy("column_name").orderBy(order)
-    return dv.withColumn("position", F.row_number().over(w))
+    non_null = dv.where(F.col("value").isNotNull())
+    ranked = cumulative_counts(non_null, "value", ["column_name"]).select(
+        "column_name", "value", (F.col("n_below") + 1).alias("position"), F.col("n_total")
+    )
+    totals = non_null.groupBy("column_name").agg(F.count(F.lit(1)).alias("__n"))
+    nulls = dv.where(F.col("value").isNull()).join(totals, on="column_name", how="left").select(
+        "column_name", "value", (F.coalesce(F.col("__n"), F.lit(0)) + 1).alias("position")
+    )
+    return ranked.drop("n_total").unionByName(nulls)
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], denominator: str | float = "all", digits: int | None = 2) -> DataFrame:

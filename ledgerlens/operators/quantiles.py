@@ -83,6 +83,27 @@ def _assign_bucket(df: DataFrame, value: str, edges: str, buckets: int) -> DataF
     return df
 
 
+SAMPLE_PER_BUCKET = 20
+
+
+def _sampled_edges(counts: DataFrame, value: str, by: list[str], buckets: int, distinct_rows: int) -> DataFrame:
+    """Range edges for values a sketch cannot summarise (text): evenly spaced values of a bounded sample.
+
+    The sample holds about ``SAMPLE_PER_BUCKET * buckets`` distinct values in
+    total, so every group's sorted list stays small. A group missing from the
+    sample gets no edges and keeps all its values in range 0.
+    """
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(distinct_rows, 1))
+    sample = counts.select(*by, value).sample(fraction=fraction, seed=17)
+    grouped = sample.groupBy(*by) if by else sample.groupBy()
+    sorted_values = grouped.agg(F.array_sort(F.collect_list(value)).alias("__s"))
+    picks = F.transform(
+        F.sequence(F.lit(1), F.lit(buckets - 1)),
+        lambda i: F.element_at("__s", F.greatest(F.lit(1), F.ceil(i * F.size("__s") / F.lit(buckets)).cast("int"))),
+    )
+    return sorted_values.select(*by, picks.alias("__edges"))
+
+
 def cumulative_counts(
     df: DataFrame,
     value: str,
@@ -123,8 +144,11 @@ def cumulative_counts(
         )
 
     probs = [i / buckets for i in range(1, buckets)]
-    sketch = counts.groupBy(*by).agg(F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("__edges"))
-    keyed = _assign_bucket(join_on_keys(counts, sketch, by), value, "__edges", buckets).drop("__edges")
+    if isinstance(counts.schema[value].dataType, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+        sketch = counts.groupBy(*by).agg(F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("__edges"))
+    else:
+        sketch = _sampled_edges(counts, value, by, buckets, distinct_rows)
+    keyed = _assign_bucket(join_on_keys(counts, sketch, by, how="left"), value, "__edges", buckets).drop("__edges")
 
     inside = Window.partitionBy(*by, "__bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     ranked = keyed.select(

@@ -81,3 +81,19 @@ def test_small_cases(spark):
     assert [r[1] for r in ranks] == [0.375, 0.375, 0.75, 1.0]
     bins = Q.quantile_bins(spark.createDataFrame([(v,) for v in [1.0, 1.0, 1.0, 1.0, 1.0, 2.0, 3.0, 9.0]], "v double"), "v").orderBy("bin").collect()
     assert [(b.lo, b.hi, b.rows) for b in bins] == [(1.0, 2.25, 6), (2.25, 9.0, 2)]
+
+
+@pytest.mark.parametrize("force", [False, True])
+def test_text_positions_on_both_paths(spark, force, monkeypatch):
+    from ledgerlens.operators.aggregates import distinct_values
+
+    if force:
+        monkeypatch.setattr(Q, "SINGLE_WINDOW_ROWS", -1)
+    words = [f"w{i:04d}" for i in range(0, 3000, 7)] + ["Ä", "a", "B", " b", None]
+    rows = [(w, "x") for w in words] + [(w, "y") for w in words[:5]] + [("only", None)]
+    df = spark.createDataFrame(rows, "t string, u string")
+    got = {(r.column_name, r.value): r.position for r in distinct_values(df, ["t", "u"]).collect()}
+    expected_t = sorted({w for w in words if w is not None} | {"only"})
+    assert [got[("t", w)] for w in expected_t] == list(range(1, len(expected_t) + 1))
+    assert got[("t", None)] == len(expected_t) + 1
+    assert got[("u", "x")] == 1 and got[("u", "y")] == 2 and got[("u", None)] == 3
