@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .quantiles import join_on_keys
 
 
@@ -15,14 +16,25 @@ def sort_rows(df: DataFrame, keys: Sequence[Column], position: str | None = None
     """Sort by explicit column orders (state NULL placement in each, e.g. ``desc_nulls_last``).
 
     With ``position`` a 1-based row number in that order is added, so the order
-    survives an order-insensitive comparison. The range-partitioned sort is
-    distributed; only the numbering needs one ordered pass, so use it on
-    report-sized results.
+    survives an order-insensitive comparison. The sort is range-partitioned
+    and distributed; the numbering takes each row's index inside its sorted
+    partition and adds the row counts of the partitions before it (one row per
+    partition), so no single task sees all rows. The sorted rows are written
+    once so both passes see the same partitions.
     """
     out = df.orderBy(*keys)
-    if position:
-        out = out.withColumn(position, F.row_number().over(Window.orderBy(*keys)))
-    return out
+    if not position:
+        return out
+    tagged = cut_lineage(
+        out.select("*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mono"))
+    )
+    firsts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__rows"), F.min("__mono").alias("__first"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.select("__pid", "__first", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    numbered = tagged.join(F.broadcast(offsets), on="__pid", how="inner").withColumn(
+        position, F.col("__offset") + (F.col("__mono") - F.col("__first")) + 1
+    )
+    return numbered.drop("__pid", "__mono", "__first", "__offset").orderBy(position)
 
 
 def sort_by_category(df: DataFrame, col: str, order: Sequence[Any]) -> DataFrame:

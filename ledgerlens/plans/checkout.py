@@ -264,6 +264,10 @@ def checkout_conversion_by_device_job(spark: SparkSession, base_dir: str) -> Dat
     return checkout_conversion_by_device(_shared_horizon(spark, base_dir), participants)
 
 
+def removed_participants_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return removed_participants(read_table(spark, base_dir, "test_participants"))
+
+
 def checkout_group_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return checkout_group_balance(read_table(spark, base_dir, "test_participants"))
 

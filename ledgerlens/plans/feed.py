@@ -268,6 +268,10 @@ def feed_arm_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_arm_conflicts(_sessions(spark, base_dir))
 
 
+def arm_conflict_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return arm_conflict_summary(_sessions(spark, base_dir))
+
+
 def feed_covariate_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_covariate_balance(_sessions(spark, base_dir))
 

@@ -27,7 +27,7 @@ from ..operators.cleaning import dedup_keep_first, sample_per_group
 from ..operators.joins import broadcast_if_small, convert_currency
 from ..operators.quantiles import join_on_keys, multi_quantiles
 from ..operators.outliers import trim_upper_quantile
-from ..operators.profiling import describe_numeric
+from ..operators.profiling import describe_numeric, row_loss_audit
 from ..operators.ranking import arg_extreme
 from ..operators.stats import mann_whitney_u
 from ..session import shared_stage
@@ -148,6 +148,21 @@ def load_orders(spark: SparkSession, base_dir: str, out_path: str) -> OrderLoadR
     return OrderLoadReport([(n, counts[i], counts[i + 1]) for i, n in enumerate(names)])
 
 
+def order_cleaning_audit(orders: DataFrame, events: DataFrame, rates: DataFrame) -> DataFrame:
+    """Rows removed by each step of ``prepare_orders``, as a count and a percent of the rows before it."""
+    stages = order_stages(orders, events, rates)
+    steps = [
+        ("currency and revenue trim", stages.raw, stages.revenue_trimmed),
+        ("ticket trim", stages.revenue_trimmed, stages.tickets_trimmed),
+        ("duplicate orders", stages.tickets_trimmed, stages.deduplicated),
+    ]
+    parts = [row_loss_audit(before, after, name) for name, before, after in steps]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def convert_order_currency(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Each order's revenue in roubles at its own date's rate; ``rate_found`` for tenge orders."""
     out = convert_currency(
@@ -409,6 +424,10 @@ def prepare_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare_orders(*_raw(spark, base_dir))
 
 
+def order_cleaning_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return order_cleaning_audit(*_raw(spark, base_dir))
+
+
 def convert_order_currency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return convert_order_currency(read_table(spark, base_dir, "ticket_orders"), read_table(spark, base_dir, "currency_rates"))
 

@@ -66,3 +66,10 @@ def test_load_replaces_on_rerun(spark, sf_dir, tmp_path):
     second = checkout.load_checkout_events(spark, sf_dir, out)
     assert first.rows_out == second.rows_out == spark.read.parquet(out).count()
     assert first.repeats_removed > 0
+
+
+def test_removed_participants_complement_cleanup(spark, sf_dir):
+    kept = {r.user_id for r in checkout.competing_test_cleanup_job(spark, sf_dir).collect()}
+    removed = {r.user_id for r in checkout.removed_participants_job(spark, sf_dir).collect()}
+    target = {r.user_id for r in checkout.read_table(spark, sf_dir, "test_participants").where("ab_test = 'checkout_flow_test'").collect()}
+    assert kept | removed == target and not kept & removed

@@ -164,3 +164,14 @@ def test_readers_use_explicit_schema(spark, scale):
     base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     for name, schema in SCHEMAS.items():
         assert read_table(spark, base, name).schema == schema
+
+
+def test_sort_rows_position_is_global(spark):
+    from ledgerlens.operators.ranking import sort_rows
+
+    rows = [(i % 97, float(i)) for i in range(5000)] + [(None, -1.0)]
+    df = spark.createDataFrame(rows, "k int, v double").repartition(7)
+    out = sort_rows(df, [F.col("k").desc_nulls_last(), F.col("v").asc()], position="pos").collect()
+    assert [r.pos for r in out] == list(range(1, len(rows) + 1))
+    expected = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    assert [(r.k, r.v) for r in out] == expected

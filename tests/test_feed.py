@@ -80,3 +80,11 @@ def test_session_load_partitions_and_replaces(spark, sf_dir, tmp_path):
     second = feed.write_sessions(spark, sf_dir, out)
     assert first.rows == second.rows == spark.read.parquet(sf_dir + "/feed_sessions.parquet").count()
     assert first.late_rows == second.late_rows > 0
+
+
+def test_arm_conflict_summary(spark, sf_dir):
+    _, [(n, share)] = duckdb_rows(sf_dir, """
+        WITH u AS (SELECT user_id, count(DISTINCT test_group) AS g FROM feed_sessions WHERE test_group IS NOT NULL GROUP BY 1)
+        SELECT count(*) FILTER (WHERE g > 1), count(*) FILTER (WHERE g > 1) / count(*) FROM u""")
+    r = feed.arm_conflict_summary_job(spark, sf_dir).collect()[0]
+    assert r.conflicting_users == n and math.isclose(r.conflicting_share, share)

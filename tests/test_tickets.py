@@ -83,3 +83,11 @@ def test_device_hypotheses_match_direct_rank_sums(spark, sf_dir):
         assert (got[hyp].n_mobile, got[hyp].n_desktop) == (len(mobile), len(desktop))
         assert math.isclose(got[hyp].u_stat, u, rel_tol=1e-12)
         assert math.isclose(got[hyp].p_value, p, rel_tol=1e-9, abs_tol=1e-15)
+
+
+def test_order_cleaning_audit_adds_up(spark, sf_dir):
+    rows = {r.step: r for r in tickets.order_cleaning_audit_job(spark, sf_dir).collect()}
+    trim, tick, dup = rows["currency and revenue trim"], rows["ticket trim"], rows["duplicate orders"]
+    assert trim.rows_after == tick.rows_before and tick.rows_after == dup.rows_before
+    assert dup.rows_after == tickets.prepare_orders_job(spark, sf_dir).count()
+    assert all(r.removed >= 0 for r in rows.values()) and dup.removed > 0
