@@ -25,26 +25,48 @@ from pyspark.sql import types as T
 
 from .quantiles import join_on_keys
 
-_GRID = np.linspace(-8.0, 8.0, 1601)
 _erf = np.frompyfunc(math.erf, 1, 1)
 
 
 def _phi_cdf(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1.0 + _erf(np.asarray(x, dtype=float) / math.sqrt(2.0)).astype(float))
+    x = np.asarray(x, dtype=float)
+    out = np.where(np.isposinf(x), 1.0, 0.0)
+    finite = np.isfinite(x)
+    out[finite] = 0.5 * (1.0 + _erf(x[finite] / math.sqrt(2.0)).astype(float))
+    return out
+
+
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(16)
+_PIECES = 24
 
 
 def _bvn_cells(row_edges: np.ndarray, col_edges: np.ndarray, rho: float) -> np.ndarray:
-    """Cell probabilities of a standard bivariate normal cut at the given edges."""
-    x = _GRID
-    dens = np.exp(-0.5 * x * x) / math.sqrt(2 * math.pi)
-    s = math.sqrt(max(1.0 - rho * rho, 1e-12))
-    cond = np.stack([_phi_cdf((b - rho * x) / s) for b in col_edges])
-    col_mass = np.diff(cond, axis=0)
+    """Cell probabilities of a standard bivariate normal cut at the given edges.
+
+    Each row band is cut into pieces and integrated with Gauss-Legendre
+    quadrature over the row variable, the column bands coming from the
+    conditional normal CDF. At full correlation the mass lies on the diagonal
+    and the cells are overlaps of the two bands.
+    """
+    if rho >= 1.0:
+        lo = np.maximum.outer(row_edges[:-1], col_edges[:-1])
+        hi = np.minimum.outer(row_edges[1:], col_edges[1:])
+        cells = np.where(hi > lo, _phi_cdf(hi) - _phi_cdf(lo), 0.0)
+        return cells / cells.sum()
+    s = math.sqrt(1.0 - rho * rho)
     cells = np.zeros((len(row_edges) - 1, len(col_edges) - 1))
-    dx = x[1] - x[0]
     for i in range(len(row_edges) - 1):
-        inside = (x >= row_edges[i]) & (x < row_edges[i + 1])
-        cells[i] = (col_mass[:, inside] * dens[inside]).sum(axis=1) * dx
+        a, b = max(row_edges[i], -8.0), min(row_edges[i + 1], 8.0)
+        if b <= a:
+            continue
+        cuts = np.linspace(a, b, _PIECES + 1)
+        half = 0.5 * np.diff(cuts)
+        x = (half[:, None] * _NODES[None, :] + (0.5 * (cuts[:-1] + cuts[1:]))[:, None]).ravel()
+        w = (half[:, None] * _WEIGHTS[None, :]).ravel() * np.exp(-0.5 * x * x) / math.sqrt(2 * math.pi)
+        cond = np.stack(
+            [_phi_cdf((e - rho * x) / s) if np.isfinite(e) else np.full_like(x, 1.0 if e > 0 else 0.0) for e in col_edges]
+        )
+        cells[i] = (np.diff(cond, axis=0) * w).sum(axis=1)
     total = cells.sum()
     return cells / total if total > 0 else cells
 
@@ -71,13 +93,11 @@ def phik_from_table(table: np.ndarray) -> float:
         return 0.0
     row_edges = np.concatenate([[-np.inf], _norm_ppf(np.cumsum(table.sum(axis=1))[:-1] / n), [np.inf]])
     col_edges = np.concatenate([[-np.inf], _norm_ppf(np.cumsum(table.sum(axis=0))[:-1] / n), [np.inf]])
-    row_edges = np.clip(row_edges, -8.0, 8.0 + 1e-9)
-    col_edges = np.clip(col_edges, -8.0, 8.0 + 1e-9)
 
     def model(rho: float) -> float:
         chi = _chi2(n * _bvn_cells(row_edges, col_edges, rho))
         top = n * (min(r, k) - 1)
-        full = _chi2(n * _bvn_cells(row_edges, col_edges, 0.9999))
+        full = _chi2(n * _bvn_cells(row_edges, col_edges, 1.0))
         # rescale so the model runs from the noise pedestal to the maximum
         return pedestal + (top - pedestal) * (chi / full if full > 0 else 0.0)
 
