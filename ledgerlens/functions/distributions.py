@@ -8,9 +8,12 @@ the input.
 
 from __future__ import annotations
 
+import sys
+
 import math
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -139,3 +142,8 @@ __all__ = [
     "t_p_value",
     "t_sf_scalar",
 ]
+
+
+# Python workers need this module's functions, not an installed copy of the
+# package: ship them with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

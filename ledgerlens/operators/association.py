@@ -14,25 +14,32 @@ function on a few dozen numbers.
 
 from __future__ import annotations
 
+import sys
+
 import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .quantiles import join_on_keys
 
-_erf = np.frompyfunc(math.erf, 1, 1)
+
+
+def _erf(x: np.ndarray) -> np.ndarray:
+    flat = np.asarray(x, dtype=float).ravel()
+    return np.array([math.erf(v) for v in flat]).reshape(np.shape(x))
 
 
 def _phi_cdf(x: np.ndarray) -> np.ndarray:
     x = np.asarray(x, dtype=float)
     out = np.where(np.isposinf(x), 1.0, 0.0)
     finite = np.isfinite(x)
-    out[finite] = 0.5 * (1.0 + _erf(x[finite] / math.sqrt(2.0)).astype(float))
+    out[finite] = 0.5 * (1.0 + _erf(x[finite] / math.sqrt(2.0)))
     return out
 
 
@@ -182,3 +189,8 @@ def phik_matrix(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Python workers need this module's functions, not an installed copy of the
+# package: ship them with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,11 +1,8 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from ledgerlens.session import local_session  # noqa: E402
+from ledgerlens.session import local_session
 
 
 def data_dir(scale: str = "sf0.01") -> str:
