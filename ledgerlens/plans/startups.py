@@ -13,7 +13,7 @@ from ..operators.quantiles import join_on_keys, median, mid_rank_pct, quantile_b
 from ..operators.ranking import rank_sum
 from ..operators.sets import key_overlap
 from ..session import cut_lineage, cut_lineage_counted
-from ..sources import COMPANY_COLUMNS, ROUND_COLUMNS, read_table, write_table
+from ..sources import COMPANY_COLUMNS, ROUND_COLUMNS, SCHEMAS, read_table, write_table
 
 
 def _filled(rounds: DataFrame) -> DataFrame:
@@ -327,3 +327,19 @@ SELECT network_username, count(DISTINCT company_id) AS companies, count(*) AS ro
 FROM company_rounds WHERE company_id IS NOT NULL AND network_username IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT company_id) > 1
 """
+
+
+
+def _nullity_sql() -> str:
+    cols = [f.name for f in SCHEMAS["company_rounds"].fields]
+    parts = [
+        f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+        f"sqrt(count(*) FILTER (WHERE ({a} IS NULL) <> ({b} IS NULL))) AS distance FROM company_rounds"
+        for i, a in enumerate(cols)
+        for b in cols[i + 1 :]
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB): one SELECT per pair of company_rounds columns.
+COMPANY_NULLITY_DISTANCE_SQL = _nullity_sql()

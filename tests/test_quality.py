@@ -3,8 +3,9 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
-from ledgerlens.plans import quality
+from ledgerlens.plans import quality, startups
 from tests.oracle import assert_same_rows
 
 
@@ -45,3 +46,18 @@ def test_order_column_downcast(spark, sf_dir):
         if r.original_type == "double":
             exact = bool((col.astype("float32").astype("float64") == col).all())
             assert r.narrow_type == ("float" if exact else "double")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (quality.table_missing_profile_job, quality.TABLE_MISSING_PROFILE_SQL),
+        (quality.table_completeness_job, quality.TABLE_COMPLETENESS_SQL),
+        (quality.order_column_downcast_job, quality.ORDER_COLUMN_DOWNCAST_SQL),
+        (startups.company_nullity_distance_job, startups.COMPANY_NULLITY_DISTANCE_SQL),
+    ],
+)
+def test_quality_reports_match_sql(spark, scale, job, sql):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(job(spark, base), base, sql)
