@@ -184,8 +184,11 @@ def period_change(df: DataFrame, key: str, period: str, value: str, base: Any, n
 
 
 def group_vs_overall(df: DataFrame, key: str, value: str, agg: str = "mean") -> DataFrame:
-    """Group metric beside the whole-table metric, from one ``rollup`` pass."""
-    fn = {"mean": F.avg, "median": None, "sum": F.sum, "count": F.count}[agg]
+    """Group metric beside the whole-table metric (mean, sum or count), from one ``rollup`` pass.
+
+    Rows with a missing key are left out of the groups but count in the overall figure.
+    """
+    fn = {"mean": F.avg, "sum": F.sum, "count": F.count}[agg]
     rolled = df.rollup(key).agg(fn(value).alias("metric"), F.grouping(key).alias("__g"))
     overall = rolled.where(F.col("__g") == 1).select(F.col("metric").alias("overall"))
     groups = rolled.where((F.col("__g") == 0) & F.col(key).isNotNull()).drop("__g")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.distributions import normal_quantile
 from ..operators.quantiles import join_on_keys
 from ..operators.ranking import arg_extreme
-from ..operators.stats import ab_covariate_balance, sample_size_power, ttest_student, ztest_from_counts
+from ..operators.stats import ab_covariate_balance, ttest_student, ztest_from_counts
 from ..sources import read_table, write_table
 
 GOOD_PAGES = 4

@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from ledgerlens.operators.association import phik_from_table, phik_with_target
 from ledgerlens.plans import venues
