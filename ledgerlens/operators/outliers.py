@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .quantiles import attach_quantiles, join_on_keys, multi_quantiles, quantiles
 
 
@@ -134,10 +135,14 @@ def best_percentile_band(
     probs = [i / 100 for i in range(101)]
     names = [f"p{i}" for i in range(101)]
     pct = quantiles(df, col, probs, [], "linear", names)
-    pct = pct.select(
-        F.array(*[F.col(n) for n in names]).alias("__p"),
-        F.array_distinct(F.array_sort(F.array(*[F.col(n) for n in names]))).alias("__e"),
-        F.col("p50").alias("__c"),
+    # One row read four times below: written once, so the percentile pipeline
+    # runs once and the band plan starts from a one-row scan.
+    pct = cut_lineage(
+        pct.select(
+            F.array(*[F.col(n) for n in names]).alias("__p"),
+            F.array_distinct(F.array_sort(F.array(*[F.col(n) for n in names]))).alias("__e"),
+            F.col("p50").alias("__c"),
+        )
     )
     v = F.col(col).cast("double")
     rows = join_on_keys(df.where(v.isNotNull()).select(v.alias("__x")), pct, [])
@@ -159,11 +164,9 @@ def best_percentile_band(
         F.sum("__s1").over(upto).alias("__cs1"),
         F.sum("__s2").over(upto).alias("__cs2"),
     )
-    spark = df.sparkSession
-    grid = spark.createDataFrame(
-        [(lo, hi) for lo in range(low_range[0], low_range[1] + 1) for hi in range(lo + min_width, 101)],
-        "low int, high int",
-    )
+    lows = df.sparkSession.range(low_range[0], low_range[1] + 1).select(F.col("id").cast("int").alias("low"))
+    highs = F.sequence(F.col("low") + min_width, F.greatest(F.col("low") + min_width, F.lit(100)))
+    grid = lows.select("low", F.explode(highs).alias("high")).where(F.col("high") <= 100)
     g = join_on_keys(grid, pct.select("__p", "__e"), [])
 
     def idx(p: Column) -> Column:
