@@ -193,8 +193,11 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colu
     if len(order_by) == 1 and isinstance(order_by[0], str) and others == [order_by[0]]:
         # The row is its key plus the order column itself: a plain min keeps a
         # fixed-width buffer, so Spark hash-aggregates (map-side combine)
-        # instead of sorting every row by all the keys.
-        return df.groupBy(*keys).agg(F.min(order_by[0]).alias(order_by[0])).select(*df.columns)
+        # instead of sorting every row by all the keys. A missing order value
+        # sorts first, as in the general path.
+        o = F.col(order_by[0])
+        first = F.when(F.count_if(o.isNull()) > 0, F.lit(None)).otherwise(F.min(o))
+        return df.groupBy(*keys).agg(first.alias(order_by[0])).select(*df.columns)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     packed = df.select(
         *keys,

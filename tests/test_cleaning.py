@@ -45,6 +45,22 @@ def test_dedup_keep_first_null_keys_equal_and_hot_key(spark):
     assert C.dedup_keep_first(C.dedup_keep_first(df, ["k", "v"], ["id"]), ["k", "v"], ["id"]).count() == 3
 
 
+def test_dedup_keep_first_min_path_matches_row_path(spark):
+    rows = [("a", 5), ("a", 3), ("b", None), ("b", 1), ("c", 7), ("c", 7), (None, 2), (None, None), ("d", None)]
+    df = spark.createDataFrame(rows, "k string, id int")
+    fast = C.dedup_keep_first(df, ["k"], ["id"])
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    # an extra column sends the same rows through the general first-row path
+    general = C.dedup_keep_first(df.withColumn("tag", F.lit(1)), ["k"], ["id"]).drop("tag")
+
+    def key(r):
+        return (r.k or "", -1 if r.id is None else r.id)
+
+    assert sorted(fast.collect(), key=key) == sorted(general.collect(), key=key)
+    assert {(r.k, r.id) for r in fast.collect()} == {("a", 3), ("b", None), ("c", 7), (None, None), ("d", None)}
+
+
 def test_dedup_normalized(spark):
     # made-up venue rows for the test: same place written with other case and spacing
     df = spark.createDataFrame(
