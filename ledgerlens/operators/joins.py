@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .quantiles import join_on_keys
 
@@ -18,16 +19,35 @@ def _rename_clashes(left: DataFrame, right: DataFrame, keys: Sequence[str], suff
 
 
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking that it has at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> Column:
+    """Approximate in-memory size of a row: text, binary and nested values by their length, the rest by width."""
+    widths = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.FloatType: 4, T.DateType: 4, T.DecimalType: 16}
+    parts = []
+    for field in df.schema.fields:
+        col, dtype = F.col(field.name), field.dataType
+        if isinstance(dtype, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(col), F.lit(0)))
+        elif isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(col)), F.lit(0)))
+        else:
+            parts.append(F.lit(widths.get(type(dtype), 8)))
+    return sum((p.cast("long") for p in parts), F.lit(8).cast("long"))
 
-    Beyond the bound the frame is returned as is and the join shuffles (AQE
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast-hint ``df`` only after checking its size: at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    Beyond either bound the frame is returned as is and the join shuffles (AQE
     may still pick a broadcast from runtime statistics). The check is one
-    count over a dimension table, run before the job's plan is submitted.
+    aggregate over at most ``max_rows + 1`` rows of a dimension table, run
+    before the job's plan is submitted; it measures text by its length, so a
+    table of few but wide rows is not broadcast either.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")).collect()[0]
+    return F.broadcast(df) if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes else df
 
 
 def join_inner(

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.plans import checkout, estate, feed, players, quality, startups, tickets, venues
 
 MODULES = [checkout, estate, feed, players, quality, startups, tickets, venues]
@@ -40,3 +41,15 @@ def test_scan_prunes_columns(spark):
     plan = _plan(tickets.unmatched_event_orders_job(spark, base))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "ticket_orders" in line]
     assert scans and all("days_since_prev" not in line and "cinema_circuit" not in line for line in scans)
+
+
+def test_broadcast_only_below_both_bounds(spark):
+    narrow = spark.range(100).selectExpr("id AS k", "'x' AS label")
+    wide = spark.range(100).selectExpr("id AS k", "repeat('x', 10000) AS label")
+    facts = spark.range(1000).selectExpr("id % 100 AS k")
+
+    hinted = broadcast_if_small(narrow, max_rows=100, max_bytes=1 << 20)
+    assert "BroadcastHashJoin" in _plan(facts.join(hinted, "k"))
+    # 100 rows fit the row bound, but about 1 MB of text does not fit a 100 kB byte bound
+    assert broadcast_if_small(wide, max_rows=100, max_bytes=100_000) is wide
+    assert broadcast_if_small(narrow, max_rows=99) is narrow
