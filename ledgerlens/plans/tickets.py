@@ -420,7 +420,8 @@ def _cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prepare_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare_orders(*_raw(spark, base_dir))
+    """The cleaned order table, written once per application and read by every ticket report."""
+    return _cleaned(spark, base_dir)
 
 
 def order_cleaning_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -169,7 +169,8 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def venue_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return venue_dedup(read_table(spark, base_dir, "venues"))
+    """The de-duplicated venue table, written once per application and read by the venue reports."""
+    return _clean(spark, base_dir)
 
 
 def venue_category_shares_job(spark: SparkSession, base_dir: str) -> DataFrame:
