@@ -17,7 +17,7 @@ from ..operators.stats import (
     ztest_from_counts,
 )
 from ..session import shared_stage
-from ..sources import read_table, write_table
+from ..sources import read_latest, read_table, write_table
 
 TARGET_TEST = "checkout_flow_test"
 CONTROL, TREATMENT = "A", "B"
@@ -51,7 +51,7 @@ def load_checkout_events(spark: SparkSession, base_dir: str, out_path: str) -> E
     """Write the de-duplicated event log to ``out_path`` (a rerun replaces it) and count removed repeats."""
     raw = read_table(spark, base_dir, "test_actions")
     write_table(clean_events(raw), out_path)
-    return EventLoadReport(raw.count(), spark.read.parquet(out_path).count())
+    return EventLoadReport(raw.count(), read_latest(spark, out_path).count())
 
 
 def action_duplicate_profile(actions: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ def run_conversion_experiment(spark: SparkSession, base_dir: str, out_dir: str)
     )
     write_table(per_arm, f"{out_dir}/conversion_per_arm")
     write_table(removed_participants(participants), f"{out_dir}/removed_participants")
-    removed = spark.read.parquet(f"{out_dir}/removed_participants").count()
+    removed = read_latest(spark, f"{out_dir}/removed_participants").count()
     return ConversionRun(result, removed)
 
 

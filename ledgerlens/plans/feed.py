@@ -11,7 +11,7 @@ from ..functions.distributions import normal_quantile
 from ..operators.quantiles import join_on_keys
 from ..operators.ranking import arg_extreme
 from ..operators.stats import ab_covariate_balance, ttest_student, ztest_from_counts
-from ..sources import read_table, write_table
+from ..sources import read_latest, read_table, write_table
 
 GOOD_PAGES = 4
 RELATIVE_LIFT = 0.03
@@ -46,10 +46,10 @@ class SessionLoadReport:
 
 
 def write_sessions(spark: SparkSession, base_dir: str, out_path: str) -> SessionLoadReport:
-    """Write the session table partitioned by ``session_date``; a rerun replaces the dates it loads."""
+    """Write a new version of the session table, partitioned by ``session_date``; a rerun replaces it for readers."""
     loaded = load_sessions(read_table(spark, base_dir, "feed_sessions"))
     write_table(loaded, out_path, partition_by=["session_date"])
-    written = spark.read.parquet(out_path)
+    written = read_latest(spark, out_path)
     counts = written.agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_late").alias("late")).collect()[0]
     return SessionLoadReport(counts["rows"], counts["late"])
 

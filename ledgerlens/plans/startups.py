@@ -13,7 +13,7 @@ from ..operators.quantiles import join_on_keys, median, mid_rank_pct, quantile_b
 from ..operators.ranking import rank_sum
 from ..operators.sets import key_overlap
 from ..session import cut_lineage, cut_lineage_counted
-from ..sources import COMPANY_COLUMNS, ROUND_COLUMNS, SCHEMAS, read_table, write_table
+from ..sources import COMPANY_COLUMNS, ROUND_COLUMNS, SCHEMAS, read_latest, read_table, write_table
 
 
 def _filled(rounds: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def split_company_rounds(spark: SparkSession, base_dir: str, out_dir: str) -> Sp
     write_table(round_table(raw), f"{out_dir}/rounds")
     dropped = raw.where(F.col("name").isNull()).count()
     return SplitReport(
-        spark.read.parquet(f"{out_dir}/companies").count(), spark.read.parquet(f"{out_dir}/rounds").count(), dropped
+        read_latest(spark, f"{out_dir}/companies").count(), read_latest(spark, f"{out_dir}/rounds").count(), dropped
     )
 
 

@@ -30,7 +30,7 @@ from ..operators.profiling import describe_numeric, row_loss_audit
 from ..operators.ranking import arg_extreme
 from ..operators.stats import mann_whitney_u
 from ..session import shared_stage
-from ..sources import read_table, write_table
+from ..sources import read_latest, read_table, write_table
 
 SUMMER, AUTUMN = "лето", "осень"
 CURRENCIES = ["rub", "kzt"]
@@ -141,7 +141,7 @@ def load_orders(spark: SparkSession, base_dir: str, out_path: str) -> OrderLoadR
         stages.raw.count(),
         stages.revenue_trimmed.count(),
         stages.tickets_trimmed.count(),
-        spark.read.parquet(out_path).count(),
+        read_latest(spark, out_path).count(),
     ]
     names = ["currency and revenue trim", "ticket trim", "duplicate orders"]
     return OrderLoadReport([(n, counts[i], counts[i + 1]) for i, n in enumerate(names)])

@@ -14,7 +14,7 @@ from ..operators.cleaning import dedup_keep_first, sentinel_to_null
 from ..operators.outliers import iqr_limits, outliers_by_group
 from ..operators.quantiles import join_on_keys, quantiles
 from ..session import shared_stage
-from ..sources import read_table, write_table
+from ..sources import read_latest, read_table, write_table
 
 # Text the venue table uses for unknown opening hours, and for round-the-clock opening.
 HOURS_UNKNOWN = "Нет информации"
@@ -56,7 +56,7 @@ def load_venues(spark: SparkSession, base_dir: str, out_path: str) -> VenueLoadR
     raw = read_table(spark, base_dir, "venues")
     write_table(venue_dedup(raw), out_path)
     rows_in = raw.count()
-    rows_out = spark.read.parquet(out_path).count()
+    rows_out = read_latest(spark, out_path).count()
     return VenueLoadReport(rows_in, rows_out)
 
 

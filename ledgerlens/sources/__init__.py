@@ -1,13 +1,15 @@
 """Table schemas, readers and writers."""
 
 from .schemas import SCHEMAS, COMPANY_COLUMNS, ROUND_COLUMNS
-from .sinks import write_table
+from .sinks import latest_version, read_latest, write_table
 from .tables import read_table, read_tables, scan_csv, scan_csv_zip, scan_table, table_path
 
 __all__ = [
     "SCHEMAS",
     "COMPANY_COLUMNS",
     "ROUND_COLUMNS",
+    "latest_version",
+    "read_latest",
     "read_table",
     "read_tables",
     "scan_csv",

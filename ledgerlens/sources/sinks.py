@@ -1,31 +1,61 @@
-"""Writing result tables so that a rerun replaces, never appends."""
+"""Writing result tables so that a rerun replaces, never appends, and nothing is deleted.
+
+Every run of a load job writes a fresh version folder under the table's path,
+``PATH/version=<id>``, where ids sort by write time. Only after Spark has
+committed that write does the job append one row naming the version to the
+table's log, ``PATH/committed``. Readers take the newest committed version
+(``read_latest``), so:
+
+* a run stopped half way leaves a folder that no reader sees;
+* a rerun's output replaces the previous one for every reader, and two runs
+  never mix;
+* the writer never removes a file, so it cannot destroy data at a path it was
+  handed by mistake. Old versions stay until whoever owns the folder removes
+  them.
+"""
 
 from __future__ import annotations
 
+import os
+import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+LOG_FOLDER = "committed"
+VERSION_PREFIX = "version="
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    table_name: str | None = None,
-) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what a previous run left.
 
-    Overwrite mode makes a rerun after a failure idempotent: the output is the
-    result of the last complete run, never an append of two. With
-    ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), so a rerun of one day's load does not wipe
-    the other days. ``table_name`` also registers the folder in the catalog.
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new version of the table at ``path``; return the version's folder.
+
+    ``partition_by`` lays the version out in one folder per value of those
+    columns, so readers filtering on them prune whole folders.
     """
-    writer = df.write.mode("overwrite").format("parquet")
+    spark = df.sparkSession
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    folder = os.path.join(path, f"{VERSION_PREFIX}{version}")
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
-        df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         writer = writer.partitionBy(*partition_by)
-    if table_name:
-        writer.option("path", path).saveAsTable(table_name)
-    else:
-        writer.save(path)
+    writer.save(folder)
+    # the log row is written only after the data job has committed
+    entry = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"))
+    entry.coalesce(1).write.mode("append").parquet(os.path.join(path, LOG_FOLDER))
+    return folder
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """Folder of the newest committed version of the table at ``path``."""
+    log = spark.read.parquet(os.path.join(path, LOG_FOLDER))
+    newest = log.agg(F.max("version").alias("version")).collect()[0]["version"]
+    if newest is None:
+        raise FileNotFoundError(f"no committed version of the table at {path}")
+    return os.path.join(path, f"{VERSION_PREFIX}{newest}")
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed version of a table written by ``write_table``."""
+    return spark.read.parquet(latest_version(spark, path))

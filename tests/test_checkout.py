@@ -3,6 +3,7 @@ import math
 import pytest
 
 from ledgerlens.plans import checkout
+from ledgerlens.sources import read_latest
 from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -64,7 +65,7 @@ def test_load_replaces_on_rerun(spark, sf_dir, tmp_path):
     out = str(tmp_path / "events")
     first = checkout.load_checkout_events(spark, sf_dir, out)
     second = checkout.load_checkout_events(spark, sf_dir, out)
-    assert first.rows_out == second.rows_out == spark.read.parquet(out).count()
+    assert first.rows_out == second.rows_out == read_latest(spark, out).count()
     assert first.repeats_removed > 0
 
 

@@ -1,7 +1,9 @@
 """Load jobs write their tables, report their counts, and replace (never append) on a rerun."""
 
+import os
+
 from ledgerlens.plans import checkout, startups, tickets, venues
-from ledgerlens.sources import read_table
+from ledgerlens.sources import latest_version, read_latest, read_table, write_table
 
 
 def test_load_orders(spark, sf_dir, tmp_path):
@@ -9,7 +11,7 @@ def test_load_orders(spark, sf_dir, tmp_path):
     first = tickets.load_orders(spark, sf_dir, out)
     second = tickets.load_orders(spark, sf_dir, out)
     assert first.steps == second.steps
-    assert spark.read.parquet(out).count() == first.steps[-1][2] == tickets.prepare_orders_job(spark, sf_dir).count()
+    assert read_latest(spark, out).count() == first.steps[-1][2] == tickets.prepare_orders_job(spark, sf_dir).count()
     assert [name for name, _, _ in first.as_rows()] == ["currency and revenue trim", "ticket trim", "duplicate orders"]
     assert all(removed >= 0 and 0 <= pct <= 100 for _, removed, pct in first.as_rows())
 
@@ -19,7 +21,7 @@ def test_load_venues(spark, sf_dir, tmp_path):
     report = venues.load_venues(spark, sf_dir, out)
     venues.load_venues(spark, sf_dir, out)
     assert report.duplicates_removed > 0
-    assert spark.read.parquet(out).count() == report.rows_out == read_table(spark, sf_dir, "venues").count() - report.duplicates_removed
+    assert read_latest(spark, out).count() == report.rows_out == read_table(spark, sf_dir, "venues").count() - report.duplicates_removed
 
 
 def test_split_company_rounds(spark, sf_dir, tmp_path):
@@ -28,14 +30,27 @@ def test_split_company_rounds(spark, sf_dir, tmp_path):
     again = startups.split_company_rounds(spark, sf_dir, out)
     assert report == again
     assert report.companies == startups.company_split_job(spark, sf_dir).count()
-    rounds = spark.read.parquet(f"{out}/rounds")
+    rounds = read_latest(spark, f"{out}/rounds")
     assert rounds.count() == rounds.select("funding_round_id").distinct().count() == report.rounds
 
 
 def test_run_conversion_experiment(spark, sf_dir, tmp_path):
     out = str(tmp_path / "conversion")
     run = checkout.run_conversion_experiment(spark, sf_dir, out)
-    arms = {r.group: r for r in spark.read.parquet(f"{out}/conversion_per_arm").collect()}
+    arms = {r.group: r for r in read_latest(spark, f"{out}/conversion_per_arm").collect()}
     res = run.result.collect()[0]
     assert arms["A"].visitors == res.visitors_a and arms["B"].buyers == res.buyers_b
     assert run.removed_users == checkout.removed_participants_job(spark, sf_dir).count()
+
+
+def test_rerun_replaces_for_readers_and_deletes_nothing(spark, tmp_path):
+    out = str(tmp_path / "table")
+    first = write_table(spark.range(5), out)
+    assert read_latest(spark, out).count() == 5
+    # a run stopped before its commit: data written, no log row
+    spark.range(100).write.parquet(os.path.join(out, "version=99999999999999999999-stopped"))
+    assert read_latest(spark, out).count() == 5
+    second = write_table(spark.range(3).selectExpr("id", "id % 2 AS odd"), out, partition_by=["odd"])
+    assert latest_version(spark, out) == second != first
+    assert sorted((r.id, r.odd) for r in read_latest(spark, out).collect()) == [(0, 0), (1, 1), (2, 0)]
+    assert spark.read.parquet(first).count() == 5
