@@ -140,6 +140,7 @@ def test_key_overlap(spark):
 def test_csv_round_trip(spark, tmp_path):
     path = str(tmp_path / "t.csv")
     with open(path, "w", encoding="utf-8") as fh:
+        # a made-up venue row for the test, with a quoted comma and quotes
         fh.write(',name,score\n0,"Кафе, ""Уют""",1.5\n1,x,\n')
     df = scan_csv(spark, path, index_col="row_id")
     assert df.columns == ["row_id", "name", "score"]
