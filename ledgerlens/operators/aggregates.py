@@ -29,6 +29,26 @@ def agg_count_distinct(df: DataFrame, keys: Sequence[str], cols: Mapping[str, st
     return df.groupBy(*keys).agg(*[F.count_distinct(c).alias(o) for o, c in cols.items()])
 
 
+def count_distinct_where(df: DataFrame, keys: Sequence[str], entity: str, conds: Mapping[str, Column]) -> DataFrame:
+    """Per group: distinct non-missing ``entity`` values with at least one row meeting each named condition.
+
+    Equal to ``COUNT(DISTINCT CASE WHEN cond THEN entity END)`` for every
+    condition, computed in two levels: one row per (group, entity) carrying a
+    flag per condition (a partial aggregate, so a busy entity collapses on the
+    map side), then a count of the flags per group. Each entity is shuffled
+    once, where one aggregate of several distinct counts expands every row
+    once per count before its shuffle. A missing condition counts as false;
+    a group none of whose rows has an entity value is absent.
+    """
+    keys = list(keys)
+    names = list(conds)
+    flags = df.where(F.col(entity).isNotNull()).groupBy(*keys, entity).agg(
+        *[F.max(F.coalesce(c, F.lit(False))).alias(f"__f{i}") for i, c in enumerate(conds.values())]
+    )
+    aggs = [F.count_if(F.col(f"__f{i}")).alias(name) for i, name in enumerate(names)]
+    return flags.groupBy(*keys).agg(*aggs) if keys else flags.agg(*aggs)
+
+
 def agg_filtered(df: DataFrame, keys: Sequence[str], conds: Mapping[str, Column]) -> DataFrame:
     """``COUNT(*) FILTER (WHERE cond)`` for several named conditions."""
     return df.groupBy(*keys).agg(*[F.count_if(c).alias(o) for o, c in conds.items()])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.distributions import normal_p_value, normal_quantile, t_p_value
+from .aggregates import count_distinct_where
 from .quantiles import cumulative_counts
 
 ALPHA = 0.05
@@ -224,14 +225,8 @@ def experiment_duration(df: DataFrame, user: str, date: str, n_per_arm: Column,
 
 def ab_group_balance(df: DataFrame, user: str, group: str, a: str = "A", b: str = "B", by: Sequence[str] = ()) -> DataFrame:
     """Distinct users per arm and their difference as a percent of arm ``a``."""
-    out = _grouped(
-        df,
-        by,
-        [
-            F.count_distinct(F.when(F.col(group) == F.lit(a), F.col(user))).alias("users_a"),
-            F.count_distinct(F.when(F.col(group) == F.lit(b), F.col(user))).alias("users_b"),
-        ],
-    )
+    arms = {"users_a": F.col(group) == F.lit(a), "users_b": F.col(group) == F.lit(b)}
+    out = count_distinct_where(df, by, user, arms)
     return out.withColumn("diff_pct", F.try_divide(F.abs(F.col("users_a") - F.col("users_b")) * 100.0, F.col("users_a")))
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.aggregates import count_distinct_where
 from ..operators.profiling import profile_duplicates
 from ..operators.stats import (
     ab_conversion,
@@ -127,16 +128,10 @@ def checkout_funnel(horizon: DataFrame) -> DataFrame:
 
 
 def _conversion_counts(horizon: DataFrame, by: list[str]) -> DataFrame:
-    user = F.col("user_id")
-    buyer = F.when(F.col("event_name") == "purchase", user)
+    bought = F.col("event_name") == "purchase"
     ga, gb = F.col("group") == CONTROL, F.col("group") == TREATMENT
-    aggs = [
-        F.count_distinct(F.when(ga, user)).alias("visitors_a"),
-        F.count_distinct(F.when(gb, user)).alias("visitors_b"),
-        F.count_distinct(F.when(ga, buyer)).alias("buyers_a"),
-        F.count_distinct(F.when(gb, buyer)).alias("buyers_b"),
-    ]
-    return horizon.groupBy(*by).agg(*aggs) if by else horizon.agg(*aggs)
+    conds = {"visitors_a": ga, "visitors_b": gb, "buyers_a": ga & bought, "buyers_b": gb & bought}
+    return count_distinct_where(horizon, by, "user_id", conds)
 
 
 def _conversion_test(counts: DataFrame, by: list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.distributions import normal_quantile
+from ..operators.aggregates import count_distinct_where
 from ..operators.quantiles import join_on_keys
 from ..operators.ranking import arg_extreme
 from ..operators.stats import ab_covariate_balance, ttest_student, ztest_from_counts
@@ -64,9 +65,9 @@ def _good(col: str = "page_counter"):
 
 def registration_trend(sessions: DataFrame) -> DataFrame:
     """Daily active and registered users before the test, marking the days of highest and lowest ratio."""
-    daily = _pretest(sessions).groupBy("session_date").agg(
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct(F.when(F.col("registration_flag") == 1, F.col("user_id"))).alias("registered_users"),
+    daily = count_distinct_where(
+        _pretest(sessions), ["session_date"], "user_id",
+        {"users": F.lit(True), "registered_users": F.col("registration_flag") == 1},
     )
     daily = daily.withColumn("registration_ratio", F.col("registered_users") / F.col("users"))
     extremes = daily.agg(
@@ -172,9 +173,8 @@ def session_experiment(sessions: DataFrame) -> DataFrame:
     """Arm sizes, a t-test on daily users, the good-session lift and a two-sided z-test."""
     test = _test_sessions(sessions)
     a, b = F.col("test_group") == "A", F.col("test_group") == "B"
-    base = test.agg(
-        F.count_distinct(F.when(a, F.col("user_id"))).alias("users_a"),
-        F.count_distinct(F.when(b, F.col("user_id"))).alias("users_b"),
+    users = count_distinct_where(test, [], "user_id", {"users_a": a, "users_b": b})
+    figures = test.agg(
         F.min("session_date").alias("first_date"),
         F.max("session_date").alias("last_date"),
         F.count_if(a).alias("sessions_a"),
@@ -182,6 +182,7 @@ def session_experiment(sessions: DataFrame) -> DataFrame:
         F.count_if(a & _good()).alias("__good_a"),
         F.count_if(b & _good()).alias("__good_b"),
     )
+    base = join_on_keys(users, figures, [])
     z = ztest_from_counts(base, "__good_a", "sessions_a", "__good_b", "sessions_b", "two-sided")
     z = z.withColumn("good_a", F.try_divide(F.col("__good_a").cast("double"), F.col("sessions_a"))).withColumn(
         "good_b", F.try_divide(F.col("__good_b").cast("double"), F.col("sessions_b"))

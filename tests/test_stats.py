@@ -65,3 +65,27 @@ def test_sample_size_power(spark):
     r = stats.sample_size_power(df, F.col("f")).collect()[0]
     assert math.isclose(r.h, -0.019557, rel_tol=1e-4)
     assert r.n_per_arm_int == 41040
+
+
+def test_count_distinct_where_equals_count_distinct(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.aggregates import count_distinct_where
+
+    rows = (
+        [("d1", "u1", "A", 1), ("d1", "u1", "A", 0), ("d1", "u2", "B", None), ("d1", None, "A", 1)]
+        + [("d1", "hot", "B", i % 2) for i in range(2000)]
+        + [("d2", "u1", None, 1), ("d2", "u3", "A", 0), (None, "u4", "B", 1), ("d3", None, "A", 1)]
+    )
+    df = spark.createDataFrame(rows, "d string, u string, g string, flag int")
+    conds = {"any": F.lit(True), "a": F.col("g") == "A", "b_flag": (F.col("g") == "B") & (F.col("flag") == 1)}
+    direct = df.groupBy("d").agg(*[F.count_distinct(F.when(c, F.col("u"))).alias(n) for n, c in conds.items()])
+    got = count_distinct_where(df, ["d"], "u", conds)
+    # a group whose rows all lack the entity is absent from the two-level count
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        (tuple(r) for r in direct.collect() if r.d != "d3"), key=str
+    )
+    total = count_distinct_where(df, [], "u", conds).collect()[0]
+    assert (total.any, total.a, total.b_flag) == (5, 2, 2)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
