@@ -8,7 +8,9 @@ order statistic in the library therefore goes through ``cumulative_counts``:
 1. Count rows per group and distinct value (a partial aggregate: hot values
    collapse on the map side before the shuffle).
 2. Cut each group's distinct values into ``buckets`` ranges of about equal
-   size with one approximate-quantile sketch per group.
+   size with one approximate-quantile sketch per group. There are 256 ranges,
+   or more when the table holds over 256 million distinct values, so that a
+   range stays near a million values.
 3. Assign every distinct value its range by a binary search over the sketch
    edges (a few array lookups, JVM-side) and take running sums inside each
    (group, range) window. No window holds more than about 1/buckets of a
@@ -37,8 +39,14 @@ from pyspark.sql import types as T
 
 from ..session import cut_lineage_counted
 
+# Ranges per group on the range path: at least BUCKETS, doubled until a range
+# holds about ROWS_PER_BUCKET distinct values of the whole table, at most MAX_BUCKETS.
 BUCKETS = 256
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 1 << 13
 SKETCH_ACCURACY = 10_000
+# Sketch accuracy per range: the rank error of an edge stays well inside one range.
+ACCURACY_PER_BUCKET = 40
 # Distinct-value tables up to this many rows take the one-window path.
 SINGLE_WINDOW_ROWS = 1_000_000
 # Above this many probabilities, quantiles are picked by exploding matches instead of one aggregate each.
@@ -61,6 +69,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, on=cond, how=how).drop(*[f"__rk_{k}" for k in keys])
 
 
+def buckets_for(distinct_rows: int) -> int:
+    """Ranges per group for a distinct-value table of ``distinct_rows`` rows (a power of two)."""
+    buckets = BUCKETS
+    while buckets < MAX_BUCKETS and buckets * ROWS_PER_BUCKET < distinct_rows:
+        buckets *= 2
+    return buckets
+
+
 def _finite(df: DataFrame, value: str) -> Column:
     dtype = df.schema[value].dataType
     col = F.col(value)
@@ -109,7 +125,7 @@ def cumulative_counts(
     value: str,
     by: Sequence[str] = (),
     weights: Mapping[str, Column] | None = None,
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
     force_ranges: bool = False,
 ) -> DataFrame:
     """Per group and distinct non-missing ``value``: weight sums at, below and in total.
@@ -117,9 +133,11 @@ def cumulative_counts(
     ``weights`` maps an output name to a numeric column summed per value
     (default ``{"n": 1}``, the row count). For each weight ``w`` the result has
     ``w`` (sum at the value), ``w_below`` (sum over smaller values of the group)
-    and ``w_total`` (sum over the group). NaN counts as missing.
+    and ``w_total`` (sum over the group). NaN counts as missing. ``buckets``
+    (a power of two) fixes the number of ranges on the range path; by default
+    it grows with the number of distinct values (``buckets_for``).
     """
-    if buckets < 2 or buckets & (buckets - 1):
+    if buckets is not None and (buckets < 2 or buckets & (buckets - 1)):
         raise ValueError("buckets must be a power of two >= 2")
     by = list(by)
     weights = dict(weights or {"n": F.lit(1)})
@@ -143,9 +161,11 @@ def cumulative_counts(
             *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in weights],
         )
 
+    buckets = buckets or buckets_for(distinct_rows)
     probs = [i / buckets for i in range(1, buckets)]
+    accuracy = max(SKETCH_ACCURACY, ACCURACY_PER_BUCKET * buckets)
     if isinstance(counts.schema[value].dataType, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)):
-        sketch = counts.groupBy(*by).agg(F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("__edges"))
+        sketch = counts.groupBy(*by).agg(F.percentile_approx(value, probs, accuracy).alias("__edges"))
     else:
         sketch = _sampled_edges(counts, value, by, buckets, distinct_rows)
     keyed = _assign_bucket(join_on_keys(counts, sketch, by, how="left"), value, "__edges", buckets).drop("__edges")
@@ -191,7 +211,7 @@ def quantiles(
     by: Sequence[str] = (),
     method: str = "linear",
     names: Sequence[str] | None = None,
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group; one row per group.
 

@@ -97,3 +97,21 @@ def test_text_positions_on_both_paths(spark, force, monkeypatch):
     assert [got[("t", w)] for w in expected_t] == list(range(1, len(expected_t) + 1))
     assert got[("t", None)] == len(expected_t) + 1
     assert got[("u", "x")] == 1 and got[("u", "y")] == 2 and got[("u", None)] == 3
+
+
+def test_bucket_count_grows_with_distinct_values():
+    assert Q.buckets_for(10) == Q.BUCKETS
+    assert Q.buckets_for(Q.BUCKETS * Q.ROWS_PER_BUCKET) == Q.BUCKETS
+    assert Q.buckets_for(Q.BUCKETS * Q.ROWS_PER_BUCKET + 1) == 2 * Q.BUCKETS
+    assert Q.buckets_for(10**15) == Q.MAX_BUCKETS
+
+
+def test_many_ranges_stay_exact(frame, monkeypatch):
+    pdf, sdf = frame
+    monkeypatch.setattr(Q, "SINGLE_WINDOW_ROWS", -1)
+    monkeypatch.setattr(Q, "ROWS_PER_BUCKET", 1)
+    probs = [0.0, 0.1, 0.5, 0.9, 1.0]
+    out = {r["g"]: r for r in Q.quantiles(sdf, "v", probs, ["g"]).collect()}
+    for g, sub in pdf.groupby("g", dropna=False):
+        key = None if pd.isna(g) else int(g)
+        assert np.allclose(sub.v.dropna().quantile(probs).values, [out[key][f"q{i}"] for i in range(len(probs))])
