@@ -24,9 +24,8 @@ from ..functions.scalar import (
 from ..operators.aggregates import boxplot_stats, histogram, value_counts
 from ..operators.cleaning import dedup_keep_first, sample_per_group
 from ..operators.joins import broadcast_if_small, convert_currency
-from ..operators.quantiles import join_on_keys
-from ..operators.outliers import trim_upper_quantile
-from ..operators.profiling import describe_numeric, row_loss_audit
+from ..operators.quantiles import join_on_keys, quantiles
+from ..operators.profiling import describe_numeric
 from ..operators.ranking import arg_extreme
 from ..operators.stats import mann_whitney_u
 from ..session import shared_stage
@@ -60,6 +59,8 @@ class OrderStages:
     tickets_trimmed: DataFrame
     deduplicated: DataFrame
     cleaned: DataFrame
+    revenue_limit: DataFrame
+    tickets_limit: DataFrame
 
 
 def _events_filled(events: DataFrame) -> DataFrame:
@@ -83,8 +84,11 @@ def order_stages(orders: DataFrame, events: DataFrame, rates: DataFrame) -> Orde
     base = orders.withColumns(
         {"cinema_circuit": F.lower("cinema_circuit"), "service_name": F.lower("service_name")}
     ).where(F.col("currency_code").isin(CURRENCIES))
-    revenue_trimmed = trim_upper_quantile(base, "revenue", 0.99, ["currency_code"])
-    tickets_trimmed = trim_upper_quantile(revenue_trimmed, "tickets_count", 0.99)
+    # the two percentile limits (one row per currency, then one row), kept for the audit
+    revenue_limit = quantiles(base, "revenue", [0.99], ["currency_code"], "linear", ["revenue_limit"]).drop("n")
+    revenue_trimmed = _keep_at_most(base, "revenue", revenue_limit, ["currency_code"])
+    tickets_limit = quantiles(revenue_trimmed, "tickets_count", [0.99], [], "linear", ["tickets_limit"]).drop("n")
+    tickets_trimmed = _keep_at_most(revenue_trimmed, "tickets_count", tickets_limit, [])
     keys = [c for c in ORDER_COLUMNS if c != "order_id"]
     deduplicated = dedup_keep_first(tickets_trimmed, keys, ["order_id"])
 
@@ -107,7 +111,13 @@ def order_stages(orders: DataFrame, events: DataFrame, rates: DataFrame) -> Orde
             "season": date_season("created_dt_msk"),
         }
     ).select(*ORDER_COLUMNS, *EVENT_COLUMNS, "revenue_rub", "one_ticket_revenue_rub", "month", "season")
-    return OrderStages(orders, revenue_trimmed, tickets_trimmed, deduplicated, cleaned)
+    return OrderStages(orders, revenue_trimmed, tickets_trimmed, deduplicated, cleaned, revenue_limit, tickets_limit)
+
+
+def _keep_at_most(df: DataFrame, col: str, limit: DataFrame, by: list[str]) -> DataFrame:
+    """Rows whose ``col`` is at most the limit of their group (the limit table's only other column)."""
+    name = [c for c in limit.columns if c not in by][0]
+    return join_on_keys(df, limit, by, how="left").where(F.col(col) <= F.col(name)).drop(name)
 
 
 def prepare_orders(orders: DataFrame, events: DataFrame, rates: DataFrame) -> DataFrame:
@@ -148,18 +158,43 @@ def load_orders(spark: SparkSession, base_dir: str, out_path: str) -> OrderLoadR
 
 
 def order_cleaning_audit(orders: DataFrame, events: DataFrame, rates: DataFrame) -> DataFrame:
-    """Rows removed by each step of ``prepare_orders``, as a count and a percent of the rows before it."""
+    """Rows removed by each step of ``prepare_orders``, as a count and a percent of the rows before it.
+
+    Each raw order is flagged once with the steps it passes (its currency's
+    revenue limit, then the ticket limit), so the rows before and after both
+    trims come from one pass over the orders; the de-duplicated rows are
+    counted in a second.
+    """
     stages = order_stages(orders, events, rates)
+    flagged = join_on_keys(
+        join_on_keys(orders.select("currency_code", "revenue", "tickets_count"), stages.revenue_limit, ["currency_code"], "left"),
+        stages.tickets_limit,
+        [],
+        "left",
+    )
+    revenue_ok = F.col("currency_code").isin(CURRENCIES) & (F.col("revenue") <= F.col("revenue_limit"))
+    tickets_ok = revenue_ok & (F.col("tickets_count") <= F.col("tickets_limit"))
+    counts = flagged.agg(
+        F.count(F.lit(1)).alias("raw"), F.count_if(revenue_ok).alias("revenue_kept"), F.count_if(tickets_ok).alias("tickets_kept")
+    )
+    counts = join_on_keys(counts, stages.deduplicated.agg(F.count(F.lit(1)).alias("unique_kept")), [])
     steps = [
-        ("currency and revenue trim", stages.raw, stages.revenue_trimmed),
-        ("ticket trim", stages.revenue_trimmed, stages.tickets_trimmed),
-        ("duplicate orders", stages.tickets_trimmed, stages.deduplicated),
+        ("currency and revenue trim", "raw", "revenue_kept"),
+        ("ticket trim", "revenue_kept", "tickets_kept"),
+        ("duplicate orders", "tickets_kept", "unique_kept"),
     ]
-    parts = [row_loss_audit(before, after, name) for name, before, after in steps]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    long = counts.select(
+        F.inline(
+            F.array(
+                *[F.struct(F.lit(name).alias("step"), F.col(b).alias("rows_before"), F.col(a).alias("rows_after")) for name, b, a in steps]
+            )
+        )
+    )
+    removed = F.col("rows_before") - F.col("rows_after")
+    return long.select(
+        "step", "rows_before", "rows_after", removed.alias("removed"),
+        F.try_divide(removed * 100.0, F.col("rows_before")).alias("removed_pct"),
+    )
 
 
 def convert_order_currency(orders: DataFrame, rates: DataFrame) -> DataFrame:
