@@ -109,7 +109,10 @@ def removed_participants(participants: DataFrame, target: str = TARGET_TEST) ->
 
 def _horizon(actions: DataFrame, participants: DataFrame, target: str = TARGET_TEST) -> DataFrame:
     users = competing_test_cleanup(participants, target).select("user_id", "group").distinct()
-    events = clean_events(actions).join(users, on="user_id", how="inner")
+    # the user id is part of the distinct key, so keeping the test users' events
+    # first gives the same rows and de-duplicates only those
+    own = actions.join(users.select("user_id"), on="user_id", how="left_semi")
+    events = clean_events(own).join(users, on="user_id", how="inner")
     return horizon_events(events, "user_id", "event_dt", "event_name", "registration", HORIZON_DAYS)
 
 
