@@ -32,6 +32,7 @@ def test_python_only_where_needed(spark, name, job):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     plan = _plan(job(spark, base))
     assert "BatchEvalPython" not in plan
+    assert "CartesianProduct" not in plan
     uses_python = "ArrowEvalPython" in plan or "FlatMapGroupsInPandas" in plan
     assert uses_python == (name in PYTHON_ALLOWED), name
 
