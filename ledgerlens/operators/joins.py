@@ -104,7 +104,7 @@ def join_group_aggregate(
     """Attach a (filtered) per-key aggregate to the detail rows, by an aggregate and a join back.
 
     Aggregate-and-join keeps a hot key's rows spread over tasks, unlike a window
-    partitioned by that key.
+    partitioned by that key. Rows with a missing key get NULL, as in SQL.
     """
     src = df.where(where) if where is not None else df
     agg = src.groupBy(*keys).agg(*aggs)
