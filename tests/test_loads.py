@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from ledgerlens.plans import checkout, startups, tickets, venues
 from ledgerlens.sources import latest_version, read_latest, read_table, write_table
 
@@ -54,3 +56,12 @@ def test_rerun_replaces_for_readers_and_deletes_nothing(spark, tmp_path):
     assert latest_version(spark, out) == second != first
     assert sorted((r.id, r.odd) for r in read_latest(spark, out).collect()) == [(0, 0), (1, 1), (2, 0)]
     assert spark.read.parquet(first).count() == 5
+
+
+def test_table_without_committed_version_is_not_read(spark, tmp_path):
+    out = str(tmp_path / "never_committed")
+    # data of a run stopped before its commit, and an empty log
+    spark.range(3).write.parquet(os.path.join(out, "version=00000000000000000001-stopped"))
+    spark.range(0).selectExpr("CAST(id AS STRING) AS version").write.parquet(os.path.join(out, "committed"))
+    with pytest.raises(FileNotFoundError):
+        read_latest(spark, out)
