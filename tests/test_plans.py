@@ -54,3 +54,11 @@ def test_broadcast_only_below_both_bounds(spark):
     # 100 rows fit the row bound, but about 1 MB of text does not fit a 100 kB byte bound
     assert broadcast_if_small(wide, max_rows=100, max_bytes=100_000) is wide
     assert broadcast_if_small(narrow, max_rows=99) is narrow
+
+
+@pytest.mark.parametrize(
+    "job", [checkout.conversion_experiment_job, feed.session_experiment_job, feed.registration_trend_job], ids=lambda j: j.__name__
+)
+def test_distinct_counts_without_expand(spark, job):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert "Expand" not in _plan(job(spark, base))
