@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,14 +42,16 @@ def local_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster names it; only when it is unset (a local test session) do we pick
-    a folder ourselves.
+    The cluster names it. Only a local session (one machine, so every task sees
+    the same disk) gets a fresh temporary folder when the setting is missing; on
+    a cluster that would scatter tables over machines, so it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = os.path.join("/tmp", "ledgerlens-checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        path = tempfile.mkdtemp(prefix="ledgerlens-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
     return path
 
 
@@ -75,16 +78,24 @@ def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
 _STAGES: dict[tuple, str] = {}
 
 
-def shared_stage(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
-    """A stage written once per application and input folder, then read by every report that needs it.
+def input_state(spark: SparkSession, paths: list[str]) -> tuple:
+    """Path, length and modification time of every file under ``paths``, without reading contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    listed = files.select("path", "length", F.unix_micros("modificationTime").alias("modified")).collect()
+    return tuple(sorted(tuple(row) for row in listed))
+
 
-    ``build`` returns the stage's DataFrame; the first call writes it with
-    ``cut_lineage``. Later calls in the same Spark application with the same
-    ``name`` and ``inputs`` read the written table, the way a pipeline writes
-    a cleaned table once and runs all its reports on it. Inputs are taken as
-    fixed for the life of the application.
+def shared_stage(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+    """A stage written once for a given state of its input files, then read by every report that needs it.
+
+    ``build`` returns the stage's DataFrame; the first call writes it under the
+    shared checkpoint folder. Later calls in the same Spark application read the
+    written table, the way a pipeline writes a cleaned table once and runs all
+    its reports on it. The stage belongs to the exact files it was built from
+    (path, length, modification time): when an input is replaced, the next call
+    builds it again.
     """
-    key = (spark.sparkContext.applicationId, name, tuple(inputs))
+    key = (spark.sparkContext.applicationId, name, input_state(spark, inputs))
     if key not in _STAGES:
         path = scratch_path(spark, name)
         build().write.mode("error").parquet(path)
