@@ -1,0 +1,36 @@
+"""Moving many small numbers through a shuffle as few rows of packed arrays."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def split_by_part(part: np.ndarray, *columns: np.ndarray) -> list[tuple[int, list[np.ndarray]]]:
+    """The columns cut into one piece for each distinct value of ``part``; the order within a piece is kept."""
+    if not len(part):
+        return []
+    order = np.argsort(part.astype(np.uint16) if part.max() < 1 << 16 else part, kind="stable")
+    part = part[order]
+    cuts = np.flatnonzero(part[1:] != part[:-1]) + 1
+    pieces = [np.split(column[order], cuts) for column in columns]
+    return [(int(p), list(row)) for p, *row in zip(part[np.r_[0, cuts]], *pieces)]
+
+
+def unpack(blobs, dtype) -> np.ndarray:
+    """The arrays of a column of bytes, one after another."""
+    return np.frombuffer(b"".join(blobs), dtype=dtype)
+
+
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of whole rows with about ``limit`` bytes of text each, so that work arrays stay small."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        before = int(ends[at - 1]) if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        yield batch.slice(at, to - at)
+        at = to
