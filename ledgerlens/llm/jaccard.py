@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from .components import connected_components
 from .hashing import constants, mix64, shingle_sets
-from .packing import split_by_part, text_slices, unpack
+from .blocks import split_by_part, text_slices, unpack
 
 ORDERS = 4
 BITMAP_WORDS = 16
