@@ -253,6 +253,21 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are the first of their group by id.
+
+    Of rows with the same id one stays. Rows without an id stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col)
+    later = cut_lineage(groups.where(F.col(id_col) != F.col("component_id")).select(id_col))
+    kept = docs.join(later, id_col, "left_anti")
+    repeated = cut_lineage(docs.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).where(f"n > 1 and `{id_col}` is not null").select(id_col))
+    if repeated.isEmpty():
+        return kept.select(docs.columns)
+    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
+    return kept.join(repeated, id_col, "left_anti").unionByName(once).select(docs.columns)
+
+
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate documents of the whole ``documents`` table."""
     return near_duplicates(spark.read.parquet(os.path.join(base_dir, "documents.parquet")))

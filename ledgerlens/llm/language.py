@@ -22,6 +22,8 @@ LEVEL = 9
 SHORT_PARTS = 8
 #: Bytes that a frame takes besides its content.
 FRAME_BYTES = 8
+#: A text whose best encoding is smaller than the next by a lower share is rejected.
+MIN_MARGIN = 0.005
 
 
 def plain_letters(text: F.Column) -> F.Column:
@@ -90,7 +92,7 @@ def identify_language(
     dictionaries: dict[str, bytes],
     id_col: str = "doc_id",
     text_col: str = "text",
-    min_margin: float = 0.01,
+    min_margin: float = MIN_MARGIN,
 ) -> DataFrame:
     """(id, lang_pred, score, accepted) for each row.
 
@@ -113,6 +115,23 @@ def identify_language(
     return found.select(F.col("id").alias(id_col), "lang_pred", "score", accepted.alias("accepted"))
 
 
+def keep_identified(
+    docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text", min_margin: float = MIN_MARGIN
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language ``identify_language`` accepts."""
+    schema = docs.schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classify = _classifier(dictionaries)
+        for batch in batches:
+            found = [classify(t.as_py()) for t in batch.column(batch.num_columns - 1)]
+            kept = pa.array([lang != UNDETERMINED and score >= min_margin for lang, score in found], pa.bool_())
+            rows = batch.select(list(range(batch.num_columns - 1))).filter(kept)
+            yield pa.RecordBatch.from_arrays(rows.columns, names=schema.names)
+
+    return docs.select("*", plain_letters(F.col(text_col)).alias("letters only")).mapInArrow(run, schema)
+
+
 def is_held_out(id_col: str = "doc_id") -> F.Column:
     """Whether a document belongs to the quarter that is never learned from."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2

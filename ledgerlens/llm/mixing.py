@@ -104,25 +104,50 @@ def mix_sources(
     are taken in equal parts there. A source without words has target 0. The place
     depends on the id alone, so reruns agree.
     """
+    rows = docs.select(F.col(id_col).alias("id"), *_measures(id_col, text_col, source_col))
+    rows = cut_lineage(rows)
+    mixed, _, taken = _with_budget(rows, weights, most_copies)
+    return mixed.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.alias("taken"))
+
+
+def _measures(id_col: str, text_col: str, source_col: str) -> list[F.Column]:
+    words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint")
     place = F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - HASH_BITS)
-    sized = docs.select(
-        F.col(id_col).alias("id"),
-        F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        place.alias("place"),
-    )
-    sized = cut_lineage(sized)
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
-    cells, width = _thresholds(sized, targets)
-    cells = cells.withColumnRenamed("source", "owner")
-    mixed = sized.join(cells, F.col("source").eqNullSafe(F.col("owner")))
-    once_more = (
-        F.when(F.col("place") < F.col("low"), F.col("size"))
-        .when((F.col("place") < F.col("low") + width) & (F.col("held") > 0), F.expr("size * rest div held"))
-        .otherwise(0)
-    )
-    taken = F.col("copies") * F.col("size") + once_more
-    return mixed.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("bigint").alias("taken"))
+    return [F.col(source_col).alias("source"), words.alias("size"), place.alias("place")]
+
+
+def _with_budget(
+    rows: DataFrame, weights: Sequence[float], most_copies: int, measured: DataFrame | None = None
+) -> tuple[DataFrame, F.Column, F.Column]:
+    """``rows`` beside their source's budget, and how many copies and words of each row the mix takes."""
+    measured = rows if measured is None else measured
+    targets = source_targets(measured.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
+    cells, width = _thresholds(measured, targets)
+    joined = rows.join(cells.withColumnRenamed("source", "owner"), F.col("source").eqNullSafe(F.col("owner")))
+    below, within = F.col("place") < F.col("low"), F.col("place") < F.col("low") + width
+    part = F.when(within & (F.col("held") > 0), F.expr("size * rest div held")).otherwise(0)
+    words = F.col("copies") * F.col("size") + F.when(below, F.col("size")).otherwise(part)
+    copies = F.col("copies") + (below | (part > 0)).cast("int")
+    return joined, copies.cast("int"), words.cast("bigint")
+
+
+def mixed_documents(
+    docs: DataFrame,
+    weights: Sequence[float] = (1, 2, 3),
+    most_copies: int = 3,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """The mix itself: each row of ``docs``, with all its columns, as often as the mix takes it, or not at all.
+
+    Documents stay whole, so a source can exceed its target by part of one document.
+    """
+    measures = _measures(id_col, text_col, source_col)
+    measured = cut_lineage(docs.select(*measures))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *measures)
+    mixed, copies, _ = _with_budget(rows, weights, most_copies, measured)
+    return mixed.where(copies > 0).select("row", F.explode(F.sequence(F.lit(1), copies))).select("row.*")
 
 
 def mix_sources_job(spark: SparkSession, base_dir: str) -> DataFrame:
