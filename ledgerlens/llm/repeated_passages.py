@@ -37,7 +37,8 @@ ANCHOR = 32
 SEGMENT = 1 << 20
 #: From so many equal runs in one task's stretch of documents on, only one is sent on.
 MANY = 8
-PART_TEXT_BYTES = 24 << 20
+PART_TEXT_BYTES = 16 << 20
+COMPARED_BYTES = 1 << 20
 WHOLE, COMPARE = 1, 2
 
 _CODES = constants(256, 31)
@@ -142,7 +143,8 @@ def _match_runs(parts: int):
             kind, group = np.cumsum(new) - 1, np.cumsum(new_anchor) - 1
             repeated = (np.bincount(kind) > 1) | (np.bincount(kind, runs["known"]) > 0)
             kinds = np.bincount(group[new])
-            answer = np.where(repeated[kind], WHOLE, 0) | np.where(new & (kinds[group] > 1), COMPARE, 0)
+            mixed = (kinds > 1) & (np.bincount(group[new], ~repeated) > 0)
+            answer = np.where(repeated[kind], WHOLE, 0) | np.where(new & mixed[group], COMPARE, 0)
             runs["known"] = answer
             runs = runs[answer > 0]
             rows += [(p, b"", own.tobytes()) for p, (own,) in split_by_part(_home(runs["doc"], parts), runs)]
@@ -182,34 +184,47 @@ def _cut_bytes(parts: int):
     return run
 
 
-def suffix_order(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-    """The rank of each position by its next ``length`` bytes, and the ranks by 8, 16, ... bytes on the way."""
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    return np.unique(keys, return_inverse=True)[1]
+
+
+def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """The rank of each of ``starts`` by its next ``length`` bytes, and all positions' ranks by fewer bytes on the way.
+
+    Each round joins as many ranks of the round before as fit in 64 bits: three, or two
+    from two million positions on.
+    """
+    bits = 21 if len(data) < (1 << 21) - 1 else 32
     padded = np.r_[data, np.zeros(8, np.uint8)].astype(np.uint64)
-    key = np.zeros(len(data), np.uint64)
+    keys = np.zeros(len(data), np.uint64)
     for i in range(8):
-        key = key << np.uint64(8) | padded[i : i + len(data)]
-    ranks = np.unique(key, return_inverse=True)[1]
-    levels, width = [(8, ranks)], 8
-    while width < length:
-        step = min(width, length - width)
-        behind = np.zeros(len(data), np.int64)
-        behind[: max(0, len(data) - step)] = ranks[step:] + 1
-        ranks = np.unique(ranks << 32 | behind, return_inverse=True)[1]
-        width += step
-        levels.append((width, ranks))
-    return ranks, levels[:-1]
+        keys = keys << np.uint64(8) | padded[i : i + len(data)]
+    levels = [(8, _ranks(keys))]
+    while True:
+        width, ranks = levels[-1]
+        most = min(length, width * (63 // bits if bits == 21 else 2))
+        ranks = np.r_[ranks + 1, np.zeros(length, np.int64)]
+        at = starts if most == length else np.arange(len(data))
+        keys, done = ranks[at], width
+        while done < most:
+            done = min(done + width, most)
+            keys = keys << bits | ranks[at + done - width]
+        if most == length:
+            return _ranks(keys), levels
+        levels.append((most, _ranks(keys)))
 
 
 def _common_prefixes(data: np.ndarray, levels: list, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
     """How many bytes the suffixes at ``a`` and ``b`` share, up to ``length``."""
     at = np.zeros(len(a), np.int64)
-    last = len(data) - 1
-    for width, ranks in [*reversed(levels), (8, levels[0][1])]:
-        fits = (np.maximum(a, b) + at + width <= len(data)) & (at + width <= length)
-        at += np.where(fits & (ranks[np.minimum(a + at, last)] == ranks[np.minimum(b + at, last)]), width, 0)
+    last, room = len(data) - 1, np.minimum(length, len(data) - np.maximum(a, b))
+    for width, ranks in reversed(levels):
+        for _ in range(3):
+            same = ranks[np.minimum(a + at, last)] == ranks[np.minimum(b + at, last)]
+            at += np.where(same & (at + width <= room), width, 0)
     going = np.ones(len(a), bool)
-    for _ in range(8):
-        going &= (np.maximum(a, b) + at <= last) & (at < length)
+    for _ in range(7):
+        going &= at < room
         going &= data[np.minimum(a + at, last)] == data[np.minimum(b + at, last)]
         at += going
     return at
@@ -222,8 +237,8 @@ def longest_previous_factors(data: np.ndarray, starts: np.ndarray, length: int =
     on either side. Taking positions out from the last to the first leaves exactly those
     two as neighbours.
     """
-    ranks, levels = suffix_order(data, length)
-    order = np.argsort(ranks[starts], kind="stable")
+    ranks, levels = suffix_order(data, starts, length)
+    order = np.argsort(ranks, kind="stable")
     near = _common_prefixes(data, levels, starts[order[:-1]], starts[order[1:]], length)
     shared = [0, *near.tolist(), 0]
     place = np.empty(len(starts), np.int64)
@@ -237,7 +252,7 @@ def longest_previous_factors(data: np.ndarray, starts: np.ndarray, length: int =
         if before[r] >= 0:
             after[before[r]] = after[r]
         before[after[r]] = before[r]
-    return np.array(found), ranks[starts]
+    return np.array(found), ranks
 
 
 def _compare_runs(frame: pd.DataFrame) -> pd.DataFrame:
@@ -301,6 +316,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     answers = cut_lineage(answers)
 
     asked = answers.where(F.octet_length("compare") > 0).select("doc", "compare")
+    runs = (asked.agg(F.sum(F.octet_length("compare"))).collect()[0][0] or 0) // _RUN.itemsize
+    parts = max(1, math.ceil(runs * 1.5 * LENGTH / COMPARED_BYTES))
     regions = source.join(asked, "doc").mapInArrow(_cut_bytes(parts), "part int, runs binary, data binary")
     edges = regions.groupBy("part").applyInPandas(_compare_runs, "doc bigint, stretches binary")
     edges = edges.groupBy("doc").agg(F.collect_list("stretches").alias("stretches"))
