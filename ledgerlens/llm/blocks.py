@@ -25,7 +25,7 @@ def unpack(blobs, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(blobs), dtype=dtype)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The batch in slices of whole rows with about ``limit`` bytes of text each, so that work arrays stay small."""
     ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
@@ -34,3 +34,14 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 23) -> Ite
         to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(at, to - at)
         at = to
+
+
+def to_six_bytes(values: np.ndarray) -> bytes:
+    """Unsigned numbers below 2**48 in six bytes each."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def from_six_bytes(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()

@@ -9,7 +9,8 @@ prefix token under further orders as well before the sets are compared.
 The steps, each linear in the number of tokens:
 
 1. Tokens of all documents are dealt to parts by hash, packed into arrays. A part
-   keeps the tokens that more than one document has, with their document counts.
+   keeps the tokens that more than one document has, with their document counts;
+   very common tokens are told apart before and share the last place in the order.
    Tokens of one document alone come first in every order, so most documents
    have no shared prefix token and leave here.
 2. Documents with equal sets are joined by the hash of the set; one of them
@@ -38,12 +39,17 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from .components import connected_components
 from .hashing import constants, mix64, shingle_sets
-from .blocks import split_by_part, text_slices, unpack
+from .blocks import from_six_bytes, split_by_part, text_slices, to_six_bytes, unpack
 
 ORDERS = 4
 BITMAP_WORDS = 16
-PART_TEXT_BYTES = 16 << 20
+PART_TEXT_BYTES = 8 << 20
+#: From so many documents of one task's stretch on, a token counts as common.
+MANY = 8
+COMMON = 255
+NO_DOCUMENT = -(1 << 63)
 
+_TOKEN_BITS = np.uint64((1 << 48) - 1)
 _ORDER_CODES = constants(ORDERS, 21)
 _PACKED = "part int, docs binary, sizes binary, counts binary, tokens binary, uses binary"
 _DOCS = "doc bigint, size bigint, set_hash string, unshared int, prefix int, prefix_tokens array<bigint>, first array<bigint>, bits array<bigint>, tokens binary"
@@ -58,65 +64,90 @@ def _home(docs: np.ndarray, parts: int) -> np.ndarray:
     return (mix64(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
+def _packed_rows(part: np.ndarray, docs: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, uses: np.ndarray | None) -> list[tuple]:
+    """One row for each part: its documents, their set sizes, their numbers of tokens here, and those tokens."""
+    rows = []
+    for p, (own, size, token, used) in split_by_part(part, docs, sizes, tokens, tokens if uses is None else uses):
+        order = np.argsort(own, kind="stable")
+        own = own[order]
+        at = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+        counts = np.diff(np.r_[at, len(own)]).astype(np.int32)
+        used = b"" if uses is None else used[order].tobytes()
+        rows.append((p, own[at].tobytes(), size[order][at].tobytes(), counts.tobytes(), to_six_bytes(token[order]), used))
+    return rows
+
+
+def _unpacked(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, set size, token and use of every entry."""
+    counts = unpack(frame["counts"], np.int32)
+    docs, sizes = np.repeat(unpack(frame["docs"], np.int64), counts), np.repeat(unpack(frame["sizes"], np.int32), counts)
+    return docs, sizes, from_six_bytes(b"".join(frame["tokens"])), unpack(frame["uses"], np.uint8)
+
+
 def _deal_tokens(words: int, parts: int):
-    """Tokens of each document by part; token 0 marks the document itself and goes to the part that gathers it."""
-
-    def packed(docs, sizes, lengths, tokens) -> pa.RecordBatch:
-        docs, sizes = np.array(docs, dtype=np.int64), np.array(sizes, dtype=np.int64)
-        tokens = np.concatenate([*tokens, np.zeros(len(docs), np.uint64)])
-        owner = np.r_[np.repeat(np.arange(len(docs)), lengths), np.arange(len(docs))]
-        part = (tokens >> np.uint64(20)) % np.uint64(parts)
-        part = part.astype(np.int64)
-        part[len(part) - len(docs) :] = _home(docs, parts)
-        rows = []
-        for p, (own, values) in split_by_part(part, owner, tokens):
-            order = np.argsort(own, kind="stable")
-            own, values = own[order], values[order]
-            at = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-            counts = np.diff(np.r_[at, len(own)]).astype(np.int32)
-            rows.append((p, docs[own[at]].tobytes(), sizes[own[at]].tobytes(), counts.tobytes(), values.tobytes(), b""))
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[i] for r in rows], pa.binary()) for i in range(1, 6))],
-            names=["part", "docs", "sizes", "counts", "tokens", "uses"],
-        )
+    """Each document's tokens by part.
+
+    A token that many documents of one task share is known to be common. It goes on
+    once, under no document, and the documents get their answer at once. So a token
+    held by a large share of all documents never gathers in its part. Every document
+    also answers itself with token 0, by which the documents without shared tokens stay.
+    """
+
+    def packed(docs: list, sets: list) -> pa.RecordBatch:
+        lengths = [len(x) for x in sets]
+        docs, sizes = np.array(docs, dtype=np.int64), np.array(lengths, dtype=np.int32)
+        hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(docs)), lengths)
+        order = np.argsort(hashes)
+        hashes, owner = hashes[order], owner[order]
+        new = np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)]
+        equal = np.diff(np.r_[np.flatnonzero(new), len(hashes)])
+        many = np.repeat(equal >= MANY, equal)
+        sent = ~many | new
+        part = ((hashes >> np.uint64(48)) % np.uint64(parts)).astype(np.int64)
+        tokens = hashes & _TOKEN_BITS
+        senders = np.where(many, NO_DOCUMENT, docs[owner])
+        rows = _packed_rows(part[sent], senders[sent], sizes[owner][sent], tokens[sent], None)
+        known = np.r_[owner[many], np.arange(len(docs))]
+        answers = np.r_[tokens[many], np.zeros(len(docs), np.uint64)]
+        uses = np.r_[np.full(int(many.sum()), COMMON, np.uint8), np.zeros(len(docs), np.uint8)]
+        rows += _packed_rows(_home(docs, parts)[known], docs[known], sizes[known], answers, uses)
+        types = [pa.int32(), *[pa.binary()] * 5]
+        names = ["part", "docs", "sizes", "counts", "tokens", "uses"]
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, sizes, lengths, tokens, held = [], [], [], [], 0
+        docs, sets, held = [], [], 0
         for batch in batches:
             for piece in text_slices(batch, "text"):
-                for doc, own in zip(piece.column("doc").to_pylist(), shingle_sets(piece.column("text"), words)):
-                    docs.append(doc)
-                    sizes.append(len(own))
-                    lengths.append(len(own))
-                    tokens.append(own)
+                docs += piece.column("doc").to_pylist()
+                for own in shingle_sets(piece.column("text"), words):
+                    sets.append(own)
                     held += len(own) + 1
                 if held >= 1 << 20:
-                    yield packed(docs, sizes, lengths, tokens)
-                    docs, sizes, lengths, tokens, held = [], [], [], [], 0
+                    yield packed(docs, sets)
+                    docs, sets, held = [], [], 0
         if docs:
-            yield packed(docs, sizes, lengths, tokens)
+            yield packed(docs, sets)
 
     return run
 
 
 def _shared_tokens(parts: int):
-    """Of one part's tokens those of several documents, with their number of documents, dealt to the documents' parts."""
+    """Of one part's tokens those of several documents, with how many have them, dealt to the documents' parts."""
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        docs, sizes = unpack(frame["docs"], np.int64), unpack(frame["sizes"], np.int64)
-        counts, tokens = unpack(frame["counts"], np.int32), unpack(frame["tokens"], np.uint64)
-        owner = np.repeat(np.arange(len(docs)), counts)
+        answered = frame["uses"].map(len) > 0
+        rows = list(frame[answered].itertuples(index=False, name=None))
+        docs, sizes, tokens, _ = _unpacked(frame[~answered])
         order = np.argsort(tokens)
-        tokens, owner = tokens[order], owner[order]
-        at = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
-        uses = np.diff(np.r_[at, len(tokens)])
-        uses = np.repeat(uses, uses)
-        keep = (uses > 1) | (tokens == 0)
-        owner, tokens, uses = owner[keep], tokens[keep], uses[keep].astype(np.uint32)
-        rows = []
-        for p, (own, values, used) in split_by_part(_home(docs[owner], parts), owner, tokens, uses):
-            one = np.ones(len(own), np.int32)
-            rows.append((p, docs[own].tobytes(), sizes[own].tobytes(), one.tobytes(), values.tobytes(), used.tobytes()))
+        docs, sizes, tokens = docs[order], sizes[order], tokens[order]
+        at = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]][: len(tokens)])
+        counts = np.diff(np.r_[at, len(tokens)])
+        common = np.logical_or.reduceat(docs == NO_DOCUMENT, at) if len(at) else np.empty(0, bool)
+        uses = np.repeat(np.where(common, COMMON, np.minimum(counts, COMMON - 1)).astype(np.uint8), counts)
+        keep = (uses > 1) & (docs != NO_DOCUMENT)
+        docs = docs[keep]
+        rows += _packed_rows(_home(docs, parts), docs, sizes[keep], tokens[keep], uses[keep])
         return pd.DataFrame(rows, columns=["part", "docs", "sizes", "counts", "tokens", "uses"])
 
     return run
@@ -132,16 +163,14 @@ def _describe(doc: int, size: int, tokens: np.ndarray, percent: int) -> tuple:
     first = [int((tokens * code).min().view(np.int64)) for code in _ORDER_CODES]
     slots = np.bincount((tokens * _ORDER_CODES[0] >> np.uint64(40)).astype(np.int64) % (BITMAP_WORDS * 64), minlength=BITMAP_WORDS * 64)
     bits = np.packbits((slots & 1).astype(bool)).view(np.int64)
-    return doc, size, whole, unshared, prefix, tokens[:prefix].view(np.int64), first, bits, tokens.tobytes()
+    return doc, size, whole, unshared, prefix, tokens[:prefix].view(np.int64), first, bits, to_six_bytes(tokens)
 
 
 def _gather_documents(percent: int):
     """One row for each document of a part; those that can't link to any other carry no tokens."""
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        docs, sizes = unpack(frame["docs"], np.int64), unpack(frame["sizes"], np.int64)
-        tokens, uses = unpack(frame["tokens"], np.uint64), unpack(frame["uses"], np.uint32)
-        uses = np.where(tokens == 0, 0, uses)
+        docs, sizes, tokens, uses = _unpacked(frame)
         order = np.lexsort((tokens, uses, docs))
         docs, sizes, tokens = docs[order], sizes[order], tokens[order]
         new = np.r_[True, (docs[1:] != docs[:-1]) | (tokens[1:] != tokens[:-1])]
@@ -172,7 +201,7 @@ def _linked(percent: int):
             kept = []
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                if similar(np.frombuffer(row["tokens_a"], np.uint64), np.frombuffer(row["tokens_b"], np.uint64), row):
+                if similar(from_six_bytes(row["tokens_a"]), from_six_bytes(row["tokens_b"]), row):
                     kept.append((row["a"], row["b"]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[i] for k in kept], pa.int64()) for i in range(2)], names=["a", "b"]
