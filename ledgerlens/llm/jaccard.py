@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from .components import connected_components
 from .hashing import constants, mix64, shingle_sets
-from .blocks import from_six_bytes, split_by_part, text_slices, to_six_bytes, unpack
+from .blocks import arrow_rows, from_six_bytes, split_by_part, text_slices, to_six_bytes, unpack
 
 ORDERS = 4
 BITMAP_WORDS = 16
@@ -211,9 +211,11 @@ def _linked(percent: int):
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The links among ``pairs(a, b)``."""
+    """The links among ``pairs(a, b)``, written at once."""
     side = lambda s: docs.select(F.col("doc").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("size", "prefix", "tokens")))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked(percent), "a bigint, b bigint")
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    with arrow_rows(pairs.sparkSession, 256):
+        return cut_lineage(both.mapInArrow(_linked(percent), "a bigint, b bigint"))
 
 
 def _first_token_pairs(heads: DataFrame) -> DataFrame:
@@ -269,7 +271,7 @@ def near_duplicates(
     standing = cut_lineage(standing.select("doc", F.coalesce("head", "doc").alias("head")))
 
     heads = standing.where("doc = head").select("doc").join(linkable.select("doc", "first"), "doc")
-    links = cut_lineage(_verify(_first_token_pairs(heads), linkable, percent))
+    links = _verify(_first_token_pairs(heads), linkable, percent)
     components = connected_components(links)
     rest = _pairs_between_components(heads, linkable, components, percent)
     links = links.unionByName(_verify(rest, linkable, percent))
