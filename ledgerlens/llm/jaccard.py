@@ -44,6 +44,8 @@ from .blocks import arrow_rows, from_six_bytes, split_by_part, text_slices, to_s
 ORDERS = 4
 BITMAP_WORDS = 16
 PART_TEXT_BYTES = 8 << 20
+#: Tokens that a task gathers before it deals them out.
+TASK_TOKENS = 1 << 19
 #: From so many documents of one task's stretch on, a token counts as common.
 MANY = 8
 COMMON = 255
@@ -123,7 +125,7 @@ def _deal_tokens(words: int, parts: int):
                 for own in shingle_sets(piece.column("text"), words):
                     sets.append(own)
                     held += len(own) + 1
-                if held >= 1 << 20:
+                if held >= TASK_TOKENS:
                     yield packed(docs, sets)
                     docs, sets, held = [], [], 0
         if docs:
@@ -262,7 +264,8 @@ def near_duplicates(
 
     dealt = source.mapInArrow(_deal_tokens(words, parts), _PACKED)
     shared = dealt.groupBy("part").applyInPandas(_shared_tokens(parts), _PACKED)
-    described = cut_lineage(shared.groupBy("part").applyInPandas(_gather_documents(percent), _DOCS))
+    with arrow_rows(docs.sparkSession, 1000):
+        described = cut_lineage(shared.groupBy("part").applyInPandas(_gather_documents(percent), _DOCS))
 
     linkable = described.where("tokens is not null")
     copies = linkable.where("set_hash is not null").groupBy("set_hash").agg(F.min("doc").alias("head"), F.count(F.lit(1)).alias("n"))

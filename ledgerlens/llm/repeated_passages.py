@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .blocks import split_by_part, unpack
+from .blocks import arrow_rows, split_by_part, unpack
 from .hashing import constants, mix64
 
 LENGTH = 200
@@ -313,7 +313,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     dealt = source.mapInArrow(_deal_runs(parts), packed)
     matched = dealt.groupBy("part").applyInPandas(_match_runs(parts), packed)
     answers = matched.groupBy("part").applyInPandas(_by_document, "doc bigint, whole binary, compare binary")
-    answers = cut_lineage(answers)
+    with arrow_rows(docs.sparkSession, 1000):
+        answers = cut_lineage(answers)
 
     asked = answers.where(F.octet_length("compare") > 0).select("doc", "compare")
     runs = (asked.agg(F.sum(F.octet_length("compare"))).collect()[0][0] or 0) // _RUN.itemsize
