@@ -16,8 +16,14 @@ from ledgerlens.llm import jaccard, language, mixing, secret_scan, sequence_pack
 from ledgerlens.session import cut_lineage
 
 
+def _with_small_batches(spark: SparkSession) -> None:
+    """Whole documents reach the Python workers a thousand at a time, which keeps long ones from filling an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without letters, or that could as well be in another language, go."""
+    _with_small_batches(spark)
     return language.keep_identified(docs, language.fit_dictionaries(docs))
 
 
@@ -28,6 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Secrets are cut out of the texts; all documents stay."""
+    _with_small_batches(spark)
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -38,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces and their places in sequences of 1024 tokens."""
+    _with_small_batches(spark)
     return sequence_packing.packed_layout(docs, os.environ["TOKENIZER_DIR"])
 
 

@@ -27,7 +27,7 @@ def unpack(blobs, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(blobs), dtype=dtype)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in slices of whole rows with about ``limit`` bytes of text each, so that work arrays stay small."""
     ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0

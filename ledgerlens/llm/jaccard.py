@@ -43,9 +43,9 @@ from .blocks import arrow_rows, from_six_bytes, split_by_part, text_slices, to_s
 
 ORDERS = 4
 BITMAP_WORDS = 16
-PART_TEXT_BYTES = 8 << 20
+PART_TEXT_BYTES = 4 << 20
 #: Tokens that a task gathers before it deals them out.
-TASK_TOKENS = 1 << 19
+TASK_TOKENS = 1 << 18
 #: From so many documents of one task's stretch on, a token counts as common.
 MANY = 8
 COMMON = 255

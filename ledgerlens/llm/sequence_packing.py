@@ -8,9 +8,11 @@ fullest is closed.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -102,16 +104,19 @@ def text_encoder(folder: str):
     Plain Latin text goes through the faster of two encoders of the same vocabulary;
     other scripts, special tokens and very long runs through the other.
     """
-    general = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
     letters = {c: b for b, c in _byte_letters().items()}
-    ranks = {bytes(letters[c] for c in t): i for t, i in general.get_vocab(with_added_tokens=False).items() if t != "<|endoftext|>"}
+    ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items() if t != "<|endoftext|>"}
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     fast = tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    general = cache(lambda: Tokenizer.from_file(path))
 
     def encode(text: str) -> list[int]:
         if _PLAIN.fullmatch(text) and not _LONG_RUN.search(text):
             return fast.encode_ordinary(text)
-        return general.encode(text, add_special_tokens=False).ids
+        return general().encode(text, add_special_tokens=False).ids
 
     return encode
 
