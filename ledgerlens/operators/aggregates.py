@@ -171,9 +171,9 @@ def crosstab_row_share(df: DataFrame, row: str, col: str, name: str = "row_pct",
     values that occur in the data appears, with 0 where none. Each row value
     carries its counts as a map; the column domain (the distinct values of a
     categorical column, one small array) is attached by broadcast and exploded,
-    so only the output rows are produced.
+    so only the output rows are produced. Rows without a column value do not count.
     """
-    counts = df.groupBy(row, col).agg(F.count(F.lit(1)).alias(count))
+    counts = df.where(F.col(col).isNotNull()).groupBy(row, col).agg(F.count(F.lit(1)).alias(count))
     if zero_fill:
         per_row = counts.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(col, count))).alias("__m"))
         domain = counts.agg(F.array_sort(F.collect_set(col)).alias("__domain"))

@@ -35,12 +35,14 @@ def snake_case_name(name: str) -> str:
 
 def snake_case_columns(df: DataFrame) -> DataFrame:
     """Snake-case every column name; a name that clashes gets a ``_2``, ``_3`` ... suffix."""
-    seen: dict[str, int] = {}
-    names = []
+    names: list[str] = []
     for c in df.columns:
-        base = snake_case_name(c)
-        seen[base] = seen.get(base, 0) + 1
-        names.append(base if seen[base] == 1 else f"{base}_{seen[base]}")
+        base = name = snake_case_name(c)
+        number = 1
+        while name in names:
+            number += 1
+            name = f"{base}_{number}"
+        names.append(name)
     return df.toDF(*names)
 
 

@@ -11,13 +11,6 @@ from pyspark.sql import types as T
 from .quantiles import join_on_keys
 
 
-def _rename_clashes(left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str]) -> tuple[DataFrame, DataFrame]:
-    clashes = [c for c in right.columns if c in left.columns and c not in keys]
-    left = left.withColumnsRenamed({c: f"{c}{suffixes[0]}" for c in clashes})
-    right = right.withColumnsRenamed({c: f"{c}{suffixes[1]}" for c in clashes})
-    return left, right
-
-
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
@@ -42,11 +35,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_by
 
     Beyond either bound the frame is returned as is and the join shuffles (AQE
     may still pick a broadcast from runtime statistics). The check is one
-    aggregate over at most ``max_rows + 1`` rows of a dimension table, run
-    before the job's plan is submitted; it measures text by its length, so a
+    aggregate over the dimension table, run before the job's plan is submitted; it measures text by its length, so a
     table of few but wide rows is not broadcast either.
     """
-    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")).collect()[0]
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")).collect()[0]
     return F.broadcast(df) if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes else df
 
 
@@ -60,8 +52,11 @@ def join_inner(
 ) -> DataFrame:
     """Equi-join with SQL equality (NULL keys never match); clashing non-key columns get suffixes."""
     right_on = list(right_on or left_on)
-    right = right.withColumnsRenamed({r: l for l, r in zip(left_on, right_on) if r != l})
-    left, right = _rename_clashes(left, right, list(left_on), suffixes)
+    right = right.withColumnsRenamed({r: f"__key_{i}" for i, r in enumerate(right_on)})
+    clashes = [c for c in right.columns if c in left.columns]
+    left = left.withColumnsRenamed({c: f"{c}{suffixes[0]}" for c in clashes if c not in left_on})
+    right = right.withColumnsRenamed({c: f"{c}{suffixes[1]}" for c in clashes})
+    right = right.withColumnsRenamed({f"__key_{i}": name for i, name in enumerate(left_on)})
     return left.join(right, on=list(left_on), how=how)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .quantiles import attach_quantiles, join_on_keys, multi_quantiles, quantiles
+from .quantiles import attach_quantiles, join_group_table, join_on_keys, multi_quantiles, quantiles
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def trim_iqr(
     with a missing value.
     """
     lim = iqr_limits(df, col, k, by)
-    joined = join_on_keys(df, lim, list(by), how="left")
+    joined = join_group_table(df, lim, list(by), how="left")
     v = F.col(col)
     if lower == "fence":
         inside = (v >= F.col("lower_fence")) & (v <= F.col("upper_fence"))
@@ -84,7 +84,7 @@ def trim_iqr(
 def outliers_by_group(df: DataFrame, col: str, by: Sequence[str], k: float = 1.5) -> DataFrame:
     """Rows strictly outside their own group's fences, with the fences."""
     lim = iqr_limits(df, col, k, by)
-    joined = join_on_keys(df, lim, list(by), how="inner")
+    joined = join_group_table(df, lim, list(by), how="inner")
     v = F.col(col)
     return joined.where((v < F.col("lower_fence")) | (v > F.col("upper_fence")))
 

@@ -23,9 +23,7 @@ From these counts quantiles (interpolated or discrete), mid-ranks and
 rank-sum statistics are plain aggregates. The result is exact; only the
 balance of the ranges depends on the sketch. The distinct-value table of
 step 1 is checkpointed (an eager job), so building a quantile runs that one
-aggregation right away; its row count then bounds every group, and a table
-of at most ``SINGLE_WINDOW_ROWS`` distinct values skips steps 2-4 and takes
-running sums in one ordered window per group.
+aggregation right away. Small and large tables take the same plan.
 """
 
 from __future__ import annotations
@@ -40,15 +38,14 @@ from pyspark.sql import types as T
 from ..session import cut_lineage_counted
 
 # Ranges per group on the range path: at least BUCKETS, doubled until a range
-# holds about ROWS_PER_BUCKET distinct values of the whole table, at most MAX_BUCKETS.
+# holds about ROWS_PER_BUCKET distinct values of the whole table.
 BUCKETS = 256
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1 << 13
 SKETCH_ACCURACY = 10_000
 # Sketch accuracy per range: the rank error of an edge stays well inside one range.
 ACCURACY_PER_BUCKET = 40
-# Distinct-value tables up to this many rows take the one-window path.
-SINGLE_WINDOW_ROWS = 1_000_000
+# Per-group tables up to this many rows are broadcast to the rows they belong to.
+GROUP_TABLE_ROWS = 100_000
 # Above this many probabilities, quantiles are picked by exploding matches instead of one aggregate each.
 MANY_PROBS = 8
 
@@ -69,10 +66,22 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, on=cond, how=how).drop(*[f"__rk_{k}" for k in keys])
 
 
+def join_group_table(df: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_on_keys`` with one row per group, such as limits or means.
+
+    The group table is written first. If it has at most GROUP_TABLE_ROWS rows it is
+    broadcast, so the rows of ``df`` stay where they are, however uneven the groups.
+    """
+    if not keys:
+        return join_on_keys(df, groups, keys, how)
+    groups, rows = cut_lineage_counted(groups)
+    return join_on_keys(df, F.broadcast(groups) if rows <= GROUP_TABLE_ROWS else groups, keys, how)
+
+
 def buckets_for(distinct_rows: int) -> int:
     """Ranges per group for a distinct-value table of ``distinct_rows`` rows (a power of two)."""
     buckets = BUCKETS
-    while buckets < MAX_BUCKETS and buckets * ROWS_PER_BUCKET < distinct_rows:
+    while buckets * ROWS_PER_BUCKET < distinct_rows:
         buckets *= 2
     return buckets
 
@@ -126,7 +135,6 @@ def cumulative_counts(
     by: Sequence[str] = (),
     weights: Mapping[str, Column] | None = None,
     buckets: int | None = None,
-    force_ranges: bool = False,
 ) -> DataFrame:
     """Per group and distinct non-missing ``value``: weight sums at, below and in total.
 
@@ -148,19 +156,6 @@ def cumulative_counts(
     # once and keeps the plan of every caller (and of nested trims) linear.
     counts, distinct_rows = cut_lineage_counted(counts)
 
-    if not force_ranges and distinct_rows <= SINGLE_WINDOW_ROWS:
-        # Checked size bound: no group can hold more distinct values than the
-        # whole table, so one ordered window per group stays small.
-        upto = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        whole_group = Window.partitionBy(*by)
-        return counts.select(
-            *by,
-            value,
-            *weights.keys(),
-            *[F.coalesce(F.sum(name).over(upto), F.lit(0)).alias(f"{name}_below") for name in weights],
-            *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in weights],
-        )
-
     buckets = buckets or buckets_for(distinct_rows)
     probs = [i / buckets for i in range(1, buckets)]
     accuracy = max(SKETCH_ACCURACY, ACCURACY_PER_BUCKET * buckets)
@@ -317,7 +312,7 @@ def attach_quantiles(
     Groups without any non-missing value get NULL quantiles.
     """
     q = quantiles(df, value, probs, by, method, names).drop("n")
-    return join_on_keys(df, q, by, how="left")
+    return join_group_table(df, q, by, how="left")
 
 
 def mid_rank_pct(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "pct_rank") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .quantiles import join_on_keys
+from .quantiles import join_group_table, join_on_keys
 
 
 def sort_rows(df: DataFrame, keys: Sequence[Column], position: str | None = None) -> DataFrame:
@@ -94,7 +94,7 @@ def impute_group_mean(df: DataFrame, cols: Sequence[str], by: Sequence[str]) ->
     group is reduced on the map side instead of in one window task.
     """
     means = df.groupBy(*by).agg(*[F.avg(c).alias(f"__mean_{c}") for c in cols])
-    joined = join_on_keys(df, means, by, how="left")
+    joined = join_group_table(df, means, by, how="left")
     return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"__mean_{c}")) for c in cols}).drop(
         *[f"__mean_{c}" for c in cols]
     )

@@ -1,4 +1,4 @@
-"""Analyses whose input tables come from outside the standard table set.
+"""Game catalogue, reading-hours and staff-completeness analyses.
 
 * ``catalog_score_report``: a video-game catalogue, cleaned and reported by
   user and critic score bands and top platforms for 2000-2013.
@@ -7,12 +7,13 @@
 * ``completeness_by_size``: the mean share of staff without education data
   per company size band.
 
-Each takes DataFrames with the columns named in its docstring.
+Each takes DataFrames with the columns named in its docstring; the jobs read the
+whole tables ``game_catalogue``, ``reading_hours``, ``people`` and ``education``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scalar import bin_fixed
@@ -20,6 +21,7 @@ from ..operators.cleaning import coerce_numeric, dedup_keep_first, snake_case_co
 from ..operators.quantiles import join_on_keys
 from ..operators.ranking import impute_group_mean
 from ..operators.stats import ttest_welch
+from ..sources.tables import scan_table, table_path
 
 # Score bands: user scores 0-3 low, 3-8 medium, 8-10 high; critic scores 0-30, 30-80, 80-100 (left-closed).
 USER_BANDS = ([0, 3, 8, 10], ["low", "medium", "high"])
@@ -51,7 +53,7 @@ def clean_catalog(games: DataFrame, first_year: int = 2000, last_year: int = 201
 
 
 def catalog_score_report(games: DataFrame, top_platforms: int = 7) -> DataFrame:
-    """Score bands as percent of all cleaned rows, and the top platforms by total sales.
+    """Score bands as percent of all cleaned rows, and the platforms with the most games.
 
     Long format: (section, key, metric, value). Missing scores (-1) fall in no
     band but stay in the denominator; the top of each scale is outside the
@@ -75,10 +77,10 @@ def catalog_score_report(games: DataFrame, top_platforms: int = 7) -> DataFrame:
     )
     platforms = (
         g.groupBy("platform")
-        .agg(F.sum("total_sales").alias("value"))
+        .agg(F.count(F.lit(1)).cast("double").alias("value"))
         .orderBy(F.col("value").desc(), F.col("platform"))
         .limit(top_platforms)
-        .select(F.lit("top_platforms").alias("section"), F.col("platform").alias("key"), F.lit("total_sales").alias("metric"), "value")
+        .select(F.lit("top_platforms").alias("section"), F.col("platform").alias("key"), F.lit("games").alias("metric"), "value")
     )
     return band_pct.unionByName(platforms)
 
@@ -86,10 +88,10 @@ def catalog_score_report(games: DataFrame, top_platforms: int = 7) -> DataFrame:
 def reading_hours_welch(hours: DataFrame, city_a: str, city_b: str, alpha: float = 0.05) -> DataFrame:
     """One-sided Welch test that readers of ``city_a`` spend more hours than those of ``city_b``.
 
-    Input columns: city, puid (reader), hours. A reader listed twice counts
+    Input columns: city, user_id (the reader), hours. A reader listed twice counts
     once, with their hours summed.
     """
-    per_reader = hours.groupBy("city", "puid").agg(F.sum("hours").alias("hours"))
+    per_reader = hours.groupBy("city", "user_id").agg(F.sum("hours").alias("hours"))
     return ttest_welch(per_reader, "hours", "city", city_a, city_b, "greater", alpha=alpha)
 
 
@@ -112,3 +114,17 @@ def completeness_by_size(people: DataFrame, education: DataFrame, grain: str = "
     return per_company.groupBy(band.alias("size_band")).agg(
         F.count(F.lit(1)).alias("companies"), F.avg("__missing_share").alias("mean_missing_share")
     )
+
+
+def catalog_score_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_score_report(scan_table(spark, table_path(base_dir, "game_catalogue")))
+
+
+def reading_hours_welch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether readers in the first of the two main cities read longer than those in the second."""
+    return reading_hours_welch(scan_table(spark, table_path(base_dir, "reading_hours")), "Верхоград", "Нижнеполь")
+
+
+def completeness_by_size_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    people, education = (scan_table(spark, table_path(base_dir, name)) for name in ("people", "education"))
+    return completeness_by_size(people, education)

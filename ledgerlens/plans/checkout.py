@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ from ..operators.stats import (
     ztest_from_counts,
 )
 from ..session import shared_stage
-from ..sources import read_latest, read_table, write_table
+from ..sources import read_latest, read_table, table_paths, warehouse_path, write_table
+
+log = logging.getLogger(__name__)
 
 TARGET_TEST = "checkout_flow_test"
 CONTROL, TREATMENT = "A", "B"
@@ -223,11 +226,14 @@ def _tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _shared_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
     """The horizon events, written once per application for the funnel and the tests."""
-    return shared_stage(spark, "checkout_horizon", [base_dir], lambda: _horizon(*_tables(spark, base_dir)))
+    return shared_stage(spark, "checkout_horizon", table_paths(base_dir, "test_actions", "test_participants"), lambda: _horizon(*_tables(spark, base_dir)))
 
 
 def checkout_events_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_events(read_table(spark, base_dir, "test_actions"))
+    """Write the warehouse table ``checkout_events`` and return it; the repeats removed are logged."""
+    path = warehouse_path(spark, "checkout_events")
+    log.info("checkout events: %s", load_checkout_events(spark, base_dir, path))
+    return read_latest(spark, path)
 
 
 def action_duplicate_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,7 +260,10 @@ def checkout_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conversion_experiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return conversion_experiment(_shared_horizon(spark, base_dir))
+    """Write the per-arm conversion and the removed users to the warehouse folder ``checkout_test``; return the test."""
+    run = run_conversion_experiment(spark, base_dir, warehouse_path(spark, "checkout_test"))
+    log.info("checkout test: %s participants removed", run.removed_users)
+    return run.result
 
 
 def checkout_conversion_by_device_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +13,9 @@ from ..operators.aggregates import count_distinct_where
 from ..operators.quantiles import join_on_keys
 from ..operators.ranking import arg_extreme
 from ..operators.stats import ab_covariate_balance, ttest_student, ztest_from_counts
-from ..sources import read_latest, read_table, write_table
+from ..sources import read_latest, read_table, warehouse_path, write_table
+
+log = logging.getLogger(__name__)
 
 GOOD_PAGES = 4
 RELATIVE_LIFT = 0.03
@@ -238,7 +241,10 @@ def _sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_sessions_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_sessions(_sessions(spark, base_dir))
+    """Write the warehouse table ``feed_sessions``, partitioned by date, and return it; late rows are logged."""
+    path = warehouse_path(spark, "feed_sessions")
+    log.info("feed sessions: %s", write_sessions(spark, base_dir, path))
+    return read_latest(spark, path).select(load_sessions(_sessions(spark, base_dir)).columns)
 
 
 def registration_trend_job(spark: SparkSession, base_dir: str) -> DataFrame:

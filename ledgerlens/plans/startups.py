@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from ..operators.quantiles import join_on_keys, median, mid_rank_pct, quantile_b
 from ..operators.ranking import rank_sum
 from ..operators.sets import key_overlap
 from ..session import cut_lineage, cut_lineage_counted
-from ..sources import COMPANY_COLUMNS, ROUND_COLUMNS, SCHEMAS, read_latest, read_table, write_table
+from ..sources import COMPANY_COLUMNS, ROUND_COLUMNS, SCHEMAS, read_latest, read_table, warehouse_path, write_table
 
+log = logging.getLogger(__name__)
 
 def _filled(rounds: DataFrame) -> DataFrame:
     return rounds.withColumn("company_id", F.coalesce(F.col("company_id"), F.col("round_company_id")))
@@ -180,7 +182,10 @@ def _both(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def company_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return company_table(_rounds(spark, base_dir))
+    """Write the company and round tables to the warehouse folder ``startups`` and return the companies."""
+    folder = warehouse_path(spark, "startups")
+    log.info("company split: %s", split_company_rounds(spark, base_dir, folder))
+    return read_latest(spark, f"{folder}/companies")
 
 
 def funding_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,12 +24,12 @@ from ..functions.scalar import (
 from ..operators.aggregates import boxplot_stats, histogram, value_counts
 from ..operators.cleaning import dedup_keep_first, sample_per_group
 from ..operators.joins import broadcast_if_small, convert_currency
-from ..operators.quantiles import join_on_keys, quantiles
+from ..operators.quantiles import join_group_table, join_on_keys, quantiles
 from ..operators.profiling import describe_numeric
 from ..operators.ranking import arg_extreme
 from ..operators.stats import mann_whitney_u
 from ..session import shared_stage
-from ..sources import read_latest, read_table, write_table
+from ..sources import publish, read_latest, read_table, table_paths, write_table
 
 SUMMER, AUTUMN = "лето", "осень"
 CURRENCIES = ["rub", "kzt"]
@@ -117,7 +117,7 @@ def order_stages(orders: DataFrame, events: DataFrame, rates: DataFrame) -> Orde
 def _keep_at_most(df: DataFrame, col: str, limit: DataFrame, by: list[str]) -> DataFrame:
     """Rows whose ``col`` is at most the limit of their group (the limit table's only other column)."""
     name = [c for c in limit.columns if c not in by][0]
-    return join_on_keys(df, limit, by, how="left").where(F.col(col) <= F.col(name)).drop(name)
+    return join_group_table(df, limit, by, how="left").where(F.col(col) <= F.col(name)).drop(name)
 
 
 def prepare_orders(orders: DataFrame, events: DataFrame, rates: DataFrame) -> DataFrame:
@@ -451,12 +451,12 @@ def _raw(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, Data
 
 def _cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned orders, written once per application: every report reads them, several times."""
-    return shared_stage(spark, "cleaned_orders", [base_dir], lambda: prepare_orders(*_raw(spark, base_dir)))
+    return shared_stage(spark, "cleaned_orders", table_paths(base_dir, "ticket_orders", "event_catalog", "currency_rates"), lambda: prepare_orders(*_raw(spark, base_dir)))
 
 
 def prepare_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned order table, written once per application and read by every ticket report."""
-    return _cleaned(spark, base_dir)
+    """Write the warehouse table ``ticket_orders`` with the cleaned orders and return it."""
+    return publish(_cleaned(spark, base_dir), "ticket_orders")
 
 
 def order_cleaning_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ..operators.cleaning import dedup_keep_first, sentinel_to_null
 from ..operators.outliers import iqr_limits, outliers_by_group
 from ..operators.quantiles import join_on_keys, quantiles
 from ..session import shared_stage
-from ..sources import read_latest, read_table, write_table
+from ..sources import publish, read_latest, read_table, table_paths, write_table
 
 # Text the venue table uses for unknown opening hours, and for round-the-clock opening.
 HOURS_UNKNOWN = "Нет информации"
@@ -165,12 +165,12 @@ def rating_phik_drivers(venues: DataFrame) -> DataFrame:
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """The de-duplicated venues, written once per application for the reports that read them."""
-    return shared_stage(spark, "clean_venues", [base_dir], lambda: venue_dedup(read_table(spark, base_dir, "venues")))
+    return shared_stage(spark, "clean_venues", table_paths(base_dir, "venues"), lambda: venue_dedup(read_table(spark, base_dir, "venues")))
 
 
 def venue_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The de-duplicated venue table, written once per application and read by the venue reports."""
-    return _clean(spark, base_dir)
+    """Write the warehouse table ``venues`` without repeated venues and return it."""
+    return publish(_clean(spark, base_dir), "venues")
 
 
 def venue_category_shares_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Table schemas, readers and writers."""
 
 from .schemas import SCHEMAS, COMPANY_COLUMNS, ROUND_COLUMNS
-from .sinks import latest_version, read_latest, write_table
-from .tables import read_table, read_tables, scan_csv, scan_csv_zip, scan_table, table_path
+from .sinks import latest_version, publish, read_latest, warehouse_path, write_table
+from .tables import read_table, read_tables, scan_csv, scan_csv_zip, scan_table, table_path, table_paths
 
 __all__ = [
     "SCHEMAS",
     "COMPANY_COLUMNS",
     "ROUND_COLUMNS",
     "latest_version",
+    "publish",
     "read_latest",
     "read_table",
     "read_tables",
@@ -16,5 +17,7 @@ __all__ = [
     "scan_csv_zip",
     "scan_table",
     "table_path",
+    "table_paths",
+    "warehouse_path",
     "write_table",
 ]

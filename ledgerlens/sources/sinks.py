@@ -47,6 +47,18 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
     return folder
 
 
+def warehouse_path(spark: SparkSession, name: str) -> str:
+    """Where the load jobs keep the table ``name``: a folder of that name in ``spark.sql.warehouse.dir``."""
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "ledgerlens", name)
+
+
+def publish(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the newest version of the warehouse table ``name`` and return what readers now see."""
+    path = warehouse_path(df.sparkSession, name)
+    write_table(df, path, partition_by)
+    return read_latest(df.sparkSession, path).select(df.columns)
+
+
 def latest_version(spark: SparkSession, path: str) -> str:
     """Folder of the newest committed version of the table at ``path``."""
     log = spark.read.parquet(os.path.join(path, LOG_FOLDER))

@@ -20,6 +20,10 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def table_paths(base_dir: str, *names: str) -> list[str]:
+    return [table_path(base_dir, n) for n in names]
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one raw table (a Parquet file or folder) with its explicit schema.
 

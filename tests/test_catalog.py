@@ -29,15 +29,16 @@ def test_catalog_score_report(spark):
     assert ("user_score_band", "low") not in out
     assert math.isclose(out[("critic_score_band", "high")], 100 / 3)   # 100 falls outside [80, 100)
     assert math.isclose(out[("critic_score_band", "medium")], 100 / 3)
+    assert out[("top_platforms", "x360")] == 2 and out[("top_platforms", "ps2")] == 1
     # beta takes the NA sales of gamma, gamma the EU sales of beta (same platform and year)
-    assert math.isclose(out[("top_platforms", "x360")], (3.0 + 1.0 + 0.0 + 0.2) + (3.0 + 1.0 + 0.0 + 0.0))
+    assert sorted(round(r.total_sales, 6) for r in clean if r.platform == "x360") == [4.0, 4.2]
 
 
 def test_reading_hours_welch(spark):
     a = [1, 2, 2, 3, 4, 5, 5, 7, 9, 12]
     b = [0, 1, 1, 2, 2, 3, 3, 4, 5]
     rows = [("A", i, float(v)) for i, v in enumerate(a)] + [("B", 100 + i, float(v)) for i, v in enumerate(b)]
-    r = catalog.reading_hours_welch(spark.createDataFrame(rows, "city string, puid int, hours double"), "A", "B").collect()[0]
+    r = catalog.reading_hours_welch(spark.createDataFrame(rows, "city string, user_id int, hours double"), "A", "B").collect()[0]
     assert math.isclose(r.t_stat, 2.193634, rel_tol=1e-6) and math.isclose(r.p_value, 0.023619, rel_tol=1e-4)
 
 

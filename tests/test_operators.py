@@ -278,3 +278,27 @@ def test_scalar_helpers(spark):
     assert (r.lower, r.label, r.pct, r.thousands, r.iso) == ("àбc", "Hello w.", "12.3%", "1,234,567", "2024-03-05")
     assert (r.month, r.month_padded, r.up, r.even, r.ceil) == ("March", "March    ", 3.0, 2.0, 3)
     assert (r.part_year, r.part_month, r.part_date, r.part_year_start) == (2024, 3, dt.date(2024, 3, 5), dt.date(2024, 1, 1))
+
+
+def test_join_keeps_the_right_tables_own_column_named_like_the_left_key(spark):
+    people = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    education = spark.createDataFrame([(10, 1, "x"), (11, 3, "y")], "id int, person_id int, name string")
+    rows = J.join_left(people, education, ["id"], ["person_id"]).orderBy("id").collect()
+    assert [(r["id"], r["name_x"], r["id_y"], r["name_y"]) for r in rows] == [(1, "a", 10, "x"), (2, "b", None, None)]
+
+
+def test_snake_case_names_never_clash(spark):
+    df = spark.range(1).selectExpr("id", "id", "id").toDF("A", "a", "a 2")
+    assert C.snake_case_columns(df).columns == ["a", "a_2", "a_2_2"]
+
+
+def test_crosstab_leaves_missing_column_values_out(spark):
+    df = spark.createDataFrame([("r", "x"), ("r", None), ("s", "y")], "r string, c string")
+    got = {(r["r"], r["c"]): r["row_pct"] for r in A.crosstab_row_share(df, "r", "c").collect()}
+    assert got == {("r", "x"): 100.0, ("r", "y"): 0.0, ("s", "x"): 0.0, ("s", "y"): 100.0}
+
+
+def test_nullity_distance_of_many_columns(spark):
+    df = spark.range(5).select(*(F.when(F.col("id") != i % 5, 1).alias(f"c{i}") for i in range(70)))
+    got = {(r["column_a"], r["column_b"]): r["distance"] for r in P.nullity_distance(df).collect()}
+    assert len(got) == 70 * 69 // 2 and got[("c0", "c65")] == 0 and abs(got[("c1", "c69")] - 2**0.5) < 1e-9

@@ -14,21 +14,16 @@ values = st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(
 
 
 @SETTINGS
-@given(vals=values, parts=st.integers(1, 5), force=st.booleans())
-def test_quantiles_equal_numpy_under_any_partitioning(spark, vals, parts, force):
-    old = Q.SINGLE_WINDOW_ROWS
-    Q.SINGLE_WINDOW_ROWS = -1 if force else old
-    try:
-        df = spark.createDataFrame([(v,) for v in vals], "v double").repartition(parts)
-        present = [v for v in vals if v is not None]
-        rows = Q.quantiles(df, "v", [0.0, 0.3, 0.5, 0.99, 1.0], buckets=4).collect()
-        if not present:
-            assert rows == [] or rows[0]["n"] is None or rows[0]["n"] == 0
-            return
-        got = [rows[0][f"q{i}"] for i in range(5)]
-        assert np.allclose(got, np.quantile(np.array(present), [0.0, 0.3, 0.5, 0.99, 1.0]), rtol=1e-9, atol=1e-6)
-    finally:
-        Q.SINGLE_WINDOW_ROWS = old
+@given(vals=values, parts=st.integers(1, 5))
+def test_quantiles_equal_numpy_under_any_partitioning(spark, vals, parts):
+    df = spark.createDataFrame([(v,) for v in vals], "v double").repartition(parts)
+    present = [v for v in vals if v is not None]
+    rows = Q.quantiles(df, "v", [0.0, 0.3, 0.5, 0.99, 1.0], buckets=4).collect()
+    if not present:
+        assert rows == [] or rows[0]["n"] is None or rows[0]["n"] == 0
+        return
+    got = [rows[0][f"q{i}"] for i in range(5)]
+    assert np.allclose(got, np.quantile(np.array(present), [0.0, 0.3, 0.5, 0.99, 1.0]), rtol=1e-9, atol=1e-6)
 
 
 @SETTINGS

@@ -22,12 +22,9 @@ def frame(spark):
     return pdf, sdf
 
 
-@pytest.mark.parametrize("force", [False, True])
-def test_linear_matches_pandas(frame, force, monkeypatch):
+def test_linear_matches_pandas(frame):
     pdf, sdf = frame
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    if force:
-        monkeypatch.setattr(Q, "SINGLE_WINDOW_ROWS", -1)
     out = {r["g"]: r for r in Q.quantiles(sdf, "v", probs, ["g"], buckets=8).collect()}
     for g, sub in pdf.groupby("g", dropna=False):
         key = None if pd.isna(g) else int(g)
@@ -37,11 +34,8 @@ def test_linear_matches_pandas(frame, force, monkeypatch):
         assert out[key]["n"] == sub.v.notna().sum()
 
 
-@pytest.mark.parametrize("force", [False, True])
-def test_discrete_is_first_value_reaching_share(frame, force, monkeypatch):
+def test_discrete_is_first_value_reaching_share(frame):
     pdf, sdf = frame
-    if force:
-        monkeypatch.setattr(Q, "SINGLE_WINDOW_ROWS", -1)
     probs = [0.01, 0.3, 0.5, 0.99]
     row = Q.quantiles(sdf, "v", probs, [], "discrete", buckets=4).collect()[0]
     s = np.sort(pdf.v.dropna().values)
@@ -49,21 +43,15 @@ def test_discrete_is_first_value_reaching_share(frame, force, monkeypatch):
         assert row[f"q{i}"] == s[math.ceil(round(p * len(s), 9)) - 1]
 
 
-@pytest.mark.parametrize("force", [False, True])
-def test_many_probabilities(frame, force, monkeypatch):
+def test_many_probabilities(frame):
     pdf, sdf = frame
-    if force:
-        monkeypatch.setattr(Q, "SINGLE_WINDOW_ROWS", -1)
     probs = [i / 100 for i in range(101)]
     row = Q.quantiles(sdf, "v", probs, []).collect()[0]
     assert np.allclose([row[f"q{i}"] for i in range(101)], pdf.v.dropna().quantile(probs).values)
 
 
-@pytest.mark.parametrize("force", [False, True])
-def test_mid_rank_pct_matches_pandas_rank(frame, force, monkeypatch):
+def test_mid_rank_pct_matches_pandas_rank(frame):
     pdf, sdf = frame
-    if force:
-        monkeypatch.setattr(Q, "SINGLE_WINDOW_ROWS", -1)
     got = Q.mid_rank_pct(sdf, "v").toPandas()
     exp = pdf.v.rank(pct=True)
     assert np.allclose(np.sort(got.pct_rank.dropna().values), np.sort(exp.dropna().values))
@@ -83,12 +71,9 @@ def test_small_cases(spark):
     assert [(b.lo, b.hi, b.rows) for b in bins] == [(1.0, 2.25, 6), (2.25, 9.0, 2)]
 
 
-@pytest.mark.parametrize("force", [False, True])
-def test_text_positions_on_both_paths(spark, force, monkeypatch):
+def test_text_positions_in_order(spark):
     from ledgerlens.operators.aggregates import distinct_values
 
-    if force:
-        monkeypatch.setattr(Q, "SINGLE_WINDOW_ROWS", -1)
     words = [f"w{i:04d}" for i in range(0, 3000, 7)] + ["Ä", "a", "B", " b", None]
     rows = [(w, "x") for w in words] + [(w, "y") for w in words[:5]] + [("only", None)]
     df = spark.createDataFrame(rows, "t string, u string")
@@ -103,12 +88,11 @@ def test_bucket_count_grows_with_distinct_values():
     assert Q.buckets_for(10) == Q.BUCKETS
     assert Q.buckets_for(Q.BUCKETS * Q.ROWS_PER_BUCKET) == Q.BUCKETS
     assert Q.buckets_for(Q.BUCKETS * Q.ROWS_PER_BUCKET + 1) == 2 * Q.BUCKETS
-    assert Q.buckets_for(10**15) == Q.MAX_BUCKETS
+    assert Q.buckets_for(10**12) * Q.ROWS_PER_BUCKET >= 10**12
 
 
 def test_many_ranges_stay_exact(frame, monkeypatch):
     pdf, sdf = frame
-    monkeypatch.setattr(Q, "SINGLE_WINDOW_ROWS", -1)
     monkeypatch.setattr(Q, "ROWS_PER_BUCKET", 1)
     probs = [0.0, 0.1, 0.5, 0.9, 1.0]
     out = {r["g"]: r for r in Q.quantiles(sdf, "v", probs, ["g"]).collect()}
