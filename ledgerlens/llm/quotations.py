@@ -48,18 +48,21 @@ def _quote_links(lines: DataFrame) -> DataFrame:
 
 
 def _threads(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    """(message, reply_to, thread, depth): each message's first ancestor and its distance, by pointer doubling."""
+    """(message, reply_to, thread, depth): each message's first ancestor and its distance.
+
+    Pointers double their reach each round, and only messages still short of their thread's start go on.
+    """
     nodes = messages.select("message").join(replies, "message", "left")
-    depth = F.when(F.col("reply_to").isNull(), 0).otherwise(1)
-    state = cut_lineage(nodes.select("message", "reply_to", F.coalesce("reply_to", "message").alias("thread"), depth.alias("depth")))
-    while True:
-        above = state.select(F.col("message").alias("up"), F.col("thread").alias("top"), F.col("depth").alias("more"))
-        moved = state.join(above, F.col("thread") == F.col("up"))
-        moved = moved.select("message", "reply_to", F.col("top").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved"))
-        moved = cut_lineage(moved)
-        state = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return state
+    answers = F.col("reply_to").isNotNull()
+    thread = F.coalesce("reply_to", "message").alias("thread")
+    state = nodes.select("message", "reply_to", thread, answers.cast("int").alias("depth"), answers.alias("open"))
+    state = cut_lineage(state)
+    while not (going := state.where("open")).isEmpty():
+        above = state.select(F.col("message").alias("up"), F.col("thread").alias("top"), F.col("depth").alias("more"), F.col("open").alias("higher"))
+        moved = going.join(above, F.col("thread") == F.col("up"))
+        moved = moved.select("message", "reply_to", F.col("top").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"), F.col("higher").alias("open"))
+        state = cut_lineage(state.where("not open").unionByName(moved))
+    return state.drop("open")
 
 
 def link_quotations(conversations: DataFrame) -> DataFrame:
