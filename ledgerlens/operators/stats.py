@@ -120,7 +120,7 @@ def mann_whitney_u(
     else:
         p = normal_p_value(F.col("z"), "greater")
     out = out.withColumn("p_value", p)
-    out = out.withColumn("u_stat", F.when(F.col("z").isNotNull(), F.col("u_stat")))
+    out = out.withColumn("u_stat", F.when((F.col("n_a") > 0) & (F.col("n_b") > 0), F.col("u_stat")))
     return out.withColumn("reject", F.col("p_value") < alpha)
 
 

@@ -90,11 +90,12 @@ def competing_test_cleanup(participants: DataFrame, target: str = TARGET_TEST) -
 
     Removes users treated (group B) in the target and in any other test,
     detected over the whole table, and users listed in both arms of the
-    target. ``in_other_test`` flags users who appear in any other test.
+    target. ``in_other_test`` flags users who appear in any other test. A user
+    listed with several devices keeps the first in alphabetical order.
     """
     flags = _user_flags(participants, target)
     keep = flags.where(~((F.col("__t_b") == 1) & (F.col("__o_b") == 1)) & ~((F.col("__t_a") == 1) & (F.col("__t_b") == 1)))
-    rows = participants.where(F.col("ab_test") == target).select("user_id", "group", "device").distinct()
+    rows = participants.where(F.col("ab_test") == target).groupBy("user_id", "group").agg(F.min("device").alias("device"))
     return rows.join(keep, on="user_id", how="inner").select(
         "user_id", "group", "device", (F.col("__other") == 1).alias("in_other_test")
     )
@@ -325,9 +326,10 @@ WITH f AS (
            bool_or(ab_test <> 'checkout_flow_test') AS other
     FROM test_participants GROUP BY user_id
 )
-SELECT DISTINCT p.user_id, p."group", p.device, f.other AS in_other_test
+SELECT p.user_id, p."group", min(p.device) AS device, f.other AS in_other_test
 FROM test_participants p JOIN f ON f.user_id = p.user_id
 WHERE p.ab_test = 'checkout_flow_test' AND NOT (f.t_b AND f.o_b) AND NOT (f.t_a AND f.t_b)
+GROUP BY ALL
 """
 
 COMPETING_TEST_CLEANUP_SQL = _CLEANUP_SQL

@@ -74,3 +74,9 @@ def test_removed_participants_complement_cleanup(spark, sf_dir):
     removed = {r.user_id for r in checkout.removed_participants_job(spark, sf_dir).collect()}
     target = {r.user_id for r in checkout.read_table(spark, sf_dir, "test_participants").where("ab_test = 'checkout_flow_test'").collect()}
     assert kept | removed == target and not kept & removed
+
+
+def test_a_user_with_two_devices_stays_once(spark):
+    rows = [("u", "A", "checkout_flow_test", d) for d in ("PC", "Mac")] + [("v", "B", "checkout_flow_test", "PC")]
+    got = checkout.competing_test_cleanup(spark.createDataFrame(rows, "user_id string, `group` string, ab_test string, device string"))
+    assert sorted((r["user_id"], r["device"]) for r in got.collect()) == [("u", "Mac"), ("v", "PC")]

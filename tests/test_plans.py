@@ -4,8 +4,10 @@ import inspect
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.quantiles import join_group_table
 from ledgerlens.plans import checkout, estate, feed, players, quality, startups, tickets, venues
 
 MODULES = [checkout, estate, feed, players, quality, startups, tickets, venues]
@@ -62,3 +64,15 @@ def test_broadcast_only_below_both_bounds(spark):
 def test_distinct_counts_without_expand(spark, job):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert "Expand" not in _plan(job(spark, base))
+
+
+def test_group_limits_reach_the_rows_without_a_shuffle_of_the_rows(spark):
+    rows = spark.range(1000).selectExpr("id % 2 AS g", "id AS v")
+    limits = rows.groupBy("g").agg(F.max("v").alias("most"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    try:
+        plan = join_group_table(rows, limits, ["g"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -85,3 +85,9 @@ def test_count_distinct_where_equals_count_distinct(spark):
     assert (total.any, total.a, total.b_flag) == (5, 2, 2)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_mann_whitney_of_equal_values_has_a_statistic_but_no_p_value(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", 1.0)], "g string, v double")
+    row = stats.mann_whitney_u(df, "v", "g", "a", "b").collect()[0]
+    assert row["u_stat"] == 1.0 and row["p_value"] is None
