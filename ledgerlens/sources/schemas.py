@@ -74,6 +74,13 @@ ACQUISITIONS = _schema(
     ("price_amount", _L), ("acquired_at", _DT),
 )
 
+PEOPLE = _schema(("id", _L), ("first_name", _S), ("last_name", _S), ("company_id", _L), ("network_username", _S))
+
+EDUCATION = _schema(
+    ("id", _L), ("person_id", _L), ("institution", _S), ("graduated_at", _DT), ("object_id", _L), ("degree_type", _S),
+    ("subject", _S),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "ticket_orders": TICKET_ORDERS,
     "event_catalog": EVENT_CATALOG,
@@ -87,6 +94,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "venues": VENUES,
     "company_rounds": COMPANY_ROUNDS,
     "acquisitions": ACQUISITIONS,
+    "people": PEOPLE,
+    "education": EDUCATION,
 }
 
 # Company columns and round columns of the pre-joined company_rounds table.

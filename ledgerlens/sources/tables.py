@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import io
 import os
 import zipfile
 from collections.abc import Iterator
+from typing import IO
 
 import pyarrow as pa
 import pyarrow.csv as pacsv
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .schemas import SCHEMAS
 
+CSV_BLOCK_BYTES = 16 * 1024 * 1024
+
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
@@ -63,42 +65,44 @@ def scan_csv(
 
 
 def scan_csv_zip(spark: SparkSession, path: str, schema: T.StructType, timestamp_format: str | None = None) -> DataFrame:
-    """CSV files inside ZIP archives, one archive or a folder (glob) of many.
+    """CSV files with a header line inside ZIP archives, one archive or a folder (glob) of many.
 
-    Each archive is one row of the ``binaryFile`` source; archives are unpacked
-    in parallel by ``mapInArrow`` and parsed with Arrow's CSV reader, so the
-    work spreads over the archives. Timestamp columns are parsed on read.
+    Each archive is one row of the ``binaryFile`` source, so the work spreads over
+    the archives; a member is unpacked and parsed piece by piece, never as a whole.
+    An empty field is NULL, a quoted empty one is empty text. Timestamps are parsed on read.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("content")
-    names = [f.name for f in schema.fields]
-    arrow_schema = pa.schema([(f.name, pa.string()) for f in schema.fields])
+    names = schema.fieldNames()
+    text = T.StructType([T.StructField(n, T.StringType()) for n in names])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for blob in batch.column("content").to_pylist():
-                with zipfile.ZipFile(io.BytesIO(blob)) as archive:
-                    for member in archive.namelist():
-                        if not member.lower().endswith(".csv"):
-                            continue
-                        with archive.open(member) as fh:
-                            table = pacsv.read_csv(
-                                fh,
-                                convert_options=pacsv.ConvertOptions(
-                                    column_types={n: pa.string() for n in names},
-                                    strings_can_be_null=True,
-                                ),
-                            )
-                        table = table.select(names).cast(arrow_schema)
-                        yield from table.to_batches()
-
-    raw = files.mapInArrow(unpack, T.StructType([T.StructField(n, T.StringType()) for n in names]))
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.TimestampType) and timestamp_format:
-            cols.append(F.to_timestamp(c, timestamp_format).alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
-            cols.append(c)
-        else:
-            cols.append(c.try_cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+            for blob in batch.column("content"):
+                with zipfile.ZipFile(pa.BufferReader(blob.as_buffer())) as archive:
+                    for member in archive.infolist():
+                        if member.filename.lower().endswith(".csv") and member.file_size:
+                            with archive.open(member) as file:
+                                yield from _csv_batches(file, names)
+
+    def typed(field: T.StructField) -> Column:
+        if isinstance(field.dataType, T.TimestampType) and timestamp_format:
+            return F.to_timestamp(field.name, timestamp_format).alias(field.name)
+        return F.col(field.name).try_cast(field.dataType).alias(field.name)
+
+    return files.mapInArrow(unpack, text).select(*[typed(f) for f in schema.fields])
+
+
+def _csv_batches(file: IO[bytes], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The named columns of one CSV file as text; a row may be up to CSV_BLOCK_BYTES long."""
+    return pacsv.open_csv(
+        file,
+        read_options=pacsv.ReadOptions(block_size=CSV_BLOCK_BYTES),
+        parse_options=pacsv.ParseOptions(newlines_in_values=True),
+        convert_options=pacsv.ConvertOptions(
+            include_columns=names,
+            column_types={n: pa.string() for n in names},
+            null_values=[""],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+        ),
+    )

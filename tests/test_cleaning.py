@@ -168,6 +168,22 @@ def test_zipped_csv_round_trip(spark, tmp_path):
     assert df.where(F.col("user_id") == "U24").collect()[0].details == "4.5"
 
 
+def test_zipped_csv_keeps_every_text(spark, tmp_path):
+    # made-up texts that a careless CSV reader would alter
+    texts = [None, "", "NULL", "NA", ' a "quoted", text ', "two\nlines\r\nand \\ more", "Ночь", "x" * 3_000_000]
+    quoted = ["" if t is None else '"' + t.replace('"', '""') + '"' for t in texts]
+    with zipfile.ZipFile(tmp_path / "odd.zip", "w") as z:
+        z.writestr("rows.csv", "note,id,at\n" + "".join(f"{q},{i},2020-12-01T23:30:00.123456+02:00\n" for i, q in enumerate(quoted)))
+        z.writestr("header_only.csv", "note,id,at\n")
+        z.writestr("empty.csv", "")
+    schema = T.StructType(
+        [T.StructField("id", T.LongType()), T.StructField("note", T.StringType()), T.StructField("at", T.TimestampType())]
+    )
+    rows = scan_csv_zip(spark, str(tmp_path), schema).orderBy("id").collect()
+    assert [r.note for r in rows] == texts
+    assert {r["at"].astimezone(dt.UTC) for r in rows} == {dt.datetime(2020, 12, 1, 21, 30, 0, 123456, dt.UTC)}
+
+
 def test_split_entities(spark):
     df = spark.createDataFrame([(1, "a", 10), (1, "a", 11), (2, None, None)], "cid int, name string, rid int")
     parts = C.split_entities(df, {"company": ["cid", "name"], "round": ["rid"]})
