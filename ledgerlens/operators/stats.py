@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.distributions import normal_p_value, normal_quantile, t_p_value
 from .aggregates import count_distinct_where
-from .quantiles import cumulative_counts
+from .quantiles import cumulative_counts, join_on_keys
 
 ALPHA = 0.05
 
@@ -192,11 +192,15 @@ def sample_size_power(
     The baseline rate ``p1`` is measured per segment; ``p2 = p1 * (1 + mde_rel)``;
     ``n = 2 * ((z_{1-alpha/2} + z_power) / h)^2``, unrounded, with its floor.
     """
+    return sizes_for_rates(_grouped(df, by, [F.avg(flag.cast("double")).alias("p1")]), mde_rel, alpha, power)
+
+
+def sizes_for_rates(rates: DataFrame, mde_rel: float = 0.03, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
+    """The columns of ``sample_size_power`` for baseline rates ``p1`` that are already measured."""
     za, zb = normal_quantile(1 - alpha / 2), normal_quantile(power)
-    base = _grouped(df, by, [F.avg(flag.cast("double")).alias("p1")])
-    base = base.withColumn("p2", F.col("p1") * (1 + mde_rel)).withColumn("h", cohen_h(F.col("p1"), F.col("p2")))
+    rates = rates.withColumn("p2", F.col("p1") * (1 + mde_rel)).withColumn("h", cohen_h(F.col("p1"), F.col("p2")))
     n = F.when(F.col("h") != 0, 2 * F.pow(F.lit(za + zb) / F.col("h"), 2))
-    return base.withColumn("n_per_arm", n).withColumn("n_per_arm_int", F.floor("n_per_arm").cast("long"))
+    return rates.withColumn("n_per_arm", n).withColumn("n_per_arm_int", F.floor("n_per_arm").cast("long"))
 
 
 def sample_size_absolute(p1: float, p2: float, z_alpha: float = 1.96, z_power: float = 0.84) -> tuple[int, int]:
@@ -214,13 +218,29 @@ def sample_size_absolute(p1: float, p2: float, z_alpha: float = 1.96, z_power: f
     return variant, textbook
 
 
-def experiment_duration(df: DataFrame, user: str, date: str, n_per_arm: Column, arms: int = 2) -> DataFrame:
-    """Days to collect ``arms * n_per_arm`` users at the mean number of distinct users per day."""
-    daily = df.groupBy(date).agg(F.count_distinct(user).alias("__u"))
-    mean = daily.agg(F.avg("__u").alias("daily_users_mean"))
-    return mean.withColumn("n_per_arm", n_per_arm).withColumn(
-        "days_needed", F.ceil(arms * F.col("n_per_arm") / F.col("daily_users_mean")).cast("long")
-    )
+def size_over_baseline(p1: Column, lift: float, z_alpha: float = 1.96, z_power: float = 0.84) -> Column:
+    """Users per arm to detect ``p1 + lift``, the first figure of ``sample_size_absolute`` for a measured rate.
+
+    NULL without a baseline, or where the rate to detect would pass 1.
+    """
+    p2 = p1 + F.lit(lift)
+    before, after = p1 * (1 - p1), p2 * (1 - p2)
+    spread = z_alpha * F.sqrt(before) + z_power * F.sqrt(before + after)
+    return F.when(p2 <= 1, F.ceil(2 * F.pow(spread, 2) / F.pow(p2 - p1, 2)).cast("long"))
+
+
+def experiment_duration(
+    df: DataFrame, user: str, date: str, sizes: DataFrame, by: Sequence[str] = (), arms: int = 2
+) -> DataFrame:
+    """Days to collect ``arms * n_per_arm`` users at the mean number of distinct users per day, per segment.
+
+    ``sizes`` holds ``n_per_arm`` for each segment, or in one row without ``by``. A
+    segment's mean covers the days on which it has rows.
+    """
+    daily = df.groupBy(*by, date).agg(F.count_distinct(user).alias("__u"))
+    mean = _grouped(daily, by, [F.avg("__u").alias("daily_users_mean")])
+    out = join_on_keys(mean, sizes.select(*by, "n_per_arm"), by, how="left")
+    return out.withColumn("days_needed", F.ceil(arms * F.col("n_per_arm") / F.col("daily_users_mean")).cast("long"))
 
 
 def ab_group_balance(df: DataFrame, user: str, group: str, a: str = "A", b: str = "B", by: Sequence[str] = ()) -> DataFrame:
@@ -321,11 +341,24 @@ def ab_remove_competing(
     Detection runs over the whole table (every test), one aggregate per user;
     users only in the control arm of another test stay.
     """
-    in_target = F.col(test) == F.lit(target)
-    flags = participants.groupBy(user).agg(
-        F.max((in_target & (F.col(group) == F.lit(control))).cast("int")).alias("__t_a"),
-        F.max((in_target & (F.col(group) == F.lit(treated))).cast("int")).alias("__t_b"),
-        F.max((~in_target & (F.col(group) == F.lit(treated))).cast("int")).alias("__o_b"),
+    bad = ab_user_tests(participants, user, test, group, target, treated, control).where("both_arms OR treated_elsewhere")
+    return participants.where(F.col(test) == F.lit(target)).join(bad.select(user), on=user, how="left_anti")
+
+
+def ab_user_tests(
+    participants: DataFrame, user: str, test: str, group: str, target: str, treated: str = "B", control: str = "A"
+) -> DataFrame:
+    """One row per user of any test, with what stands against a clean reading of ``target``.
+
+    ``in_target``; ``both_arms`` of the target; ``treated_elsewhere``, treated in the
+    target and in another test; ``in_other_test``.
+    """
+    own, arm = F.col(test) == F.lit(target), F.col(group)
+    listed = lambda condition: F.coalesce(F.bool_or(condition), F.lit(False))
+    in_treated = listed(own & (arm == F.lit(treated)))
+    return participants.groupBy(user).agg(
+        listed(own).alias("in_target"),
+        (in_treated & listed(own & (arm == F.lit(control)))).alias("both_arms"),
+        (in_treated & listed(~own & (arm == F.lit(treated)))).alias("treated_elsewhere"),
+        listed(~own).alias("in_other_test"),
     )
-    bad = flags.where(((F.col("__t_b") == 1) & (F.col("__o_b") == 1)) | ((F.col("__t_a") == 1) & (F.col("__t_b") == 1)))
-    return participants.where(in_target).join(bad.select(user), on=user, how="left_anti")

@@ -13,13 +13,15 @@ from ..operators.profiling import profile_duplicates
 from ..operators.stats import (
     ab_conversion,
     ab_group_balance,
+    ab_user_tests,
     conflicting_users,
     events_within_horizon as horizon_events,
-    sample_size_absolute,
+    sample_size_check,
+    size_over_baseline,
     ztest_from_counts,
 )
 from ..session import shared_stage
-from ..sources import read_latest, read_table, table_paths, warehouse_path, write_table
+from ..sources import SCHEMAS, publish, read_latest, read_table, scan_csv_zip, table_paths, warehouse_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,8 @@ FUNNEL_STEPS = ["registration", "login", "product_page", "product_cart", "purcha
 HORIZON_DAYS = 6
 # Design of the checkout test: baseline conversion and the rate to detect.
 BASELINE_RATE, TARGET_RATE = 0.30, 0.33
+# Conversion gain to detect where the baseline is measured.
+RATE_LIFT = 0.03
 
 
 def clean_events(actions: DataFrame) -> DataFrame:
@@ -58,6 +62,11 @@ def load_checkout_events(spark: SparkSession, base_dir: str, out_path: str) -> E
     return EventLoadReport(raw.count(), read_latest(spark, out_path).count())
 
 
+def load_event_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every zipped CSV file of ``folder`` into the warehouse table ``event_archive``, repeats included."""
+    return publish(scan_csv_zip(spark, folder, SCHEMAS["test_actions"]), "event_archive")
+
+
 def action_duplicate_profile(actions: DataFrame) -> DataFrame:
     """Surplus rows for whole rows and for (user, time, event) and (user, time) keys."""
     return profile_duplicates(
@@ -75,14 +84,8 @@ def participant_arm_conflicts(participants: DataFrame) -> DataFrame:
     return conflicting_users(participants, "user_id", "group", by=["ab_test"]).select("ab_test", "user_id", "groups", "listings")
 
 
-def _user_flags(participants: DataFrame, target: str) -> DataFrame:
-    in_target = F.col("ab_test") == target
-    return participants.groupBy("user_id").agg(
-        F.max((in_target & (F.col("group") == CONTROL)).cast("int")).alias("__t_a"),
-        F.max((in_target & (F.col("group") == TREATMENT)).cast("int")).alias("__t_b"),
-        F.max((~in_target & (F.col("group") == TREATMENT)).cast("int")).alias("__o_b"),
-        F.max((~in_target).cast("int")).alias("__other"),
-    )
+def _user_tests(participants: DataFrame, target: str) -> DataFrame:
+    return ab_user_tests(participants, "user_id", "ab_test", "group", target, TREATMENT, CONTROL)
 
 
 def competing_test_cleanup(participants: DataFrame, target: str = TARGET_TEST) -> DataFrame:
@@ -93,22 +96,16 @@ def competing_test_cleanup(participants: DataFrame, target: str = TARGET_TEST) -
     target. ``in_other_test`` flags users who appear in any other test. A user
     listed with several devices keeps the first in alphabetical order.
     """
-    flags = _user_flags(participants, target)
-    keep = flags.where(~((F.col("__t_b") == 1) & (F.col("__o_b") == 1)) & ~((F.col("__t_a") == 1) & (F.col("__t_b") == 1)))
+    keep = _user_tests(participants, target).where("NOT both_arms AND NOT treated_elsewhere")
     rows = participants.where(F.col("ab_test") == target).groupBy("user_id", "group").agg(F.min("device").alias("device"))
-    return rows.join(keep, on="user_id", how="inner").select(
-        "user_id", "group", "device", (F.col("__other") == 1).alias("in_other_test")
-    )
+    return rows.join(keep, on="user_id", how="inner").select("user_id", "group", "device", "in_other_test")
 
 
 def removed_participants(participants: DataFrame, target: str = TARGET_TEST) -> DataFrame:
     """Target-test users removed by ``competing_test_cleanup``, with the reason."""
-    flags = _user_flags(participants, target).where((F.col("__t_a") == 1) | (F.col("__t_b") == 1))
-    reason = (
-        F.when((F.col("__t_a") == 1) & (F.col("__t_b") == 1), F.lit("both_arms"))
-        .when((F.col("__t_b") == 1) & (F.col("__o_b") == 1), F.lit("treated_in_other_test"))
-    )
-    return flags.select("user_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    removed = _user_tests(participants, target).where("both_arms OR treated_elsewhere")
+    reason = F.when(F.col("both_arms"), "both_arms").otherwise("treated_in_other_test")
+    return removed.select("user_id", reason.alias("reason"))
 
 
 def _horizon(actions: DataFrame, participants: DataFrame, target: str = TARGET_TEST) -> DataFrame:
@@ -195,14 +192,22 @@ def checkout_group_balance(participants: DataFrame) -> DataFrame:
 
 def checkout_sample_size(participants: DataFrame, target: str = TARGET_TEST) -> DataFrame:
     """Users per arm needed for a 0.30 to 0.33 conversion lift, against the test's actual users."""
-    variant, textbook = sample_size_absolute(BASELINE_RATE, TARGET_RATE)
-    actual = participants.where(F.col("ab_test") == target).agg(F.count_distinct("user_id").alias("actual_users"))
-    return actual.select(
-        F.lit(variant).cast("long").alias("required_per_arm"),
-        F.lit(textbook).cast("long").alias("textbook_per_arm"),
-        "actual_users",
-        (F.col("actual_users") >= F.lit(variant)).alias("enough"),
+    return sample_size_check(participants.where(F.col("ab_test") == target), "user_id", BASELINE_RATE, TARGET_RATE)
+
+
+def checkout_power_by_device(conversions: DataFrame, lift: float = RATE_LIFT) -> DataFrame:
+    """Per device, users an arm needs to show ``lift`` over the control arm's conversion, against the users present.
+
+    ``conversions`` comes from ``checkout_conversion_by_device``. A device without
+    control visitors has no baseline, so no required size.
+    """
+    sized = conversions.select(
+        "device",
+        F.col("conv_a").alias("baseline"),
+        size_over_baseline(F.col("conv_a"), lift).alias("required_per_arm"),
+        (F.col("visitors_a") + F.col("visitors_b")).alias("actual_users"),
     )
+    return sized.withColumn("enough", F.col("actual_users") >= F.col("required_per_arm"))
 
 
 def purchase_value_per_arm(actions: DataFrame, participants: DataFrame, target: str = TARGET_TEST) -> DataFrame:
@@ -272,6 +277,10 @@ def checkout_conversion_by_device_job(spark: SparkSession, base_dir: str) -> Dat
     return checkout_conversion_by_device(_shared_horizon(spark, base_dir), participants)
 
 
+def checkout_power_by_device_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checkout_power_by_device(checkout_conversion_by_device_job(spark, base_dir))
+
+
 def removed_participants_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return removed_participants(read_table(spark, base_dir, "test_participants"))
 
@@ -373,6 +382,26 @@ SELECT CAST(4671 AS BIGINT) AS required_per_arm, CAST(3759 AS BIGINT) AS textboo
 FROM test_participants WHERE ab_test = 'checkout_flow_test'
 """
 
+CHECKOUT_POWER_BY_DEVICE_SQL = f"""
+WITH v AS (
+    SELECT p.device, count(DISTINCT h.user_id) FILTER (WHERE h."group" = 'A') AS visitors_a,
+           count(DISTINCT h.user_id) AS actual_users,
+           count(DISTINCT h.user_id) FILTER (WHERE h."group" = 'A' AND h.event_name = 'purchase') AS buyers_a
+    FROM ({_HORIZON_SQL}) h
+    JOIN (SELECT DISTINCT user_id, device FROM test_participants WHERE ab_test = 'checkout_flow_test') p USING (user_id)
+    GROUP BY p.device
+),
+r AS (SELECT device, actual_users, CASE WHEN visitors_a > 0 THEN buyers_a / visitors_a END AS p1 FROM v),
+n AS (
+    SELECT device, p1 AS baseline, actual_users,
+           CASE WHEN p1 + 0.03 <= 1 THEN CAST(ceil(
+               2 * pow(1.96 * sqrt(p1 * (1 - p1)) + 0.84 * sqrt(p1 * (1 - p1) + (p1 + 0.03) * (1 - p1 - 0.03)), 2) / pow(0.03, 2)
+           ) AS BIGINT) END AS required_per_arm
+    FROM r
+)
+SELECT device, baseline, required_per_arm, actual_users, actual_users >= required_per_arm AS enough FROM n
+"""
+
 PURCHASE_VALUE_PER_ARM_SQL = f"""
 WITH h AS ({_HORIZON_SQL})
 SELECT "group", count(*) FILTER (WHERE event_name = 'purchase') AS purchases,

@@ -8,11 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.distributions import normal_quantile
 from ..operators.aggregates import count_distinct_where
 from ..operators.quantiles import join_on_keys
 from ..operators.ranking import arg_extreme
-from ..operators.stats import ab_covariate_balance, ttest_student, ztest_from_counts
+from ..operators.stats import (
+    ab_covariate_balance,
+    ab_exclusive_users,
+    experiment_duration as days_to_collect,
+    sample_size_power,
+    sizes_for_rates,
+    ttest_student,
+    ztest_from_counts,
+)
 from ..sources import read_latest, read_table, warehouse_path, write_table
 
 log = logging.getLogger(__name__)
@@ -118,33 +125,67 @@ def session_quality_summary(sessions: DataFrame, last_days: int = 7) -> DataFram
 def feed_sample_size(sessions: DataFrame) -> DataFrame:
     """Sessions per arm to detect a 3 percent relative lift in good-session share, per region and overall."""
     pre = _pretest(sessions).withColumn("__good", _good().cast("double"))
-    za, zb = normal_quantile(1 - ALPHA / 2), normal_quantile(POWER)
     rolled = pre.rollup("region").agg(F.avg("__good").alias("p1"), F.grouping("region").alias("__all"))
     rolled = rolled.select(F.when(F.col("__all") == 1, F.lit("all")).otherwise(F.col("region")).alias("region"), "p1")
-    rolled = rolled.withColumn("p2", F.col("p1") * (1 + RELATIVE_LIFT))
-    rolled = rolled.withColumn("h", 2 * F.asin(F.sqrt("p1")) - 2 * F.asin(F.sqrt("p2")))
-    rolled = rolled.withColumn("n_per_arm", F.when(F.col("h") != 0, 2 * F.pow(F.lit(za + zb) / F.col("h"), 2)))
-    return rolled.withColumn("n_per_arm_int", F.floor("n_per_arm").cast("long"))
+    return sizes_for_rates(rolled, RELATIVE_LIFT, ALPHA, POWER)
 
 
 def experiment_duration(sessions: DataFrame) -> DataFrame:
     """Days the test must run: ceil(2 * sessions per arm / mean daily users before the test)."""
     pre = _pretest(sessions)
-    daily = pre.groupBy("session_date").agg(F.count_distinct("user_id").alias("__u"))
-    mean = daily.agg(F.avg("__u").alias("daily_users_mean"))
-    n = feed_sample_size(sessions).where(F.col("region") == "all").select("n_per_arm")
-    out = join_on_keys(mean, n, [])
-    return out.select(
-        "daily_users_mean", "n_per_arm", F.ceil(2 * F.col("n_per_arm") / F.col("daily_users_mean")).cast("long").alias("days_needed")
+    sizes = sample_size_power(pre, _good(), (), RELATIVE_LIFT, ALPHA, POWER)
+    return days_to_collect(pre, "user_id", "session_date", sizes)
+
+
+def feed_duration_by_region(sessions: DataFrame) -> DataFrame:
+    """Days the test would have to run in each region; a user of two regions counts in both.
+
+    A region whose good-session share is 0, or would pass 1 with the lift, has no sample size.
+    """
+    pre = _pretest(sessions)
+    sizes = sample_size_power(pre, _good(), ["region"], RELATIVE_LIFT, ALPHA, POWER)
+    sizes = sizes.withColumn("n_per_arm", F.when(F.col("p2") <= 1, F.col("n_per_arm")))
+    return days_to_collect(pre, "user_id", "session_date", sizes, ["region"])
+
+
+def install_cohort_retention(sessions: DataFrame) -> DataFrame:
+    """Share of each install week's users who come back in each week of their own time.
+
+    A user installs on the earliest install_date of their sessions; days 0 to 6 from
+    there are week 0. Sessions dated before that count for no week. Each user is one
+    row with their distinct session days, so a very active user is no heavier.
+    """
+    users = sessions.groupBy("user_id").agg(F.min("install_date").alias("installed"), F.collect_set("session_date").alias("days"))
+    weeks = F.transform("days", lambda day: F.floor(F.datediff(day, F.col("installed")) / 7).cast("int"))
+    users = users.select(F.to_date(F.date_trunc("week", "installed")).alias("cohort_week"), F.array_distinct(weeks).alias("weeks"))
+    cohorts = users.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = users.select("cohort_week", F.explode("weeks").alias("week_no")).where("week_no >= 0")
+    active = active.groupBy("cohort_week", "week_no").agg(F.count(F.lit(1)).alias("active_users"))
+    return active.join(cohorts, "cohort_week").select(
+        "cohort_week", "week_no", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )
+
+
+def arm_users_by_day(sessions: DataFrame) -> DataFrame:
+    """Users of each arm per test day, their difference in percent, and those of the day who are in both arms.
+
+    A user in both arms on any dates stays in the other counts. Repeated sessions change nothing.
+    """
+    a, b = F.col("test_group") == "A", F.col("test_group") == "B"
+    seen = sessions.where(F.col("test_group").isNotNull()).groupBy("user_id", "session_date")
+    seen = seen.agg(F.bool_or(a).alias("a"), F.bool_or(b).alias("b"))
+    both = seen.groupBy("user_id").agg(F.bool_or("a").alias("any_a"), F.bool_or("b").alias("any_b"))
+    both = both.where("any_a AND any_b").select("user_id", F.lit(True).alias("both"))
+    days = seen.join(both, "user_id", "left").groupBy("session_date").agg(
+        F.count_if("a").alias("users_a"), F.count_if("b").alias("users_b"), F.count("both").alias("users_in_both")
     )
+    difference = F.try_divide(F.abs(F.col("users_a") - F.col("users_b")) * 100.0, F.col("users_a"))
+    return days.withColumn("diff_pct", difference)
 
 
 def _test_sessions(sessions: DataFrame) -> DataFrame:
     """Test sessions of users seen in only one arm."""
-    test = sessions.where(F.col("test_group").isNotNull())
-    arms = test.groupBy("user_id").agg(F.count_distinct("test_group").alias("__arms"))
-    bad = arms.where(F.col("__arms") > 1).select("user_id")
-    return test.join(bad, on="user_id", how="left_anti")
+    return ab_exclusive_users(sessions.where(F.col("test_group").isNotNull()), "user_id", "test_group")
 
 
 def feed_arm_conflicts(sessions: DataFrame) -> DataFrame:
@@ -271,6 +312,14 @@ def experiment_duration_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return experiment_duration(_sessions(spark, base_dir))
 
 
+def feed_duration_by_region_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_duration_by_region(_sessions(spark, base_dir))
+
+
+def install_cohort_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return install_cohort_retention(_sessions(spark, base_dir))
+
+
 def feed_arm_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_arm_conflicts(_sessions(spark, base_dir))
 
@@ -363,6 +412,39 @@ SELECT avg(u) AS daily_users_mean, any_value(n.n_per_arm) AS n_per_arm,
 FROM d, n
 """
 
+FEED_DURATION_BY_REGION_SQL = f"""
+WITH d AS (SELECT region, session_date, count(DISTINCT user_id) AS u FROM feed_sessions WHERE test_group IS NULL GROUP BY ALL),
+m AS (SELECT region, avg(u) AS daily_users_mean FROM d GROUP BY region),
+p AS (SELECT region, avg(CASE WHEN page_counter >= 4 THEN 1.0 ELSE 0.0 END) AS p1 FROM feed_sessions
+      WHERE test_group IS NULL GROUP BY region),
+n AS (SELECT region, CASE WHEN p1 > 0 AND p1 * 1.03 <= 1 THEN
+          2 * pow((1.959963984540054 + 0.8416212335729143) / (2 * asin(sqrt(p1)) - 2 * asin(sqrt(least(p1 * 1.03, 1)))), 2)
+      END AS n_per_arm FROM p)
+SELECT region, daily_users_mean, n_per_arm, CAST(ceil(2 * n_per_arm / daily_users_mean) AS BIGINT) AS days_needed
+FROM m JOIN n USING (region)
+"""
+
+INSTALL_COHORT_RETENTION_SQL = """
+WITH u AS (SELECT user_id, min(install_date) AS installed FROM feed_sessions GROUP BY user_id),
+c AS (SELECT date_trunc('week', installed)::DATE AS cohort_week, count(*) AS cohort_users FROM u GROUP BY 1),
+a AS (SELECT date_trunc('week', installed)::DATE AS cohort_week, CAST((session_date - installed) // 7 AS INTEGER) AS week_no,
+             count(DISTINCT user_id) AS active_users
+      FROM feed_sessions JOIN u USING (user_id) WHERE session_date >= installed GROUP BY 1, 2)
+SELECT cohort_week, week_no, cohort_users, active_users, active_users / cohort_users AS retention FROM a JOIN c USING (cohort_week)
+"""
+
+FEED_TEST_MONITOR_SQL = """
+WITH t AS (SELECT * FROM feed_sessions WHERE test_group IS NOT NULL),
+both_arms AS (SELECT user_id FROM t WHERE test_group = 'A' INTERSECT SELECT user_id FROM t WHERE test_group = 'B'),
+d AS (
+    SELECT session_date, count(DISTINCT user_id) FILTER (WHERE test_group = 'A') AS users_a,
+           count(DISTINCT user_id) FILTER (WHERE test_group = 'B') AS users_b,
+           count(DISTINCT user_id) FILTER (WHERE user_id IN (SELECT user_id FROM both_arms)) AS users_in_both
+    FROM t GROUP BY session_date
+)
+SELECT *, abs(users_a - users_b) * 100.0 / nullif(users_a, 0) AS diff_pct FROM d
+"""
+
 _CLEAN_TEST_SQL = """
 SELECT * FROM feed_sessions WHERE test_group IS NOT NULL AND user_id NOT IN (
     SELECT user_id FROM feed_sessions WHERE test_group IS NOT NULL GROUP BY user_id HAVING count(DISTINCT test_group) > 1)

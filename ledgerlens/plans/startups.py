@@ -14,7 +14,17 @@ from ..operators.quantiles import join_on_keys, median, mid_rank_pct, quantile_b
 from ..operators.ranking import rank_sum
 from ..operators.sets import key_overlap
 from ..session import cut_lineage, cut_lineage_counted
-from ..sources import COMPANY_COLUMNS, ROUND_COLUMNS, SCHEMAS, read_latest, read_table, warehouse_path, write_table
+from ..sources import (
+    COMPANY_COLUMNS,
+    ROUND_COLUMNS,
+    SCHEMAS,
+    publish,
+    read_latest,
+    read_table,
+    read_tables,
+    warehouse_path,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -173,6 +183,60 @@ def company_nullity_distance(rounds: DataFrame) -> DataFrame:
     return nullity_distance(rounds)
 
 
+def company_profile(rounds: DataFrame, acquisitions: DataFrame, people: DataFrame) -> DataFrame:
+    """One row per company of ``rounds``: funding rounds, sales, purchases and staff.
+
+    Every source becomes rows of (company, what it adds), and one aggregate sums them, so
+    no source multiplies another and a company with many rows is combined before the shuffle.
+    A round counts once per distinct id, date and amount; of several names the first in
+    alphabetical order stays.
+    """
+    listed = F.lit(True).alias("listed")
+    named = rounds.select("company_id", "name", listed)
+    own = rounds.select(F.col("round_company_id").alias("company_id"), "funding_round_id", "funded_at", "raised_amount")
+    owners = own.select("company_id", listed)
+    own = own.where(F.col("funding_round_id").isNotNull()).distinct().withColumn("round", F.lit(1))
+    sold = acquisitions.select(F.col("acquired_company_id").alias("company_id"), F.lit(1).alias("sold"))
+    bought = acquisitions.select(F.col("acquiring_company_id").alias("company_id"), F.lit(1).alias("bought"))
+    staff = people.select("company_id", F.lit(1).alias("person"))
+    facts = named
+    for part in (owners, own.drop("funding_round_id"), sold, bought, staff):
+        facts = facts.unionByName(part, allowMissingColumns=True)
+    profile = facts.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(
+        F.min("name").alias("name"),
+        F.count("round").alias("rounds"),
+        F.coalesce(F.sum("raised_amount"), F.lit(0.0)).alias("raised_total"),
+        F.min("funded_at").alias("first_funded"),
+        F.max("funded_at").alias("last_funded"),
+        F.count("sold").alias("times_sold"),
+        F.count("bought").alias("companies_bought"),
+        F.count("person").alias("staff"),
+        F.bool_or("listed").alias("listed"),
+    )
+    return profile.where("listed").drop("listed")
+
+
+def staff_education_table(people: DataFrame, education: DataFrame) -> DataFrame:
+    """Every education record with its person, if listed, and every person without a record.
+
+    ``owner_agrees`` tells whether the degree names the same person as the record. The
+    records keep their place on the left of an outer join, where Spark can split a person
+    with very many; people without records come from an anti join.
+    """
+    people = people.select(F.col("id").alias("person_id"), "company_id")
+    records = education.select(
+        F.col("id").alias("record_id"), F.col("person_id").alias("record_person_id"), "institution", "graduated_at",
+        "degree_type", "subject", (F.col("object_id") == F.col("person_id")).alias("owner_agrees"),
+    )
+    named = F.col("record_person_id") == F.col("person_id")
+    without = people.join(records, named, "left_anti")
+    joined = records.join(people, named, "left").unionByName(without, allowMissingColumns=True)
+    return joined.select(
+        "person_id", "company_id", "record_id", "record_person_id", "institution", "graduated_at", "degree_type", "subject",
+        "owner_agrees",
+    )
+
+
 def _rounds(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "company_rounds")
 
@@ -188,6 +252,16 @@ def company_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_latest(spark, f"{folder}/companies")
 
 
+def company_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the warehouse table ``company_profile`` and return it."""
+    return publish(company_profile(*read_tables(spark, base_dir, "company_rounds", "acquisitions", "people")), "company_profile")
+
+
+def staff_education_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the warehouse table ``staff_education`` and return it."""
+    return publish(staff_education_table(*read_tables(spark, base_dir, "people", "education")), "staff_education")
+
+
 def funding_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return funding_by_year(_rounds(spark, base_dir))
 
@@ -249,6 +323,27 @@ SELECT *, coalesce(funding_rounds > 0, false) OR coalesce(investment_rounds > 0,
 FROM ({_COMPANIES_SQL})
 """
 
+COMPANY_PROFILE_SQL = """
+WITH ids AS (SELECT company_id FROM company_rounds UNION SELECT round_company_id FROM company_rounds),
+r AS (SELECT DISTINCT round_company_id, funding_round_id, funded_at, raised_amount FROM company_rounds
+      WHERE funding_round_id IS NOT NULL)
+SELECT company_id, (SELECT min(name) FROM company_rounds n WHERE n.company_id = ids.company_id) AS name,
+       (SELECT count(*) FROM r WHERE round_company_id = ids.company_id) AS rounds,
+       coalesce((SELECT sum(raised_amount) FROM r WHERE round_company_id = ids.company_id), 0) AS raised_total,
+       (SELECT min(funded_at) FROM r WHERE round_company_id = ids.company_id) AS first_funded,
+       (SELECT max(funded_at) FROM r WHERE round_company_id = ids.company_id) AS last_funded,
+       (SELECT count(*) FROM acquisitions WHERE acquired_company_id = ids.company_id) AS times_sold,
+       (SELECT count(*) FROM acquisitions WHERE acquiring_company_id = ids.company_id) AS companies_bought,
+       (SELECT count(*) FROM people p WHERE p.company_id = ids.company_id) AS staff
+FROM ids WHERE company_id IS NOT NULL
+"""
+
+STAFF_EDUCATION_TABLE_SQL = """
+SELECT p.id AS person_id, p.company_id, e.id AS record_id, e.person_id AS record_person_id, e.institution, e.graduated_at,
+       e.degree_type, e.subject, e.object_id = e.person_id AS owner_agrees
+FROM people p FULL JOIN education e ON e.person_id = p.id
+"""
+
 _TARGET_SQL = f"SELECT * FROM ({COMPANY_SPLIT_SQL}) WHERE is_target"
 
 FUNDING_BY_YEAR_SQL = """

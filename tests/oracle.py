@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "ticket_orders", "event_catalog", "currency_rates", "test_participants", "test_actions", "feed_sessions",
     "flat_listings", "player_accounts", "player_purchases", "venues", "company_rounds", "acquisitions",
+    "people", "education",
 ]
 
 

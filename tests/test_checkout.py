@@ -16,6 +16,7 @@ CASES = [
     (checkout.checkout_group_balance_job, checkout.CHECKOUT_GROUP_BALANCE_SQL),
     (checkout.checkout_sample_size_job, checkout.CHECKOUT_SAMPLE_SIZE_SQL),
     (checkout.purchase_value_per_arm_job, checkout.PURCHASE_VALUE_PER_ARM_SQL),
+    (checkout.checkout_power_by_device_job, checkout.CHECKOUT_POWER_BY_DEVICE_SQL),
 ]
 
 
@@ -55,6 +56,15 @@ def test_conversion_by_device_sums_to_users(spark, sf_dir):
             assert math.isclose(r.z, z, rel_tol=1e-9) and math.isclose(r.p_value, p, rel_tol=1e-9)
 
 
+def test_power_by_device(spark):
+    conversions = spark.createDataFrame(
+        [("phone", 0.30, 5000, 10), ("tablet", None, 0, 7), ("watch", 0.98, 50, 50)],
+        "device string, conv_a double, visitors_a long, visitors_b long",
+    )
+    rows = {r.device: tuple(r)[1:] for r in checkout.checkout_power_by_device(conversions).collect()}
+    assert rows == {"phone": (0.30, 4671, 5010, True), "tablet": (None, None, 7, None), "watch": (0.98, None, 100, None)}
+
+
 def test_sample_size_values():
     from ledgerlens.operators.stats import sample_size_absolute
 

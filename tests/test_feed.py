@@ -17,6 +17,8 @@ CASES = [
     (feed.feed_arm_conflicts_job, feed.FEED_ARM_CONFLICTS_SQL),
     (feed.feed_covariate_balance_job, feed.FEED_COVARIATE_BALANCE_SQL),
     (feed.busiest_feed_user_job, feed.BUSIEST_FEED_USER_SQL),
+    (feed.feed_duration_by_region_job, feed.FEED_DURATION_BY_REGION_SQL),
+    (feed.install_cohort_retention_job, feed.INSTALL_COHORT_RETENTION_SQL),
 ]
 
 
@@ -88,3 +90,29 @@ def test_arm_conflict_summary(spark, sf_dir):
         SELECT count(*) FILTER (WHERE g > 1), count(*) FILTER (WHERE g > 1) / count(*) FROM u""")
     r = feed.arm_conflict_summary_job(spark, sf_dir).collect()[0]
     assert r.conflicting_users == n and math.isclose(r.conflicting_share, share)
+
+
+def test_duration_needs_a_reachable_rate(spark):
+    # good sessions: half in R1, none in R2, all in R3
+    rows = [(r, f"u{i}", "2025-09-01", 4 if good else 1) for r, goods in [("R1", [1, 0]), ("R2", [0, 0]), ("R3", [1, 1])]
+            for i, good in enumerate(goods)]
+    sessions = spark.createDataFrame(rows, "region string, user_id string, session_date string, page_counter int")
+    sessions = sessions.selectExpr("*", "CAST(NULL AS STRING) AS test_group")
+    found = {r.region: r for r in feed.feed_duration_by_region(sessions).collect()}
+    assert found["R1"].days_needed == math.ceil(found["R1"].n_per_arm)
+    assert all(found[r].daily_users_mean == 2 and found[r].n_per_arm is None and found[r].days_needed is None for r in ["R2", "R3"])
+
+
+def test_retention_counts_from_each_users_own_install_day(spark):
+    rows = [
+        ("a", "2025-09-03", "2025-09-03"),  # a Wednesday
+        ("a", "2025-09-03", "2025-09-09"),  # day 6: still week 0
+        ("a", "2025-09-05", "2025-09-10"),  # a later install date does not move the first
+        ("b", "2025-09-01", "2025-09-01"),
+        ("b", "2025-09-01", "2025-08-30"),  # before the install: no week
+        ("c", "2025-09-07", "2025-09-01"),  # only before the install: counts in the cohort
+    ]
+    sessions = spark.createDataFrame(rows, "user_id string, i string, s string")
+    sessions = sessions.selectExpr("user_id", "CAST(i AS DATE) AS install_date", "CAST(s AS DATE) AS session_date")
+    found = sorted((str(r[0]), *r[1:]) for r in feed.install_cohort_retention(sessions).collect())
+    assert found == [("2025-09-01", 0, 3, 2, 2 / 3), ("2025-09-01", 1, 3, 1, 1 / 3)]

@@ -18,6 +18,8 @@ CASES = [
     (startups.funding_iqr_fences_job, startups.FUNDING_IQR_FENCES_SQL),
     (startups.company_funding_pct_rank_job, startups.COMPANY_FUNDING_PCT_RANK_SQL),
     (startups.shared_username_groups_job, startups.SHARED_USERNAME_GROUPS_SQL),
+    (startups.company_profile_job, startups.COMPANY_PROFILE_SQL),
+    (startups.staff_education_table_job, startups.STAFF_EDUCATION_TABLE_SQL),
 ]
 
 
@@ -86,3 +88,16 @@ def test_band_search_equals_brute_force(spark):
 def test_typical_funding_runs(spark, sf_dir):
     row = startups.typical_funding_job(spark, sf_dir).collect()[0]
     assert row.low_value <= row.median_funding <= row.high_value
+
+
+def test_profile_counts_each_source_alone(spark):
+    rounds = spark.createDataFrame(
+        [(1, "Acme", 10, 1, 5.0), (1, "Acme", 10, 1, 5.0), (1, "Acme", 11, 1, None), (2, None, None, None, None), (None, None, 12, 3, 2.0)],
+        "company_id long, name string, funding_round_id long, round_company_id long, raised_amount double",
+    ).selectExpr("*", "DATE'2010-01-01' AS funded_at")
+    sales = spark.createDataFrame([(2, 1), (2, 1), (9, 3)], "acquiring_company_id long, acquired_company_id long")
+    people = spark.createDataFrame([(1,), (1,), (1,), (None,), (8,)], "company_id long")
+    found = startups.company_profile(rounds, sales, people).drop("first_funded", "last_funded")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, "Acme", 2, 5.0, 2, 0, 3), (2, None, 0, 0.0, 0, 2, 0), (3, None, 1, 2.0, 1, 0, 0),
+    ]
