@@ -74,14 +74,14 @@ def parse_datetimes(
     return df.withColumns({c: parse(c) for c in targets})
 
 
-_INT_TYPES = [("tinyint", -(2**7), 2**7 - 1), ("smallint", -(2**15), 2**15 - 1), ("int", -(2**31), 2**31 - 1)]
+_INT_TYPES = {8: "tinyint", 16: "smallint", 32: "int"}
 
 
-def narrow_type_exprs(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def narrow_type_exprs(df: DataFrame, cols: Sequence[str] | None = None, min_int_bits: int = 8) -> DataFrame:
     """One row per numeric column: observed range and the narrowest type that holds it.
 
     Integers get the first of tinyint, smallint, int, bigint whose signed range
-    holds both ends. Floating columns get 'float' when every value survives a
+    holds both ends, but none of fewer than ``min_int_bits`` bits. Floating columns get 'float' when every value survives a
     round trip through 32-bit float, else 'double'. A single aggregation pass
     computes every column's figures.
     """
@@ -102,8 +102,9 @@ def narrow_type_exprs(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
             narrow = F.when(F.col(f"{f.name}__lossy") == 0, F.lit("float")).otherwise(F.lit("double"))
         else:
             narrow = F.lit("bigint")
-            for name, tmin, tmax in reversed(_INT_TYPES):
-                narrow = F.when((lo >= tmin) & (hi <= tmax), F.lit(name)).otherwise(narrow)
+            for bits in sorted((b for b in _INT_TYPES if b >= min_int_bits), reverse=True):
+                most = 2 ** (bits - 1)
+                narrow = F.when((lo >= -most) & (hi < most), F.lit(_INT_TYPES[bits])).otherwise(narrow)
         rows.append(
             F.struct(
                 F.lit(f.name).alias("column_name"),
@@ -116,12 +117,12 @@ def narrow_type_exprs(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
     return wide.select(F.inline(F.array(*rows)))
 
 
-def downcast_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def downcast_numeric(df: DataFrame, cols: Sequence[str] | None = None, min_int_bits: int = 8) -> DataFrame:
     """Cast numeric columns to the narrowest type that holds their observed values.
 
     Data decides the schema here, so this runs one aggregate job first.
     """
-    plan = {r["column_name"]: r["narrow_type"] for r in narrow_type_exprs(df, cols).collect()}
+    plan = {r["column_name"]: r["narrow_type"] for r in narrow_type_exprs(df, cols, min_int_bits).collect()}
     return df.withColumns({c: F.col(c).cast(t) for c, t in plan.items()})
 
 

@@ -65,9 +65,9 @@ def join_left(left: DataFrame, right: DataFrame, left_on: Sequence[str], right_o
     return join_inner(left, right, left_on, right_on, how="left")
 
 
-def join_full(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Full outer join that keeps one coalesced copy of each key."""
-    return left.join(right, on=list(on), how="full")
+def join_full(left: DataFrame, right: DataFrame, on: Sequence[str] | Column) -> DataFrame:
+    """Full outer join on key names, which keeps one coalesced copy of each key, or on a condition, which keeps both sides' keys."""
+    return left.join(right, on=on if isinstance(on, Column) else list(on), how="full")
 
 
 def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:

@@ -67,10 +67,13 @@ def arg_extreme(df: DataFrame, key: str, metric: Column, largest: bool = True) -
 
 
 def rank_sum(
-    df: DataFrame, key: str, metrics: Sequence[str], k: int, rank_names: Sequence[str] | None = None, sum_name: str = "rank_sum"
+    df: DataFrame, key: str, metrics: Sequence[str], k: int, rank_names: Sequence[str] | None = None, sum_name: str = "rank_sum",
+    pinned: Sequence[str] = (),
 ) -> DataFrame:
     """Rank rows by each metric descending (NULLs last, ties by ``key``), add the ranks, keep the k lowest sums.
 
+    Rows whose key is ``pinned`` stay as well, with the ranks they have.
+
     Input is one row per key of an aggregate (a report-sized table), so each
     ordering window runs over that small table.
     """
@@ -79,7 +82,9 @@ def rank_sum(
     for m, n in zip(metrics, names):
         out = out.withColumn(n, F.row_number().over(Window.orderBy(F.col(m).desc_nulls_last(), F.col(key))))
     out = out.withColumn(sum_name, sum((F.col(n) for n in names), F.lit(0)))
-    return out.orderBy(F.col(sum_name), F.col(names[0])).limit(k)
+    place = F.row_number().over(Window.orderBy(F.col(sum_name), F.col(names[0])))
+    kept = out.withColumn("__place", place).where((F.col("__place") <= k) | F.col(key).isin(list(pinned)))
+    return kept.orderBy("__place").drop("__place")
 
 
 def window_ntile(df: DataFrame, n: int, order_by: Sequence[Column], name: str = "ntile") -> DataFrame:

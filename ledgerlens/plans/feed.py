@@ -20,6 +20,7 @@ from ..operators.stats import (
     ttest_student,
     ztest_from_counts,
 )
+from ..session import cut_lineage
 from ..sources import read_latest, read_table, warehouse_path, write_table
 
 log = logging.getLogger(__name__)
@@ -215,7 +216,8 @@ def _daily_users(test: DataFrame, by: list[str]) -> DataFrame:
 
 def session_experiment(sessions: DataFrame) -> DataFrame:
     """Arm sizes, a t-test on daily users, the good-session lift and a two-sided z-test."""
-    test = _test_sessions(sessions)
+    # read for every figure below, so the clean-up runs once
+    test = cut_lineage(_test_sessions(sessions).select("user_id", "test_group", "session_date", "page_counter"))
     a, b = F.col("test_group") == "A", F.col("test_group") == "B"
     users = count_distinct_where(test, [], "user_id", {"users_a": a, "users_b": b})
     figures = test.agg(

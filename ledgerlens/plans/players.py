@@ -51,12 +51,18 @@ def zero_purchase_share(purchases: DataFrame) -> DataFrame:
     )
 
 
-def payer_activity(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Mean non-zero purchases and spend per player, paying against non-paying; players without any count as 0."""
+def payer_activity(accounts: DataFrame, purchases: DataFrame, count_empty_as_one: bool = False) -> DataFrame:
+    """Mean non-zero purchases and spend per player, paying against non-paying.
+
+    Players without any count as 0 purchases, or as 1 with ``count_empty_as_one``, the
+    figure that counting the rows of a left join gives.
+    """
     per_player = purchases.where(F.col("amount") > 0).groupBy("id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("spend")
     )
-    joined = accounts.select("id", "payer").join(per_player, on="id", how="left").fillna(0, subset=["orders", "spend"])
+    joined = accounts.select("id", "payer").join(per_player, on="id", how="left").fillna(
+        {"orders": int(count_empty_as_one), "spend": 0}
+    )
     return joined.groupBy("payer").agg(
         F.count(F.lit(1)).alias("players"),
         round_half_up(F.avg("orders"), 2).alias("avg_orders"),

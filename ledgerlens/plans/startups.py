@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,8 +114,13 @@ def token_price_acquisitions(rounds: DataFrame, acquisitions: DataFrame) -> Data
     )
 
 
-def category_price_ranking(rounds: DataFrame, acquisitions: DataFrame, k: int = 10) -> DataFrame:
-    """Categories ranked on mean and spread of real acquisition prices, after a strict interquartile trim."""
+def category_price_ranking(
+    rounds: DataFrame, acquisitions: DataFrame, k: int = 10, pinned: Sequence[str] = ()
+) -> DataFrame:
+    """Categories ranked on mean and spread of real acquisition prices, after a strict interquartile trim.
+
+    The first ``k`` stay, and the ``pinned`` ones wherever they rank.
+    """
     deals = target_companies(rounds).select("company_id", "category_code").join(
         acquisitions.select(F.col("acquired_company_id").alias("company_id"), "price_amount"), on="company_id", how="inner"
     ).where((F.col("price_amount") > 1) & F.col("category_code").isNotNull())
@@ -123,7 +129,7 @@ def category_price_ranking(rounds: DataFrame, acquisitions: DataFrame, k: int =
     per_cat = kept.groupBy("category_code").agg(
         F.count(F.lit(1)).alias("deals"), F.avg("price_amount").alias("mean_price"), F.stddev_samp("price_amount").alias("std_price")
     )
-    ranked = rank_sum(per_cat, "category_code", ["mean_price", "std_price"], k, ["rank_mean", "rank_std"])
+    ranked = rank_sum(per_cat, "category_code", ["mean_price", "std_price"], k, ["rank_mean", "rank_std"], pinned=pinned)
     return ranked.select(
         "category_code", "deals", "mean_price", "std_price",
         F.col("rank_mean").cast("int").alias("rank_mean"), F.col("rank_std").cast("int").alias("rank_std"),

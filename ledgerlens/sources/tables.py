@@ -92,6 +92,16 @@ def scan_csv_zip(spark: SparkSession, path: str, schema: T.StructType, timestamp
     return files.mapInArrow(unpack, text).select(*[typed(f) for f in schema.fields])
 
 
+def import_csv(spark: SparkSession, path: str, base_dir: str, name: str) -> DataFrame:
+    """Make CSV files the table ``name`` of ``base_dir``, which the reports read; it must not exist yet.
+
+    ``path`` is a file, folder or glob; one that ends in ``.zip`` means archives.
+    """
+    scan = scan_csv_zip if path.endswith(".zip") else scan_csv
+    scan(spark, path, SCHEMAS[name]).write.mode("errorifexists").parquet(table_path(base_dir, name))
+    return read_table(spark, base_dir, name)
+
+
 def _csv_batches(file: IO[bytes], names: list[str]) -> Iterator[pa.RecordBatch]:
     """The named columns of one CSV file as text; a row may be up to CSV_BLOCK_BYTES long."""
     return pacsv.open_csv(

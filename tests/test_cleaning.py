@@ -1,6 +1,7 @@
 """Column helpers, cleaning operators and readers on small rows built here (odd rows included)."""
 
 import datetime as dt
+import glob
 import io
 import os
 import zipfile
@@ -14,7 +15,8 @@ from ledgerlens.operators import cleaning as C
 from ledgerlens.operators.joins import convert_currency
 from ledgerlens.operators.sets import key_overlap
 from ledgerlens.plans.estate import _activity
-from ledgerlens.sources import scan_csv, scan_csv_zip
+from ledgerlens.plans.tickets import prepare_orders
+from ledgerlens.sources import import_csv, read_tables, scan_csv, scan_csv_zip
 
 
 def test_snake_case_with_clash(spark):
@@ -184,6 +186,26 @@ def test_zipped_csv_keeps_every_text(spark, tmp_path):
     assert {r["at"].astimezone(dt.UTC) for r in rows} == {dt.datetime(2020, 12, 1, 21, 30, 0, 123456, dt.UTC)}
 
 
+def test_downcast_stops_at_the_least_width(spark):
+    df = spark.createDataFrame([(1, 2**40)], "a long, b long")
+    assert [t for _, t in C.downcast_numeric(df, min_int_bits=32).dtypes] == ["int", "bigint"]
+
+
+@pytest.mark.parametrize("zipped", [False, True])
+def test_orders_from_csv_clean_like_the_table(spark, tmp_path, zipped):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    orders, events, rates = read_tables(spark, base, "ticket_orders", "event_catalog", "currency_rates")
+    plain = str(tmp_path / "csv")
+    orders.write.csv(plain, header=True)
+    if zipped:
+        for i, part in enumerate(glob.glob(plain + "/part-*.csv")):
+            with zipfile.ZipFile(tmp_path / f"orders{i}.zip", "w") as z:
+                z.write(part, "orders.csv")
+    loaded = import_csv(spark, str(tmp_path / "*.zip") if zipped else plain, str(tmp_path), "ticket_orders")
+    expected = prepare_orders(orders, events, rates)
+    assert sorted(prepare_orders(loaded, events, rates).collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
 def test_split_entities(spark):
     df = spark.createDataFrame([(1, "a", 10), (1, "a", 11), (2, None, None)], "cid int, name string, rid int")
     parts = C.split_entities(df, {"company": ["cid", "name"], "round": ["rid"]})

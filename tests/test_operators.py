@@ -302,3 +302,15 @@ def test_nullity_distance_of_many_columns(spark):
     df = spark.range(5).select(*(F.when(F.col("id") != i % 5, 1).alias(f"c{i}") for i in range(70)))
     got = {(r["column_a"], r["column_b"]): r["distance"] for r in P.nullity_distance(df).collect()}
     assert len(got) == 70 * 69 // 2 and got[("c0", "c65")] == 0 and abs(got[("c1", "c69")] - 2**0.5) < 1e-9
+
+
+def test_full_join_on_a_condition_keeps_both_keys(spark):
+    left, right = spark.createDataFrame([(1,), (2,)], "a int"), spark.createDataFrame([(2,), (3,)], "b int")
+    rows = J.join_full(left, right, F.col("a") == F.col("b")).collect()
+    assert sorted(map(tuple, rows), key=repr) == [(1, None), (2, 2), (None, 3)]
+
+
+def test_rank_sum_keeps_pinned_keys(spark):
+    df = spark.createDataFrame([(k, float(10 - i), float(10 - i)) for i, k in enumerate("abcdef")], "k string, m double, s double")
+    rows = R.rank_sum(df, "k", ["m", "s"], 2, pinned=["e", "a"]).collect()
+    assert [(r.k, r.rank_sum) for r in rows] == [("a", 2), ("b", 4), ("e", 10)]

@@ -27,3 +27,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, job, sql):
     assert_same_rows(job(spark, sf_dir), sf_dir, sql)
+
+
+def test_players_without_purchases_count_as_none_or_one(spark):
+    accounts = spark.createDataFrame([("p", 1), ("q", 1)], "id string, payer int")
+    purchases = spark.createDataFrame([("p", 5.0), ("p", 5.0), ("p", 5.0)], "id string, amount double")
+    mean = lambda **option: players.payer_activity(accounts, purchases, **option).collect()[0]["avg_orders"]
+    assert float(mean()) == 1.5 and float(mean(count_empty_as_one=True)) == 2.0
