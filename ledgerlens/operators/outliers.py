@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .quantiles import attach_quantiles, join_group_table, join_on_keys, multi_quantiles, quantiles
+from .quantiles import join_group_table, join_on_keys, multi_quantiles, quantiles
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,15 @@ def trim_percentile_disc(df: DataFrame, rules: Sequence[Limit]) -> DataFrame:
     return joined.where(cond).select(*df.columns)
 
 
+def keep_at_most(df: DataFrame, col: str, limit: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows whose ``col`` is at most the limit of their group (the limit table's only other column)."""
+    name = [c for c in limit.columns if c not in by][0]
+    return join_group_table(df, limit, by, how="left").where(F.col(col) <= F.col(name)).drop(name)
+
+
 def trim_upper_quantile(df: DataFrame, col: str, p: float = 0.99, by: Sequence[str] = ()) -> DataFrame:
     """Keep rows with ``col <=`` the interpolated ``p`` quantile of their group; missing values drop."""
-    with_q = attach_quantiles(df, col, [p], by, "linear", ["__limit"])
-    return with_q.where(F.col(col) <= F.col("__limit")).drop("__limit")
+    return keep_at_most(df, col, quantiles(df, col, [p], by, "linear", ["__limit"]).drop("n"), by)
 
 
 def iqr_limits(df: DataFrame, col: str, k: float = 1.5, by: Sequence[str] = ()) -> DataFrame:

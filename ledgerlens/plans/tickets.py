@@ -21,10 +21,11 @@ from ..functions.scalar import (
     ratio,
     str_collapse_spaces,
 )
-from ..operators.aggregates import boxplot_stats, histogram, value_counts
+from ..operators.aggregates import boxplot_stats, filter_repeat_entities, histogram, period_change, value_counts
 from ..operators.cleaning import dedup_keep_first, sample_per_group
 from ..operators.joins import broadcast_if_small, convert_currency
-from ..operators.quantiles import join_group_table, join_on_keys, quantiles
+from ..operators.outliers import keep_at_most
+from ..operators.quantiles import join_on_keys, quantiles
 from ..operators.profiling import describe_numeric
 from ..operators.ranking import arg_extreme
 from ..operators.stats import mann_whitney_u
@@ -86,9 +87,9 @@ def order_stages(orders: DataFrame, events: DataFrame, rates: DataFrame) -> Orde
     ).where(F.col("currency_code").isin(CURRENCIES))
     # the two percentile limits (one row per currency, then one row), kept for the audit
     revenue_limit = quantiles(base, "revenue", [0.99], ["currency_code"], "linear", ["revenue_limit"]).drop("n")
-    revenue_trimmed = _keep_at_most(base, "revenue", revenue_limit, ["currency_code"])
+    revenue_trimmed = keep_at_most(base, "revenue", revenue_limit, ["currency_code"])
     tickets_limit = quantiles(revenue_trimmed, "tickets_count", [0.99], [], "linear", ["tickets_limit"]).drop("n")
-    tickets_trimmed = _keep_at_most(revenue_trimmed, "tickets_count", tickets_limit, [])
+    tickets_trimmed = keep_at_most(revenue_trimmed, "tickets_count", tickets_limit, [])
     keys = [c for c in ORDER_COLUMNS if c != "order_id"]
     deduplicated = dedup_keep_first(tickets_trimmed, keys, ["order_id"])
 
@@ -114,12 +115,6 @@ def order_stages(orders: DataFrame, events: DataFrame, rates: DataFrame) -> Orde
     return OrderStages(orders, revenue_trimmed, tickets_trimmed, deduplicated, cleaned, revenue_limit, tickets_limit)
 
 
-def _keep_at_most(df: DataFrame, col: str, limit: DataFrame, by: list[str]) -> DataFrame:
-    """Rows whose ``col`` is at most the limit of their group (the limit table's only other column)."""
-    name = [c for c in limit.columns if c not in by][0]
-    return join_group_table(df, limit, by, how="left").where(F.col(col) <= F.col(name)).drop(name)
-
-
 def prepare_orders(orders: DataFrame, events: DataFrame, rates: DataFrame) -> DataFrame:
     """Cleaned orders with their events, revenue in roubles, revenue per ticket, month and season.
 
@@ -252,11 +247,9 @@ def seasonal_mix(cleaned: DataFrame) -> DataFrame:
 
 def ticket_price_change(cleaned: DataFrame) -> DataFrame:
     """Percent change of mean revenue per ticket from summer to autumn, per event type."""
-    out = cleaned.where(F.col("season").isNotNull()).groupBy("event_type_main").agg(
-        F.avg(F.when(F.col("season") == SUMMER, F.col("one_ticket_revenue_rub"))).alias("summer_mean"),
-        F.avg(F.when(F.col("season") == AUTUMN, F.col("one_ticket_revenue_rub"))).alias("autumn_mean"),
-    )
-    return out.withColumn("change_pct", (F.try_divide(F.col("autumn_mean"), F.col("summer_mean")) - 1) * 100)
+    seasonal = cleaned.where(F.col("season").isNotNull())
+    change = period_change(seasonal, "event_type_main", "season", "one_ticket_revenue_rub", SUMMER, AUTUMN)
+    return change.withColumnsRenamed({"base_mean": "summer_mean", "next_mean": "autumn_mean"})
 
 
 def _autumn(cleaned: DataFrame) -> DataFrame:
@@ -394,8 +387,8 @@ def revenue_histogram(orders: DataFrame, bins: int = 50) -> DataFrame:
 
 def repeat_buyer_orders(orders: DataFrame) -> DataFrame:
     """Orders of users with at least two orders, with the user's order count."""
-    counts = orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_orders")).where(F.col("user_orders") >= 2)
-    return orders.select("order_id", "user_id").join(counts, on="user_id", how="inner").select("order_id", "user_id", "user_orders")
+    repeated = filter_repeat_entities(orders.select("order_id", "user_id"), "user_id", 2, "user_orders")
+    return repeated.select("order_id", "user_id", "user_orders")
 
 
 def busiest_user_orders(orders: DataFrame) -> DataFrame:

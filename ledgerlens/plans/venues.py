@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.scalar import flag_equals, str_normalize_key
+from ..functions.scalar import flag_equals
 from ..operators.aggregates import crosstab_row_share
 from ..operators.association import phik_with_target
-from ..operators.cleaning import dedup_keep_first, sentinel_to_null
+from ..operators.cleaning import dedup_normalized, sentinel_to_null
 from ..operators.outliers import iqr_limits, outliers_by_group
 from ..operators.quantiles import join_on_keys, quantiles
 from ..session import shared_stage
@@ -35,9 +35,7 @@ def venue_dedup(venues: DataFrame) -> DataFrame:
     white space. Unknown hours become NULL and ``is_24_7`` flags round-the-clock
     venues (false for unknown hours).
     """
-    keyed = venues.withColumns({"__name_key": str_normalize_key("name"), "__address_key": str_normalize_key("address")})
-    kept = dedup_keep_first(keyed, ["__name_key", "__address_key"], ["id"]).drop("__name_key", "__address_key")
-    kept = sentinel_to_null(kept, {"hours": [HOURS_UNKNOWN]})
+    kept = sentinel_to_null(dedup_normalized(venues, ["name", "address"], ["id"]), {"hours": [HOURS_UNKNOWN]})
     return kept.select(*VENUE_COLUMNS, flag_equals("hours", HOURS_24_7).alias("is_24_7"))
 
 
