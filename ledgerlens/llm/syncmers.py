@@ -2,8 +2,9 @@
 
 A run of WORDS words is an anchor if the word with its smallest hash stands at one
 of its ends. Whether a run is one depends on nothing around it, so a passage keeps
-its anchors wherever it is copied to. A fingerprint holds the smallest hashes of a
-text's anchors, and two fingerprints estimate the share of anchors in common.
+its anchors wherever it is copied to. A fingerprint holds every anchor of a text
+with its word position, so two of them tell the share of anchors in common and where
+a common passage stands in either text.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORDS = 5
-SKETCH = 64
 _EDGE = (1 << 63) - 1
 
 
@@ -24,11 +24,12 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def syncmer_sketch(text: Column) -> Column:
-    """The SKETCH smallest hashes of the text's anchors, ascending; none for a null or blank text.
+def text_anchors(text: Column) -> Column:
+    """Every anchor of the text in order: its hash and the word its run starts at; none for a null or blank text.
 
     Case is ignored. Both ends of the text are padded, so every text with a word has
-    anchors, also one with fewer than WORDS words.
+    anchors, also one with fewer than WORDS words. Words count from 0; a run that starts
+    in the padding has a negative one.
     """
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
     edge = F.array_repeat(F.lit(_EDGE), WORDS - 1)
@@ -36,23 +37,22 @@ def syncmer_sketch(text: Column) -> Column:
     def anchors(hashes: Column) -> Column:
         def anchor(first: Column, at: Column) -> Column:
             run = [first, *(F.get(hashes, at + i) for i in range(1, WORDS))]
-            return F.when(run[-1].isNotNull() & F.least(*run).isin(run[0], run[-1]), F.xxhash64(*run))
+            found = F.struct(F.xxhash64(*run).alias("anchor"), (at - (WORDS - 1)).alias("word"))
+            return F.when(run[-1].isNotNull() & F.least(*run).isin(run[0], run[-1]), found)
 
-        return F.slice(F.sort_array(F.array_distinct(F.array_compact(F.transform(hashes, anchor)))), 1, SKETCH)
+        return F.array_compact(F.transform(hashes, anchor))
 
     hashed = F.transform(F.coalesce(words, F.array()), lambda word: F.xxhash64(word))
-    return _let(hashed, lambda h: F.when(F.size(h) > 0, _let(F.concat(edge, h, edge), anchors)).otherwise(F.array().cast("array<bigint>")))
+    none = F.array().cast("array<struct<anchor:bigint,word:int>>")
+    return _let(hashed, lambda h: F.when(F.size(h) > 0, _let(F.concat(edge, h, edge), anchors)).otherwise(none))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors of two sketches, 0 to 1; two empty ones are alike."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    common = lambda u: F.size(F.array_intersect(u, F.array_intersect(a, b))) / F.size(u)
-    return _let(smallest, lambda u: F.when(F.size(u) == 0, 1.0).otherwise(common(u)))
-
-
-def as_text(sketch: Column) -> Column:
-    return F.array_join(F.transform(sketch, lambda x: F.lpad(F.hex(x), 16, "0")), "")
+    """Share of common ones among the different anchors of two texts, 0 to 1; two texts without any are alike."""
+    sizes = F.struct(
+        F.size(F.array_intersect(a["anchor"], b["anchor"])).alias("common"), F.size(F.array_union(a["anchor"], b["anchor"])).alias("all")
+    )
+    return _let(sizes, lambda n: F.when(n["all"] == 0, 1.0).otherwise(n["common"] / n["all"]))
 
 
 def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -75,26 +75,26 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Each document's fingerprint beside those of an edited copy and of the next document.
+    """Each document's fingerprint, as in ``text_anchors``, beside those of an edited copy and of the next document.
 
     The edited text has its last half replaced by as many characters of the next
     document's start (all of it if shorter). Takes (doc_id, text); a null text is empty;
     rows without a doc_id are left out.
     """
     source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
-    source = source.withColumn("sketch", syncmer_sketch(F.col("text")))
-    joined = with_next_document(source, ["text", "sketch"])
+    joined = with_next_document(source, ["text"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring(F.col("next.text"), F.lit(1), half))
-    joined = joined.withColumn("edited", edited).withColumn("edited_sketch", syncmer_sketch(F.col("edited")))
+    joined = joined.withColumn("edited", edited).withColumn("fingerprint", text_anchors(F.col("text")))
+    joined = joined.withColumn("edited_fingerprint", text_anchors(F.col("edited")))
     return joined.select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(F.col("sketch")).alias("fingerprint"),
-        as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next.sketch")).alias("near_next"),
+        "fingerprint",
+        "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), text_anchors(F.col("next.text"))).alias("near_next"),
     )
 
 

@@ -113,6 +113,22 @@ def test_fingerprints_of_edited_texts(docs, no_docs):
     assert syncmers.edited_fingerprints(no_docs).count() == 0
 
 
+def test_fingerprints_locate_a_short_passage_in_long_texts(spark):
+    rng = random.Random(5)  # made-up words
+    write = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage, first, second = write(60), write(10_000), write(10_000)
+    first[7000:7060] = second[300:360] = passage
+    docs = spark.createDataFrame([(2, " ".join(first)), (1, " ".join(second))], "doc_id int, text string")
+    got = {r["doc_id"]: r for r in syncmers.edited_fingerprints(docs).collect()}
+    at = [{a["anchor"]: a["word"] for a in got[i]["fingerprint"]} for i in (2, 1)]
+    common = at[0].keys() & at[1].keys()
+    assert len(common) > 10 and {(at[0][a] - at[1][a], 7000 <= at[0][a] <= 7055) for a in common} == {(6700, True)}
+    assert got[2]["near_next"] == got[1]["near_next"] == len(common) / len(at[0].keys() | at[1].keys())
+    second[5000] = "other"
+    changed = spark.createDataFrame([(1, " ".join(second))], "doc_id int, text string")
+    assert syncmers.edited_fingerprints(changed).first()["fingerprint"] != got[1]["fingerprint"]
+
+
 def test_pieces_rebuild_every_document_and_fill_sequences(docs, no_docs):
     folder = os.environ["TOKENIZER_DIR"]
     exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
