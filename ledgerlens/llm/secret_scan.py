@@ -4,16 +4,18 @@ Passwords, access keys and long hex strings are found by their looks. Encoded
 candidates are decoded before they are reported: a base64 or hex string counts
 as a private key only if its bytes parse as one with every nested length in
 place, and as a signed token only if its header is JSON that names an algorithm.
+A key states its own length, so it ends there whatever text follows, and its lines
+may be indented or joined by a written-out "\\n".
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +30,36 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{40,}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-_HEX_BYTES = re.compile(r"(?:[0-9a-f]{2}){24,}|(?:[0-9A-F]{2}){24,}")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
+#: Between two lines of a key: line ends, also written out as in JSON, with any indentation.
+_LINE_GAP = re.compile(r"[\x20\t]*(?:(?:[\r\n]|\\+[rn])[\x20\t]*)+")
+_SSH_MAGIC = b"openssh-key-v1\0"
+
+
+class _Encoding(NamedTuple):
+    """How bytes are written as text: where a key can start, the digits, the bits of each, and the way back."""
+
+    start: re.Pattern
+    digits: re.Pattern
+    bits: int
+    decode: Callable[[str], bytes]
+
+
+_ENCODINGS = (
+    _Encoding(
+        re.compile(r"M(?=[A-I][A-Za-z0-9+/]{38})|b3BlbnNzaC1rZXktdjEA(?=[A-Za-z0-9+/]{20})"),
+        re.compile(r"[A-Za-z0-9+/]+"),
+        6,
+        lambda text: base64.b64decode(text + "A" * (-len(text) % 4)),
+    ),
+    _Encoding(
+        re.compile(r"30(?=[0-9A-Fa-f]{46})|6[Ff]70656[Ee]7373682[Dd]6[Bb]65792[Dd]763100(?=[0-9A-Fa-f]{18})"),
+        re.compile(r"[0-9A-Fa-f]+"),
+        4,
+        lambda text: bytes.fromhex(text + "0" * (len(text) % 2)),
+    ),
+)
 
 
 def _der_items(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -68,30 +96,81 @@ def _is_der_key(data: bytes) -> bool:
     return len(tags) >= 9 and set(tags[:9]) == {0x02} or tags[:2] == [0x02, 0x04]
 
 
-def _is_ssh_key(data: bytes) -> bool:
-    """Whether the bytes are an OpenSSH key file: its magic, then fields that each fit their stated length."""
-    magic = b"openssh-key-v1\0"
-    if not data.startswith(magic):
-        return False
-    at = len(magic)
-    for _ in range(3):
-        size = int.from_bytes(data[at : at + 4], "big")
-        at += 4 + size
-        if at > len(data):
-            return False
-    return at + 4 <= len(data)
-
+def _der_size(head: bytes) -> int:
+    """Bytes of the sequence that starts with ``head``; 0 if no version number comes first in it."""
+    n = head[1] & 0x7F if head[1] & 0x80 else 0
+    if n > 4 or head[2 + n : 4 + n] != b"\x02\x01":
+        return 0
+    return 2 + n + (int.from_bytes(head[2 : 2 + n], "big") if n else head[1])
 
-def _is_key(data: bytes) -> bool:
-    return _is_der_key(data) or _is_ssh_key(data)
 
+def _ssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH key file at the start of ``data``, all of it if cut off after its header; 0 if it is none."""
+    at, fields = len(_SSH_MAGIC), []
 
-def _decoded(text: str) -> bytes:
-    text = re.sub(r"[\r\n=]", "", text)
-    try:
-        return base64.b64decode(text + "=" * (-len(text) % 4))
-    except binascii.Error:
-        return b""
+    def skip() -> bool:
+        nonlocal at
+        size = int.from_bytes(data[at : at + 4], "big")
+        fields.append(data[at + 4 : at + 4 + size])
+        at += 4 + size
+        return at <= len(data)
+
+    if not (skip() and skip() and skip()) or at + 4 > len(data):
+        return 0
+    keys = int.from_bytes(data[at : at + 4], "big")
+    at += 4
+    while keys >= 0:
+        if at + 4 > len(data) or not skip():
+            return len(data)
+        keys -= 1
+    sealed = fields[0].startswith((b"aes128-gcm", b"aes256-gcm", b"chacha20-poly1305"))
+    return min(len(data), at + 16 * sealed)
+
+
+def _digits(text: str, start: int, encoding: _Encoding, most: int) -> tuple[str, list[tuple[int, int]]]:
+    """Up to ``most`` digits from ``start`` on, over line ends, and the (start, end) of each line's."""
+    lines, count = [], 0
+    line = encoding.digits.match(text, start)
+    while line and count < most:
+        lines.append((line.start(), min(line.end(), line.start() + most - count)))
+        count += lines[-1][1] - lines[-1][0]
+        gap = _LINE_GAP.match(text, line.end())
+        line = gap and encoding.digits.match(text, gap.end())
+    return "".join(text[a:b] for a, b in lines), lines
+
+
+def _key_end(text: str, start: int, encoding: _Encoding) -> int | None:
+    """Where the private key that starts at ``start`` ends, with its padding; None if there is none."""
+    head = encoding.decode(text[start : start + 40])
+    if head.startswith(_SSH_MAGIC):
+        found, lines = _digits(text, start, encoding, len(text))
+        size = _ssh_size(encoding.decode(found)[: len(found) * encoding.bits // 8])
+    else:
+        size = _der_size(head)
+        found, lines = _digits(text, start, encoding, -(-size * 8 // encoding.bits))
+        if len(found) * encoding.bits < size * 8 or not _is_der_key(encoding.decode(found)[:size]):
+            return None
+    if not size:
+        return None
+    left = -(-size * 8 // encoding.bits)
+    for a, b in lines:
+        if left <= b - a:
+            break
+        left -= b - a
+    end = a + left
+    padding = -size % 3 if encoding.bits == 6 else 0
+    while padding and text[end : end + 1] == "=":
+        end, padding = end + 1, padding - 1
+    return end
+
+
+def _private_keys(text: str, encoding: _Encoding) -> Iterator[tuple[int, int, str]]:
+    at = 0
+    while start := encoding.start.search(text, at):
+        end = _key_end(text, start.start(), encoding)
+        if end:
+            yield start.start(), end, "private_key"
+        at = end or start.start() + 1
 
 
 def _is_signed_token(text: str) -> bool:
@@ -113,8 +192,7 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
         found += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(*m.span(), "hex") for m in _HEX.finditer(text)]
     if _LONG_RUN.search(text):
-        found += [(*m.span(), "private_key") for m in _BASE64.finditer(text) if _is_key(_decoded(m[0]))]
-        found += [(*m.span(), "private_key") for m in _HEX_BYTES.finditer(text) if _is_key(bytes.fromhex(m[0]))]
+        found += [key for encoding in _ENCODINGS for key in _private_keys(text, encoding)]
     if "eyJ" in text:
         found += [(*m.span(), "signed_token") for m in _SIGNED.finditer(text) if _is_signed_token(m[0])]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))

@@ -188,3 +188,25 @@ def test_secrets_by_looks_and_by_structure(spark, no_docs):
     report = {r["doc_id"]: r for r in secret_scan.secret_report(secret_scan.secret_spans(docs)).collect()}
     assert report[1]["base_sha256"] == hashlib.sha256(b"assign:2:22").hexdigest() and report[6]["spans"] == ""
     assert secret_scan.secret_spans(no_docs).count() == 0
+
+
+def test_private_keys_are_found_whole_whatever_surrounds_them():
+    # all made up for this test: no real keys
+    item = lambda tag, value: bytes([tag, 0x82, *len(value).to_bytes(2, "big")]) + value
+    field = lambda value: len(value).to_bytes(4, "big") + value
+    inner = item(4, random.Random(3).randbytes(301))
+    der = bytes([0x30, 0x82, *(len(inner) + 10).to_bytes(2, "big")]) + b"\2\1\0" + b"\x30\5\6\3\x2b\x65\x70" + inner
+    ssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(bytes(51)) + field(bytes(range(136)))
+    for key in (der, ssh):
+        padded = base64.b64encode(key).decode()
+        for code in (padded, padded.rstrip("=")):
+            lines = [code[i : i + 64] for i in range(0, len(code), 64)]
+            for gap in ("", "\n", "\r\n", "\n    ", "\\n", "\\r\\n", "\\\\n"):
+                written = gap.join(lines)
+                for before in ("", "key: ", "-----\\n", "Word\n", "A" * 50 + "\n"):
+                    for after in ("", " word", "\nword and more", "\n7", "\\n-----END", "\n  next: 1"):
+                        spans = [s for s in secret_scan.find_spans(before + written + after) if s[2] == "private_key"]
+                        assert spans == [(len(before), len(before + written), "private_key")], (gap, before, after)
+        spans = secret_scan.find_spans(f"{padded}\n{padded}\n{key.hex()}ab")
+        assert [b - a for a, b, kind in spans if kind == "private_key"] == [len(padded)] * 2 + [2 * len(key)]
+    assert not any(s[2] == "private_key" for s in secret_scan.find_spans(base64.b64encode(der).decode()[:200] + "\nand so on"))
