@@ -301,16 +301,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     A string of LENGTH bytes is repeated if it starts anywhere else, in the same document
     or another; all its occurrences go, judged on the input. ``n_spans`` counts the
-    stretches removed. A null text is empty. Ids must be whole numbers; a row without one,
-    or a second row of the same one, is left out.
+    stretches removed. A null text is empty. Ids must be whole numbers; a row without one
+    is left out. Rows with the same id are documents of their own, each with its own result.
     """
-    source = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).cast("binary").alias("text"))
-    source = source.where("doc is not null")
+    source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    # written once, so that every later read sees the same key on the same row
+    source = cut_lineage(source.where("id is not null").withColumn("doc", F.monotonically_increasing_id()))
     total = source.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     parts = max(1, math.ceil(total / PART_TEXT_BYTES))
 
     packed = "part int, runs binary, answers binary"
-    dealt = source.mapInArrow(_deal_runs(parts), packed)
+    dealt = source.select("doc", "text").mapInArrow(_deal_runs(parts), packed)
     matched = dealt.groupBy("part").applyInPandas(_match_runs(parts), packed)
     answers = matched.groupBy("part").applyInPandas(_by_document, "doc bigint, whole binary, compare binary")
     with arrow_rows(docs.sparkSession, 1000):
@@ -319,12 +320,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     asked = answers.where(F.octet_length("compare") > 0).select("doc", "compare")
     runs = (asked.agg(F.sum(F.octet_length("compare"))).collect()[0][0] or 0) // _RUN.itemsize
     parts = max(1, math.ceil(runs * 1.5 * LENGTH / COMPARED_BYTES))
-    regions = source.join(asked, "doc").mapInArrow(_cut_bytes(parts), "part int, runs binary, data binary")
+    regions = source.join(asked, "doc").select("compare", "text").mapInArrow(_cut_bytes(parts), "part int, runs binary, data binary")
     edges = regions.groupBy("part").applyInPandas(_compare_runs, "doc bigint, stretches binary")
     edges = edges.groupBy("doc").agg(F.collect_list("stretches").alias("stretches"))
 
     whole = answers.select("doc", F.array("whole").alias("whole"))
-    joined = source.join(whole, "doc", "left").join(edges, "doc", "left").select("doc", "text", "whole", "stretches")
+    joined = source.join(whole, "doc", "left").join(edges, "doc", "left").select(F.col("id").alias("doc"), "text", "whole", "stretches")
     out = joined.mapInArrow(_remove, "doc bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return out.withColumnRenamed("doc", id_col)
 

@@ -59,10 +59,10 @@ def test_common_tokens_answered_early_change_nothing(docs, monkeypatch):
     assert sorted(jaccard.near_duplicates(docs).collect()) == expected
 
 
-def removed(length=repeated_passages.LENGTH):
-    texts = {doc: (text or "").encode() for doc, text, *_ in ROWS}
-    seen = Counter(t[i : i + length] for t in texts.values() for i in range(len(t) - length + 1))
-    for doc, t in texts.items():
+def removed(rows=ROWS, length=repeated_passages.LENGTH):
+    texts = [(doc, (text or "").encode()) for doc, text, *_ in rows]
+    seen = Counter(t[i : i + length] for _, t in texts for i in range(len(t) - length + 1))
+    for doc, t in texts:
         gone = bytearray(len(t))
         for i in range(len(t) - length + 1):
             if seen[t[i : i + length]] > 1:
@@ -81,6 +81,18 @@ def test_repeated_passages_equal_a_count_of_all_strings(docs, no_docs, monkeypat
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_of_rows_with_the_same_id(spark):
+    rng = random.Random(7)  # made-up words
+    write = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage = write(60)
+    same, long, short = write(80), write(300) + passage + write(20), write(5) + passage
+    rows = [(1, same), (1, same), (2, long), (2, short), (2, None), (3, write(90) + passage + write(9)), (4, write(100))]
+    expected = sorted(removed(rows))
+    assert [r[2] > 0 for r in expected] == [True, True, False, True, True, True, False]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string").repartition(3))
+    assert sorted((*r[:4], bytes(r[4])) for r in found.collect()) == expected
+
+
 def test_mix_meets_its_targets(docs, no_docs):
     rows = mixing.mix_sources(docs).collect()
     sizes = {doc: len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for doc, text, *_ in ROWS}
