@@ -33,7 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -62,8 +62,9 @@ def needed_overlap(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
-def _home(docs: np.ndarray, parts: int) -> np.ndarray:
-    return (mix64(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+def _part(values: np.ndarray, parts: int) -> np.ndarray:
+    """One of ``parts`` parts for each document or token, by all of its 64 bits."""
+    return (mix64(values.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
 def _packed_rows(part: np.ndarray, docs: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, uses: np.ndarray | None) -> list[tuple]:
@@ -105,14 +106,14 @@ def _deal_tokens(words: int, parts: int):
         equal = np.diff(np.r_[np.flatnonzero(new), len(hashes)])
         many = np.repeat(equal >= MANY, equal)
         sent = ~many | new
-        part = ((hashes >> np.uint64(48)) % np.uint64(parts)).astype(np.int64)
+        part = _part(hashes, parts)
         tokens = hashes & _TOKEN_BITS
         senders = np.where(many, NO_DOCUMENT, docs[owner])
         rows = _packed_rows(part[sent], senders[sent], sizes[owner][sent], tokens[sent], None)
         known = np.r_[owner[many], np.arange(len(docs))]
         answers = np.r_[tokens[many], np.zeros(len(docs), np.uint64)]
         uses = np.r_[np.full(int(many.sum()), COMMON, np.uint8), np.zeros(len(docs), np.uint8)]
-        rows += _packed_rows(_home(docs, parts)[known], docs[known], sizes[known], answers, uses)
+        rows += _packed_rows(_part(docs, parts)[known], docs[known], sizes[known], answers, uses)
         types = [pa.int32(), *[pa.binary()] * 5]
         names = ["part", "docs", "sizes", "counts", "tokens", "uses"]
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names)
@@ -149,7 +150,7 @@ def _shared_tokens(parts: int):
         uses = np.repeat(np.where(common, COMMON, np.minimum(counts, COMMON - 1)).astype(np.uint8), counts)
         keep = (uses > 1) & (docs != NO_DOCUMENT)
         docs = docs[keep]
-        rows += _packed_rows(_home(docs, parts), docs, sizes[keep], tokens[keep], uses[keep])
+        rows += _packed_rows(_part(docs, parts), docs, sizes[keep], tokens[keep], uses[keep])
         return pd.DataFrame(rows, columns=["part", "docs", "sizes", "counts", "tokens", "uses"])
 
     return run
@@ -247,24 +248,14 @@ def _pairs_between_components(heads: DataFrame, docs: DataFrame, components: Dat
     return a.join(b, "token").where(near).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct()
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75
-) -> DataFrame:
-    """(id, n_shingles, component_id) for each document: its number of distinct shingles and its group.
-
-    Documents link when ``100 * shared >= percent * all`` of their distinct runs of
-    ``words`` words. A group is everything reachable over links, named after its
-    smallest id. A text with fewer words is one run; a null or blank text has none
-    and links with nothing. Repeated rows of an id count once; rows without an
-    id are left out. An empty table gives an empty result.
-    """
-    source = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
+def _grouped(source: DataFrame, words: int, percent: int) -> DataFrame:
+    """(doc, size, component) for ``source(doc, text)``, where equal numbers mean copies of one document."""
     total = source.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     parts = max(1, math.ceil(total / PART_TEXT_BYTES))
 
     dealt = source.mapInArrow(_deal_tokens(words, parts), _PACKED)
     shared = dealt.groupBy("part").applyInPandas(_shared_tokens(parts), _PACKED)
-    with arrow_rows(docs.sparkSession, 1000):
+    with arrow_rows(source.sparkSession, 1000):
         described = cut_lineage(shared.groupBy("part").applyInPandas(_gather_documents(percent), _DOCS))
 
     linkable = described.where("tokens is not null")
@@ -281,25 +272,60 @@ def near_duplicates(
     components = connected_components(links)
 
     grouped = standing.join(components, F.col("head") == F.col("node"), "left")
-    grouped = grouped.select("doc", F.coalesce("component", "head").alias("component_id"))
-    return described.select("doc", "size").join(grouped, "doc", "left").select(
-        F.col("doc").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id")
-    )
+    grouped = grouped.select("doc", F.coalesce("component", "head").alias("component"))
+    return described.select("doc", "size").join(grouped, "doc", "left").select("doc", "size", F.coalesce("component", "doc").alias("component"))
+
+
+def _document_key(docs: DataFrame, id_col: str, text_col: str) -> tuple[Column, bool]:
+    """A number for each document, and whether it is the id: where rows share an id, a hash of id and text tells them apart."""
+    number = F.col(id_col).cast("bigint")
+    shared = docs.select(number.alias("id")).where("id is not null").groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return (number, True) if shared.isEmpty() else (F.when(number.isNotNull(), F.xxhash64(number, text_col)), False)
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75
+) -> DataFrame:
+    """(id, n_shingles, component_id) for each document: its number of distinct shingles and its group.
+
+    Documents link when ``100 * shared >= percent * all`` of their distinct runs of
+    ``words`` words. A group is everything reachable over links, named after its
+    smallest id. A text with fewer words is one run; a null or blank text has none
+    and links with nothing. Rows that share an id are documents of their own; rows
+    without an id are left out. An empty table gives an empty result.
+    """
+    key, is_id = _document_key(docs, id_col, text_col)
+    source = docs.select(key.alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
+    found = _grouped(source, words, percent)
+    if is_id:
+        return found.select(F.col("doc").alias(id_col), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), key.alias("doc")).where("doc is not null")
+    rows = cut_lineage(rows.join(found, "doc"))
+    named = rows.groupBy("component").agg(F.min("id").alias("component_id"))
+    # a document without words is alone, also beside a copy
+    component = F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("component_id"))
+    return rows.join(named, "component").select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), component.alias("component_id"))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, that are the first of their group by id.
 
-    Of rows with the same id one stays. Rows without an id stay.
+    Of equal rows one stays. Rows without an id stay, and so do other texts under the
+    same id, unless they are near duplicates themselves.
     """
-    groups = near_duplicates(docs, id_col, text_col)
-    later = cut_lineage(groups.where(F.col(id_col) != F.col("component_id")).select(id_col))
-    kept = docs.join(later, id_col, "left_anti")
-    repeated = cut_lineage(docs.groupBy(id_col).agg(F.count(F.lit(1)).alias("n")).where(f"n > 1 and `{id_col}` is not null").select(id_col))
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return kept.join(repeated, id_col, "left_anti").unionByName(once).select(docs.columns)
+    key, is_id = _document_key(docs, id_col, text_col)
+    keyed = docs.withColumn("document key", key)
+    found = _grouped(docs.select(key.alias("doc"), F.col(text_col).alias("text")).where("doc is not null"), words, percent)
+    if is_id:
+        later = found.where("doc <> component").select(F.col("doc").alias("document key"))
+        return keyed.join(cut_lineage(later), "document key", "left_anti").select(docs.columns)
+    ids = docs.select(F.col(id_col).cast("bigint").alias("id"), key.alias("doc")).where("doc is not null").distinct()
+    placed = cut_lineage(ids.join(found, "doc"))
+    firsts = placed.groupBy("component").agg(F.min(F.struct("id", "doc"))["doc"].alias("document key")).select("document key")
+    one_each = keyed.join(cut_lineage(firsts), "document key", "left_semi").dropDuplicates(["document key"])
+    return one_each.unionByName(keyed.where(F.col("document key").isNull())).select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:

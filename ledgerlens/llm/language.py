@@ -27,8 +27,12 @@ MIN_MARGIN = 0.005
 
 
 def plain_letters(text: F.Column) -> F.Column:
-    """The text's words in lower case with everything but letters and marks as single spaces; null becomes empty."""
-    return F.coalesce(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "), F.lit(""))
+    """The text's words in lower case with everything but letters and their marks as single spaces.
+
+    Null becomes empty, and so does a text without letters, whatever marks it has.
+    """
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")
+    return F.when(text.rlike(r"\p{L}"), words).otherwise(F.lit(""))
 
 
 def fit_dictionaries(
@@ -42,8 +46,8 @@ def fit_dictionaries(
     """A dictionary of text for each language, at most ``dictionary_bytes`` long.
 
     It is made of up to ``sample_rows`` labelled texts a language, picked by a hash
-    of their id and each giving an equal share. Rows without a language or text are
-    left out. These two bounds are all that is ever sent to the driver.
+    of their id. Each may give an equal share of the bytes, in any script. Rows without a
+    language or text are left out. These two bounds are all that is ever sent to the driver.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.lit(7)).alias("h"))
@@ -51,12 +55,13 @@ def fit_dictionaries(
     shares = rows.groupBy("lang").agg(share.alias("share"))
     few = rows.join(F.broadcast(shares), "lang").where(F.pmod("h", F.lit(1 << 30)) < F.col("share") * (1 << 30))
     few = few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("h", "text")))
-    part = dictionary_bytes // sample_rows
-    few = few.where(F.col("rank") <= sample_rows).select("lang", "rank", F.substring(plain_letters(F.col("text")), 1, part).alias("text"))
-    texts: dict[str, list[str]] = {}
-    for row in few.orderBy("lang", "rank").collect():
-        texts.setdefault(row["lang"], []).append(row["text"])
-    return {lang: " ".join(own).encode()[:dictionary_bytes] for lang, own in texts.items()}
+    few = few.where(F.col("rank") <= sample_rows)
+    part = F.lit(dictionary_bytes) / F.count(F.lit(1)).over(Window.partitionBy("lang")) - 1
+    share = F.substring(plain_letters(F.col("text")).cast("binary"), F.lit(1), part.cast("int"))
+    texts: dict[str, list[bytes]] = {}
+    for row in few.select("lang", "rank", share.alias("text")).orderBy("lang", "rank").collect():
+        texts.setdefault(row["lang"], []).append(bytes(row["text"]))
+    return {lang: b" ".join(own) for lang, own in texts.items()}
 
 
 def _classifier(dictionaries: dict[str, bytes]):
@@ -99,6 +104,7 @@ def identify_language(
     ``score`` is the share by which the best language's encoding is smaller than the
     next one's. Below ``min_margin`` the text is not ``accepted``. A null text, or one
     without letters, is ``und`` with score 0 and not accepted. The whole text counts.
+    Each of several equal rows has its own result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,8 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 #: Between two lines of a key: line ends, also written out as in JSON, with any indentation.
 _LINE_GAP = re.compile(r"[\x20\t]*(?:(?:[\r\n]|\\+[rn])[\x20\t]*)+")
 _SSH_MAGIC = b"openssh-key-v1\0"
+#: Digits of an OpenSSH key that are read at first; longer ones are read on.
+SSH_DIGITS = 1 << 14
 
 
 class _Encoding(NamedTuple):
@@ -130,12 +132,12 @@ def _ssh_size(data: bytes) -> int:
 def _digits(text: str, start: int, encoding: _Encoding, most: int) -> tuple[str, list[tuple[int, int]]]:
     """Up to ``most`` digits from ``start`` on, over line ends, and the (start, end) of each line's."""
     lines, count = [], 0
-    line = encoding.digits.match(text, start)
+    line = encoding.digits.match(text, start, start + most)
     while line and count < most:
-        lines.append((line.start(), min(line.end(), line.start() + most - count)))
-        count += lines[-1][1] - lines[-1][0]
+        lines.append(line.span())
+        count += line.end() - line.start()
         gap = _LINE_GAP.match(text, line.end())
-        line = gap and encoding.digits.match(text, gap.end())
+        line = gap and encoding.digits.match(text, gap.end(), gap.end() + most - count)
     return "".join(text[a:b] for a, b in lines), lines
 
 
@@ -143,8 +145,14 @@ def _key_end(text: str, start: int, encoding: _Encoding) -> int | None:
     """Where the private key that starts at ``start`` ends, with its padding; None if there is none."""
     head = encoding.decode(text[start : start + 40])
     if head.startswith(_SSH_MAGIC):
-        found, lines = _digits(text, start, encoding, len(text))
-        size = _ssh_size(encoding.decode(found)[: len(found) * encoding.bits // 8])
+        most = SSH_DIGITS
+        while True:
+            found, lines = _digits(text, start, encoding, most)
+            held = len(found) * encoding.bits // 8
+            size = _ssh_size(encoding.decode(found)[:held])
+            if size < held or len(found) < most:
+                break
+            most *= 8
     else:
         size = _der_size(head)
         found, lines = _digits(text, start, encoding, -(-size * 8 // encoding.bits))

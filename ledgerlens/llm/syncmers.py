@@ -4,7 +4,8 @@ A run of WORDS words is an anchor if the word with its smallest hash stands at o
 of its ends. Whether a run is one depends on nothing around it, so a passage keeps
 its anchors wherever it is copied to. A fingerprint holds every anchor of a text
 with its word position, so two of them tell the share of anchors in common and where
-a common passage stands in either text.
+a common passage stands in either text. Scripts written without spaces count each
+character as a word.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORDS = 5
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese, which are written without spaces.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+_WORD = rf"[{_UNSPACED}]|[^\x20\x09-\x0D{_UNSPACED}]+"
 _EDGE = (1 << 63) - 1
 
 
@@ -31,7 +35,7 @@ def text_anchors(text: Column) -> Column:
     anchors, also one with fewer than WORDS words. Words count from 0; a run that starts
     in the padding has a negative one.
     """
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
     edge = F.array_repeat(F.lit(_EDGE), WORDS - 1)
 
     def anchors(hashes: Column) -> Column:
@@ -47,6 +51,11 @@ def text_anchors(text: Column) -> Column:
     return _let(hashed, lambda h: F.when(F.size(h) > 0, _let(F.concat(edge, h, edge), anchors)).otherwise(none))
 
 
+def as_text(anchors: Column) -> Column:
+    """Anchors as one string, ``hash:word`` for each with a space between; empty for none."""
+    return F.array_join(F.transform(anchors, lambda a: F.concat_ws(":", F.hex(a["anchor"]), a["word"].cast("string"))), " ")
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Share of common ones among the different anchors of two texts, 0 to 1; two texts without any are alike."""
     sizes = F.struct(
@@ -75,11 +84,12 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Each document's fingerprint, as in ``text_anchors``, beside those of an edited copy and of the next document.
+    """Each document's fingerprint, as in ``as_text``, beside that of an edited copy and the likeness to the next document.
 
     The edited text has its last half replaced by as many characters of the next
     document's start (all of it if shorter). Takes (doc_id, text); a null text is empty;
-    rows without a doc_id are left out.
+    rows without a doc_id are left out. Repeated rows are documents of their own, side by
+    side in the order.
     """
     source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     joined = with_next_document(source, ["text"])
@@ -91,8 +101,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.length("text").cast("bigint").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
+        as_text(F.col("fingerprint")).alias("fingerprint"),
+        as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), text_anchors(F.col("next.text"))).alias("near_next"),
     )

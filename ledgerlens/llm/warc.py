@@ -21,17 +21,17 @@ import os
 import re
 import uuid
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import groupby
 from urllib.parse import quote, urlsplit
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as ds
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, scratch_path
@@ -166,26 +166,32 @@ def _write_blocks(folder: str, captures: int):
     return run
 
 
+def payload_digest() -> Column:
+    """The SHA-1 of a page's payload in hex."""
+    return F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
+
+
 def find_revisits(pages: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """(page_id, refers_to) for pages whose payload another page has too; the largest page_id keeps the payload."""
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    digests = pages.select("page_id", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("bytes"))
+    """(page_id, digest, refers_to) for pages whose payload another page has too; the largest page_id keeps the payload."""
+    digests = pages.select("page_id", payload_digest().alias("digest"), F.octet_length("html").alias("bytes"))
     digests = cut_lineage(digests.where(F.col("bytes") >= least_bytes))
     kept = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return digests.join(kept, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(kept, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archive(pages: DataFrame, folder: str) -> Archive:
     """Write ``pages(page_id, url, html)`` as archives with their index into the new folder ``folder``.
 
     A null html is an empty payload. Equal payloads of at least REVISIT_BYTES are stored
-    once. Rows without a page_id are left out, other columns are ignored.
+    once, but for those that share the largest page_id with their original, which are stored
+    again. Every other row has a record of its own as well, also where several rows have the
+    same page_id. Rows without a page_id are left out, other columns are ignored.
     """
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", "html").where("page_id is not null")
-    marked = pages.join(cut_lineage(find_revisits(pages)), "page_id", "left")
+    marked = pages.withColumn("digest", payload_digest()).join(cut_lineage(find_revisits(pages)), ["page_id", "digest"], "left")
     captures = cut_lineage(marked.mapInArrow(_write_records(folder, date), _CAPTURE))
     blocks = captures.repartitionByRange("key").sortWithinPartitions("key")
     archive = Archive(folder)
@@ -197,23 +203,22 @@ def write_archive(pages: DataFrame, folder: str) -> Archive:
 def _read_records(folder: str, directory: str):
     """The records of the wanted keys, which come sorted."""
 
-    def captures(keys: list[str], store, root: str, listed: str) -> Iterator[tuple]:
-        blocks = ds.dataset(listed, filesystem=store, format="parquet")
-        blocks = blocks.to_table(filter=(ds.field("first") <= keys[-1]) & (ds.field("last") >= keys[0])).sort_by("first").to_pylist()
-        place = np.searchsorted(np.array([b["first"] for b in blocks], dtype=object), np.array(keys, dtype=object), "right") - 1
-        for block, own in groupby(zip(place.tolist(), keys), key=lambda x: x[0]):
-            wanted = {key for _, key in own}
-            if block < 0:
+    def captures(keys: list[str], store: fs.FileSystem, root: str, blocks: ds.Dataset) -> Iterator[tuple]:
+        near = (ds.field("first") <= keys[-1]) & (ds.field("last") >= keys[0])
+        for block in blocks.to_table(filter=near).to_pylist():
+            wanted = set(keys[bisect_left(keys, block["first"]) : bisect_right(keys, block["last"])])
+            if not wanted:
                 continue
-            with store.open_input_file(f"{root}/{blocks[block]['block_file']}") as file:
-                data = file.read_at(blocks[block]["size"], blocks[block]["start"])
+            with store.open_input_file(f"{root}/{block['block_file']}") as file:
+                data = file.read_at(block["size"], block["start"])
             for key, *where in map(json.loads, zlib.decompress(data).decode().split("\n")):
                 if key in wanted:
                     yield tuple(where)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        listed = fs.FileSystem.from_uri(directory)[1]
+        # listed once a task; each of its files is opened only if its keys are near
+        blocks = ds.dataset(fs.FileSystem.from_uri(directory)[1], filesystem=store, format="parquet")
         schema = pa.schema(
             [("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("stated_bytes", pa.int64()),
              ("stated_digest", pa.string()), ("payload", pa.binary())]
@@ -221,7 +226,7 @@ def _read_records(folder: str, directory: str):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            found = sorted(captures(batch.column("key").to_pylist(), store, root, listed))
+            found = sorted(captures(batch.column("key").to_pylist(), store, root, blocks))
             for name, own in groupby(found, key=lambda x: x[0]):
                 with store.open_input_file(f"{root}/{name}") as file:
                     rows = []

@@ -5,11 +5,13 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import jaccard, language, mixing, repeated_passages, secret_scan, sequence_packing, syncmers
@@ -52,6 +54,22 @@ def test_near_duplicates_equal_all_pairs(docs, no_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values())) and kept.columns == docs.columns
 
 
+def test_documents_that_share_an_id_stay_apart(spark):
+    rng = random.Random(4)  # made-up words
+    write = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(60))
+    a, b, c = write(), write(), write()
+    docs = spark.createDataFrame([(5, a), (5, b), (7, a + " end"), (9, b + " end"), (9, c), (9, c), (11, None), (11, None), (None, a)], "doc_id int, text string")
+    got = sorted(jaccard.near_duplicates(docs.repartition(3)).collect())
+    assert got == [(5, 56, 5), (5, 56, 5), (7, 57, 5), (9, 56, 9), (9, 56, 9), (9, 57, 5), (11, 0, 11), (11, 0, 11)]
+    kept = sorted(jaccard.drop_near_duplicates(docs).collect(), key=str)
+    assert kept == sorted([(5, a), (5, b), (9, c), (11, None), (None, a)], key=str)
+
+
+def test_parts_use_all_bits():
+    parts = jaccard._part(np.arange(1_000_000, dtype=np.uint64), 200_000)
+    assert len(np.unique(parts)) > 195_000
+
+
 def test_common_tokens_answered_early_change_nothing(docs, monkeypatch):
     expected = sorted(jaccard.near_duplicates(docs).collect())
     monkeypatch.setattr(jaccard, "MANY", 2)
@@ -125,6 +143,32 @@ def test_fingerprints_of_edited_texts(docs, no_docs):
     assert syncmers.edited_fingerprints(no_docs).count() == 0
 
 
+def anchors_of(spark, texts):
+    """Anchors of each text, found by trying every run of padded words; hashes of single words come from Spark."""
+    rows = [(i, re.findall(syncmers._WORD, (text or "").lower())) for i, text in enumerate(texts)]
+    words = spark.createDataFrame([(w,) for w in {w for _, own in rows for w in own}], "word string")
+    hashes = {r[0]: r[1] for r in words.select("word", F.xxhash64("word")).collect()}
+    edge = [2**63 - 1] * 4
+    for _, own in rows:
+        padded = [*edge, *(hashes[w] for w in own), *edge] if own else []
+        runs = [(padded[i : i + 5], i - 4) for i in range(len(padded) - 4)]
+        yield [at for run, at in runs if min(run) in (run[0], run[-1])]
+
+
+def test_anchors_equal_a_search_of_all_runs(spark):
+    texts = [text for _, text, *_ in ROWS] + ["吾輩は猫である。名前はまだ無い。どこで生れたか", "one two", "ไทย text"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r[0]: r[1] for r in docs.select("doc_id", syncmers.as_text(syncmers.text_anchors(F.col("text")))).collect()}
+    for i, expected in enumerate(anchors_of(spark, texts)):
+        assert [int(x.split(":")[1]) for x in got[i].split()] == expected
+
+
+def test_texts_without_spaces_have_a_likeness(spark):
+    half = "".join(chr(0x4E00 + 37 * i % 5000) for i in range(200))  # made-up text
+    docs = spark.createDataFrame([(2, half + half[::-1]), (1, "x" * 900)], "doc_id int, text string")
+    assert 0.2 < syncmers.edited_fingerprints(docs).where("doc_id = 2").first()["near_edited"] < 0.9
+
+
 def test_fingerprints_locate_a_short_passage_in_long_texts(spark):
     rng = random.Random(5)  # made-up words
     write = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
@@ -132,7 +176,7 @@ def test_fingerprints_locate_a_short_passage_in_long_texts(spark):
     first[7000:7060] = second[300:360] = passage
     docs = spark.createDataFrame([(2, " ".join(first)), (1, " ".join(second))], "doc_id int, text string")
     got = {r["doc_id"]: r for r in syncmers.edited_fingerprints(docs).collect()}
-    at = [{a["anchor"]: a["word"] for a in got[i]["fingerprint"]} for i in (2, 1)]
+    at = [{a: int(word) for a, word in (x.split(":") for x in got[i]["fingerprint"].split(" "))} for i in (2, 1)]
     common = at[0].keys() & at[1].keys()
     assert len(common) > 10 and {(at[0][a] - at[1][a], 7000 <= at[0][a] <= 7055) for a in common} == {(6700, True)}
     assert got[2]["near_next"] == got[1]["near_next"] == len(common) / len(at[0].keys() | at[1].keys())
@@ -166,12 +210,15 @@ def test_language_of_held_out_texts(spark, no_docs):
     syllables = {"xx": ["ka", "to", "mi", "ra"], "yy": ["sch", "ung", "ein", "der"]}  # made-up languages
     text = lambda lang: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(rng.randint(3, 200)))
     rows = [(i, text(lang), lang) for i in range(300) for lang in [("xx", "yy")[i % 2]]]
-    docs = spark.createDataFrame([*rows, (900, None, "xx"), (901, "12 !", "xx"), (902, "kato", None)], "doc_id int, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, "xx"), (901, "❤️ 12 !", "xx"), (902, "kato", None)], "doc_id int, text string, lang string")
     known = language.fit_dictionaries(docs.where("doc_id < 200"), sample_rows=50, dictionary_bytes=20_000)
     got = {r["doc_id"]: r for r in language.identify_language(docs, known).collect()}
     assert sum(got[i]["lang_pred"] == lang for i, _, lang in rows[200:]) >= 98
     assert [(got[i]["lang_pred"], got[i]["accepted"]) for i in (900, 901)] == [("und", False)] * 2
     assert all(0 <= r["score"] <= 1 for r in got.values())
+    wide = docs.withColumn("text", F.translate("text", "abcdefghiklmnorstu", "абцдефгхиклмноpсту"))
+    sizes = {len(known["xx"]) for known in (language.fit_dictionaries(d, sample_rows=50, dictionary_bytes=2_000) for d in (docs, wide))}
+    assert max(sizes) <= 2_000 and min(sizes) > 1_500
     assert language.fit_dictionaries(no_docs) == {} and language.identify_language(no_docs, {}).count() == 0
 
 
@@ -222,3 +269,14 @@ def test_private_keys_are_found_whole_whatever_surrounds_them():
         spans = secret_scan.find_spans(f"{padded}\n{padded}\n{key.hex()}ab")
         assert [b - a for a, b, kind in spans if kind == "private_key"] == [len(padded)] * 2 + [2 * len(key)]
     assert not any(s[2] == "private_key" for s in secret_scan.find_spans(base64.b64encode(der).decode()[:200] + "\nand so on"))
+
+
+def test_repeated_key_beginnings_take_linear_time():
+    # made up for this test: beginnings of keys without their ends
+    for start in ("MIIEvQIBADANBgkqhkiG9w0BAQEFAASC", "b3BlbnNzaC1rZXktdjEA", "308204bd020100300d06092a864886f7"):
+        seconds = []
+        for n in (4_000, 32_000):
+            before = time.process_time()
+            secret_scan.find_spans(start * n)
+            seconds.append(time.process_time() - before)
+        assert seconds[1] < 24 * max(seconds[0], 0.02)

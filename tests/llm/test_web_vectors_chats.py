@@ -40,6 +40,16 @@ def test_archived_pages_come_back_through_the_index(spark, monkeypatch):
     assert warc.read_captures(archive, nothing).count() == 0
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_CAPTURES", 2)
+    shared, own = "<p>shared</p>" * 100, "<p>own</p>" * 200  # made-up pages
+    rows = [(5, "http://a.org/", shared), (5, "http://a.org/", own), (9, "http://b.org/", shared), *[(7, "http://a.org/", "x")] * 5]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = warc.read_captures(warc.write_archive(pages, scratch_path(spark, "archive")), pages).collect()
+    found = sorted((r["page_id"], r["record_type"], r["refers_to"], r["payload"] and bytes(r["payload"]).decode()) for r in got)
+    assert found == [(5, "response", None, own), (5, "revisit", 9, None), *[(7, "response", None, "x")] * 5, (9, "response", None, shared)]
+
+
 def test_top_products_equal_a_full_scan(spark, monkeypatch):
     rng = np.random.default_rng(4)
     vectors = {i: rng.normal(size=6).round(1).tolist() for i in range(300)}
