@@ -23,6 +23,7 @@ from ..sources import (
     read_latest,
     read_table,
     read_tables,
+    scan_csv,
     warehouse_path,
     write_table,
 )
@@ -72,6 +73,22 @@ def split_company_rounds(spark: SparkSession, base_dir: str, out_dir: str) -> Sp
     )
 
 
+#: Header names of the plain CSV export; two of them differ only by case.
+COMPANY_EXPORT_HEADERS = {name: name.replace("_", " ") for name in SCHEMAS["company_rounds"].fieldNames()} | {
+    "company_id": "company ID",
+    "round_company_id": "company id",
+}
+
+
+def load_company_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the plain CSV export of companies and rounds in ``folder`` into the warehouse table ``company_export``.
+
+    Every row comes over as it is, repeats and rows without any value included; names may hold line breaks.
+    """
+    rows = scan_csv(spark, folder, SCHEMAS["company_rounds"], headers=COMPANY_EXPORT_HEADERS)
+    return publish(rows, "company_export")
+
+
 def target_companies(rounds: DataFrame) -> DataFrame:
     return company_table(rounds).where("is_target")
 

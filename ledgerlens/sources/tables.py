@@ -3,20 +3,14 @@
 from __future__ import annotations
 
 import os
-import zipfile
-from collections.abc import Iterator
-from typing import IO
-
-import pyarrow as pa
-import pyarrow.csv as pacsv
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from .csv_files import csv_rows, inferred_schema, typed, zipped_csv_rows
 from .schemas import SCHEMAS
 
-CSV_BLOCK_BYTES = 16 * 1024 * 1024
-
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
@@ -51,45 +45,33 @@ def scan_csv(
     path: str,
     schema: T.StructType | None = None,
     index_col: str | None = None,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Header CSV; an explicit schema, or inference only when none is given.
+    """CSV files with a header line each: one file, a folder or a glob, dealt to many tasks also within a file.
 
-    An unnamed leading column (a saved row index) is renamed to ``index_col``.
+    With an explicit schema the columns are found by name, or by the header that ``headers``
+    gives for a column; without one all columns come, and one pass over the values finds
+    their types. Quoted texts keep their line breaks. An empty field is NULL, a quoted
+    empty one is empty text, and what doesn't fit its type is NULL. An unnamed leading
+    column (a saved row index) is renamed to ``index_col``.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    if index_col is not None and df.columns and df.columns[0] in ("_c0", ""):
-        df = df.withColumnRenamed(df.columns[0], index_col)
+    if schema is None:
+        text = csv_rows(spark, path)
+        df = typed(text, inferred_schema(text))
+    else:
+        df = typed(csv_rows(spark, path, {n: (headers or {}).get(n, n) for n in schema.fieldNames()}), schema)
+    if index_col is not None and df.columns and df.columns[0] == "":
+        df = df.toDF(index_col, *df.columns[1:])
     return df
 
 
 def scan_csv_zip(spark: SparkSession, path: str, schema: T.StructType, timestamp_format: str | None = None) -> DataFrame:
     """CSV files with a header line inside ZIP archives, one archive or a folder (glob) of many.
 
-    Each archive is one row of the ``binaryFile`` source, so the work spreads over
-    the archives; a member is unpacked and parsed piece by piece, never as a whole.
+    Archives may have any size: each member is read by a task of its own, piece by piece.
     An empty field is NULL, a quoted empty one is empty text. Timestamps are parsed on read.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("content")
-    names = schema.fieldNames()
-    text = T.StructType([T.StructField(n, T.StringType()) for n in names])
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for blob in batch.column("content"):
-                with zipfile.ZipFile(pa.BufferReader(blob.as_buffer())) as archive:
-                    for member in archive.infolist():
-                        if member.filename.lower().endswith(".csv") and member.file_size:
-                            with archive.open(member) as file:
-                                yield from _csv_batches(file, names)
-
-    def typed(field: T.StructField) -> Column:
-        if isinstance(field.dataType, T.TimestampType) and timestamp_format:
-            return F.to_timestamp(field.name, timestamp_format).alias(field.name)
-        return F.col(field.name).try_cast(field.dataType).alias(field.name)
-
-    return files.mapInArrow(unpack, text).select(*[typed(f) for f in schema.fields])
+    return typed(zipped_csv_rows(spark, path, schema.fieldNames()), schema, timestamp_format)
 
 
 def import_csv(spark: SparkSession, path: str, base_dir: str, name: str) -> DataFrame:
@@ -100,19 +82,3 @@ def import_csv(spark: SparkSession, path: str, base_dir: str, name: str) -> Data
     scan = scan_csv_zip if path.endswith(".zip") else scan_csv
     scan(spark, path, SCHEMAS[name]).write.mode("errorifexists").parquet(table_path(base_dir, name))
     return read_table(spark, base_dir, name)
-
-
-def _csv_batches(file: IO[bytes], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """The named columns of one CSV file as text; a row may be up to CSV_BLOCK_BYTES long."""
-    return pacsv.open_csv(
-        file,
-        read_options=pacsv.ReadOptions(block_size=CSV_BLOCK_BYTES),
-        parse_options=pacsv.ParseOptions(newlines_in_values=True),
-        convert_options=pacsv.ConvertOptions(
-            include_columns=names,
-            column_types={n: pa.string() for n in names},
-            null_values=[""],
-            strings_can_be_null=True,
-            quoted_strings_can_be_null=False,
-        ),
-    )

@@ -149,6 +149,39 @@ def test_csv_round_trip(spark, tmp_path):
     assert [(r.row_id, r.name, r.score) for r in df.orderBy("row_id").collect()] == [(0, 'Кафе, "Уют"', 1.5), (1, "x", None)]
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7, 50, 1 << 26])
+def test_quoted_line_breaks_survive_any_cut(spark, tmp_path, monkeypatch, range_bytes):
+    # made-up texts that a careless CSV reader would alter
+    texts = ["a\nb", None, "", '"\n"', "\r\n, \\ ", "Ночь", "\n\n\n", ' "x" ', "plain", "long\n" * 20]
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for name, end, last in (("one.csv", "\n", "\n"), ("two x.csv", "\r\n", "")):
+        rows = [f'{i},' + ("" if t is None else '"' + t.replace('"', '""') + '"') for i, t in enumerate(texts)]
+        (folder / name).write_text(end.join(['ID,"the\nnote"', *rows]) + last, encoding="utf-8", newline="")
+    (folder / "header.csv").write_text("ID,note\n")
+    (folder / "empty.csv").write_text("")
+    monkeypatch.setattr("ledgerlens.sources.csv_files.RANGE_BYTES", range_bytes)
+    monkeypatch.setattr("ledgerlens.sources.csv_files.STEP_BYTES", 5)
+    schema = T.StructType([T.StructField("note", T.StringType()), T.StructField("id", T.LongType())])
+    found = scan_csv(spark, str(folder), schema, headers={"id": "ID", "note": "the\nnote"})
+    assert sorted((r.id, r.note) for r in found.collect()) == sorted(2 * list(enumerate(texts)), key=lambda r: r[0])
+    tasks = found.rdd.getNumPartitions()
+    assert tasks == sum(-(-f.stat().st_size // range_bytes) for f in folder.iterdir())
+
+
+def test_types_of_a_csv_file_are_inferred(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,b,c,d,e,f\n1,3000000000,1.5,2020-01-02,2020-01-02 10:00:00,x\n,1,2,2021-01-02,,\n")
+    assert [t for _, t in scan_csv(spark, str(tmp_path / "t.csv")).dtypes] == ["int", "bigint", "double", "date", "timestamp", "string"]
+
+
+def test_members_of_an_archive_are_read_apart(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "many.zip", "w", zipfile.ZIP_DEFLATED) as z:
+        for i in range(6):
+            z.writestr(f"part{i}.csv", "id\n" + "".join(f"{i * 1000 + j}\n" for j in range(1000)))
+    rows = scan_csv_zip(spark, str(tmp_path), T.StructType([T.StructField("id", T.LongType())]))
+    assert rows.rdd.getNumPartitions() == 6 and sorted(r.id for r in rows.collect()) == list(range(6000))
+
+
 def test_zipped_csv_round_trip(spark, tmp_path):
     folder = tmp_path / "zips"
     folder.mkdir()
