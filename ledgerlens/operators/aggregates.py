@@ -8,7 +8,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .quantiles import attach_quantiles, cumulative_counts, join_on_keys, quantiles
+from ..session import cut_lineage, cut_lineage_counted
+from .quantiles import attach_quantiles, cumulative_counts, join_group_table, join_on_keys, quantiles
+
+#: Column values in one part of a zero-filled crosstab.
+GRID_PART = 1000
 
 
 def agg_global(df: DataFrame, aggs: Sequence[Column]) -> DataFrame:
@@ -24,6 +28,19 @@ def agg_grouped(df: DataFrame, keys: Sequence[str | Column], aggs: Sequence[Colu
     return src.groupBy(*keys).agg(*aggs)
 
 
+def count_distinct_ids(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:
+    """Exact number of different whole-number ids per group, from bitmaps of 32,768 ids each.
+
+    A group sends one bitmap for each stretch of ids that it has, not its rows, so this
+    suits ids that lie close together. NULL doesn't count.
+    """
+    ids = F.col(col).cast("long")
+    parts = df.groupBy(*keys, F.bitmap_bucket_number(ids).alias("__part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(F.coalesce(ids, F.lit(0)))).alias("__bits")
+    )
+    return parts.groupBy(*keys).agg(F.coalesce(F.sum(F.when(F.col("__part").isNotNull(), F.bitmap_count("__bits"))), F.lit(0)).alias(name))
+
+
 def agg_count_distinct(df: DataFrame, keys: Sequence[str], cols: Mapping[str, str]) -> DataFrame:
     """Exact distinct counts of several columns at once: ``{output: column}``."""
     return df.groupBy(*keys).agg(*[F.count_distinct(c).alias(o) for o, c in cols.items()])
@@ -168,20 +185,22 @@ def crosstab_row_share(df: DataFrame, row: str, col: str, name: str = "row_pct",
     """Contingency table in long form with row percentages.
 
     One row per (row value, column value); with ``zero_fill`` every pair of
-    values that occur in the data appears, with 0 where none. Each row value
-    carries its counts as a map; the column domain (the distinct values of a
-    categorical column, one small array) is attached by broadcast and exploded,
-    so only the output rows are produced. Rows without a column value do not count.
+    values that occur in the data appears, with 0 where none. The column's values
+    are dealt into parts of about GRID_PART; each row value visits every part, so
+    neither side's values are ever in one place. Rows without a column value do not count.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(row, col).agg(F.count(F.lit(1)).alias(count))
+    counts = cut_lineage(counts)
+    totals = counts.groupBy(row).agg(F.sum(count).alias("__total"))
     if zero_fill:
-        per_row = counts.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(col, count))).alias("__m"))
-        domain = counts.agg(F.array_sort(F.collect_set(col)).alias("__domain"))
-        counts = join_on_keys(per_row, domain, []).select(
-            row, F.explode("__domain").alias(col), "__m"
-        ).select(row, col, F.coalesce(F.try_element_at("__m", F.col(col)), F.lit(0)).cast("long").alias(count))
-    w = Window.partitionBy(row)
-    return counts.withColumn(name, F.col(count) * 100.0 / F.sum(count).over(w))
+        domain, values = cut_lineage_counted(counts.select(col).distinct())
+        parts = max(1, -(-values // GRID_PART))
+        domain = domain.groupBy(F.pmod(F.xxhash64(col), F.lit(parts)).alias("__part")).agg(F.collect_list(col).alias("__values"))
+        visits = counts.select(row).distinct().select(row, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("__part"))
+        grid = visits.join(domain, "__part").select(row, F.explode("__values").alias(col))
+        counts = join_on_keys(grid, counts, [row, col], how="left").fillna(0, subset=[count])
+    shares = join_group_table(counts, totals, [row])
+    return shares.select(row, col, count, (F.col(count) * 100.0 / F.col("__total")).alias(name))
 
 
 def compare_distributions(df: DataFrame, segment: str, col: str, segments: Sequence[str]) -> DataFrame:

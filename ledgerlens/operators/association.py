@@ -5,46 +5,48 @@ a contingency table into a correlation: the correlation of a bivariate
 normal which, cut at the same marginal proportions, gives the same
 chi-square. It works for categorical, ordinal and interval columns alike.
 
-The heavy part, counting every (column value, target value) pair, is one
-Spark aggregation over all columns at once; interval columns are first cut
-into equal-width bins. Each resulting contingency table has at most
-bins x categories cells, so the per-column solver runs in a grouped pandas
-function on a few dozen numbers.
+The heavy part, counting every pair of values for every pair of columns, is one
+Spark aggregation; interval columns are first cut into equal-width bins. The
+chi-square of a pair is a sum over those counts, so tables are never laid out, and
+only the value frequencies of each column reach the Python solver. A column may
+have a million values.
 """
 
 from __future__ import annotations
 
-import sys
-
 import math
+import sys
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from .quantiles import join_on_keys
 
+from ..session import cut_lineage
+from .quantiles import join_group_table, join_on_keys
 
-
-def _erf(x: np.ndarray) -> np.ndarray:
-    flat = np.asarray(x, dtype=float).ravel()
-    return np.array([math.erf(v) for v in flat]).reshape(np.shape(x))
+_STEP = 1 / 1024
+_GRID = np.arange(-9.0, 9.0 + 2 * _STEP, _STEP)
+_CDF = np.array([0.5 * math.erfc(-x / math.sqrt(2)) for x in _GRID])
+_SLOPE = _STEP * np.exp(-0.5 * _GRID**2) / math.sqrt(2 * math.pi)
 
 
 def _phi_cdf(x: np.ndarray) -> np.ndarray:
-    x = np.asarray(x, dtype=float)
-    out = np.where(np.isposinf(x), 1.0, 0.0)
-    finite = np.isfinite(x)
-    out[finite] = 0.5 * (1.0 + _erf(x[finite] / math.sqrt(2.0)))
-    return out
+    """The standard normal distribution function, by cubic interpolation of a fine table (error below 1e-14)."""
+    place = (np.clip(x, -9.0, 9.0) + 9.0) / _STEP
+    i = place.astype(int)
+    t = place - i
+    rise = _CDF[i + 1] - _CDF[i]
+    return _CDF[i] + t * (_SLOPE[i] + t * (3 * rise - 2 * _SLOPE[i] - _SLOPE[i + 1] + t * (_SLOPE[i] + _SLOPE[i + 1] - 2 * rise)))
 
 
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(16)
 _PIECES = 24
+#: Value frequencies beyond this number are merged with their neighbours where the normal distribution is integrated.
+_BANDS = 200
 
 
 def _bvn_cells(row_edges: np.ndarray, col_edges: np.ndarray, rho: float) -> np.ndarray:
@@ -66,13 +68,11 @@ def _bvn_cells(row_edges: np.ndarray, col_edges: np.ndarray, rho: float) -> np.n
         a, b = max(row_edges[i], -8.0), min(row_edges[i + 1], 8.0)
         if b <= a:
             continue
-        cuts = np.linspace(a, b, _PIECES + 1)
+        cuts = np.linspace(a, b, (_PIECES if len(row_edges) <= 50 else 2) + 1)
         half = 0.5 * np.diff(cuts)
         x = (half[:, None] * _NODES[None, :] + (0.5 * (cuts[:-1] + cuts[1:]))[:, None]).ravel()
         w = (half[:, None] * _WEIGHTS[None, :]).ravel() * np.exp(-0.5 * x * x) / math.sqrt(2 * math.pi)
-        cond = np.stack(
-            [_phi_cdf((e - rho * x) / s) if np.isfinite(e) else np.full_like(x, 1.0 if e > 0 else 0.0) for e in col_edges]
-        )
+        cond = _phi_cdf((col_edges[:, None] - rho * x) / s)
         cells[i] = (np.diff(cond, axis=0) * w).sum(axis=1)
     total = cells.sum()
     return cells / total if total > 0 else cells
@@ -89,37 +89,48 @@ def _chi2(table: np.ndarray) -> float:
 
 def phik_from_table(table: np.ndarray) -> float:
     """phi-k of one contingency table (rows x columns of counts)."""
-    table = table[table.sum(axis=1) > 0][:, table.sum(axis=0) > 0]
-    r, k = table.shape
+    return phik_from_frequencies(_chi2(table), table.sum(axis=1), table.sum(axis=0))
+
+
+def phik_from_frequencies(chi2: float, rows: np.ndarray, cols: np.ndarray) -> float:
+    """phi-k of two columns from the chi-square of their contingency table and how often each of their values occurs."""
+    rows, cols = rows[rows > 0], cols[cols > 0]
+    r, k, n = len(rows), len(cols), rows.sum()
     if r < 2 or k < 2:
         return float("nan")
-    n = table.sum()
-    observed = _chi2(table)
     pedestal = (r - 1) * (k - 1)
-    if observed <= pedestal:
+    if chi2 <= pedestal:
         return 0.0
-    row_edges = np.concatenate([[-np.inf], _norm_ppf(np.cumsum(table.sum(axis=1))[:-1] / n), [np.inf]])
-    col_edges = np.concatenate([[-np.inf], _norm_ppf(np.cumsum(table.sum(axis=0))[:-1] / n), [np.inf]])
+    row_edges, col_edges = _normal_edges(rows), _normal_edges(cols)
+    full = _chi2(n * _bvn_cells(row_edges, col_edges, 1.0))
+    top = n * (min(r, k) - 1)
 
     def model(rho: float) -> float:
+        # runs from the noise pedestal to the maximum
         chi = _chi2(n * _bvn_cells(row_edges, col_edges, rho))
-        top = n * (min(r, k) - 1)
-        full = _chi2(n * _bvn_cells(row_edges, col_edges, 1.0))
-        # rescale so the model runs from the noise pedestal to the maximum
         return pedestal + (top - pedestal) * (chi / full if full > 0 else 0.0)
 
     lo, hi = 0.0, 0.9999
-    if observed >= model(hi):
+    if chi2 >= model(hi):
         return 1.0
     for _ in range(40):
         mid = (lo + hi) / 2
-        if model(mid) < observed:
+        if model(mid) < chi2:
             lo = mid
         else:
             hi = mid
     return (lo + hi) / 2
 
 
+def _normal_edges(counts: np.ndarray) -> np.ndarray:
+    """Where to cut a normal variable to get the given frequencies; rare neighbours are merged if there are too many."""
+    upto = np.cumsum(counts) / counts.sum()
+    if len(counts) > _BANDS:
+        band = np.floor(upto * _BANDS).astype(int)
+        upto = upto[np.r_[band[1:] != band[:-1], True]]
+    return np.concatenate([[-np.inf], _norm_ppf(upto[:-1]), [np.inf]])
+
+
 def _norm_ppf(p: np.ndarray) -> np.ndarray:
     from statistics import NormalDist
 
@@ -144,6 +155,37 @@ def _binned(df: DataFrame, interval_cols: Sequence[str], bins: int) -> DataFrame
     return out.drop(*[f"__min_{c}" for c in interval_cols], *[f"__max_{c}" for c in interval_cols])
 
 
+def _phik_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], interval_cols: Sequence[str], bins: int) -> DataFrame:
+    """(column_a, column_b, phik, rows) for each pair; rows without one of the two values don't count."""
+    cols = list(dict.fromkeys(c for pair in pairs for c in pair))
+    binned = _binned(df.select(*cols), [c for c in cols if c in interval_cols], bins)
+    values = [
+        F.struct(F.lit(i).alias("pair"), F.col(a).cast("string").alias("x"), F.col(b).cast("string").alias("y"))
+        for i, (a, b) in enumerate(pairs)
+    ]
+    cells = binned.select(F.inline(F.array(*values))).where("x is not null and y is not null")
+    cells = cut_lineage(cells.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).cast("double").alias("n")))
+    xs, ys = (cells.groupBy("pair", c).agg(F.sum("n").alias(f"n_{c}")) for c in "xy")
+    # chi-square is n * (sum of n_xy^2 / (n_x * n_y) - 1)
+    share = F.col("n") * F.col("n") / (F.col("n_x") * F.col("n_y"))
+    sums = join_group_table(join_group_table(cells, xs, ["pair", "x"]), ys, ["pair", "y"])
+    sums = sums.groupBy("pair").agg(F.sum("n").alias("rows"), (F.sum("n") * (F.sum(share) - 1)).alias("chi2"))
+
+    def frequencies(side: DataFrame, c: str) -> DataFrame:
+        ordered = F.array_sort(F.collect_list(F.struct(c, f"n_{c}")))
+        return side.groupBy("pair").agg(F.transform(ordered, lambda v: v[f"n_{c}"]).alias(f"{c}_counts"))
+
+    @F.pandas_udf("double")
+    def solve(chi2: pd.Series, rows: pd.Series, cols: pd.Series) -> pd.Series:
+        return pd.Series([phik_from_frequencies(*row) for row in zip(chi2, rows, cols)], dtype=float)
+
+    found = sums.join(frequencies(xs, "x"), "pair").join(frequencies(ys, "y"), "pair")
+    name = lambda side: F.array(*[F.lit(pair[side]) for pair in pairs])[F.col("pair")]
+    return found.select(
+        name(0).alias("column_a"), name(1).alias("column_b"), solve("chi2", "x_counts", "y_counts").alias("phik"), F.col("rows").cast("long").alias("rows")
+    )
+
+
 def phik_with_target(
     df: DataFrame, target: str, cols: Sequence[str], interval_cols: Sequence[str] = (), bins: int = 10
 ) -> DataFrame:
@@ -152,43 +194,15 @@ def phik_with_target(
     Missing values are dropped per pair. Output: column_name, phik, rows
     (pairs counted), rank (1 = strongest).
     """
-    cols = list(cols)
-    binned = _binned(df.select(target, *cols), [c for c in [target, *cols] if c in interval_cols], bins)
-    pairs = binned.select(
-        F.col(target).cast("string").alias("__y"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("__x")) for c in cols])),
-    ).where(F.col("__x").isNotNull() & F.col("__y").isNotNull())
-    counts = pairs.groupBy("column_name", "__x", "__y").agg(F.count(F.lit(1)).alias("__n"))
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        table = pdf.pivot_table(index="__x", columns="__y", values="__n", aggfunc="sum", fill_value=0).to_numpy(float)
-        return pd.DataFrame(
-            {"column_name": [pdf["column_name"].iloc[0]], "phik": [phik_from_table(table)], "rows": [int(pdf["__n"].sum())]}
-        )
-
-    schema = T.StructType(
-        [T.StructField("column_name", T.StringType()), T.StructField("phik", T.DoubleType()), T.StructField("rows", T.LongType())]
-    )
-    scores = counts.groupBy("column_name").applyInPandas(solve, schema)
+    scores = _phik_pairs(df, [(c, target) for c in cols], interval_cols, bins)
+    scores = scores.select(F.col("column_a").alias("column_name"), "phik", "rows")
     # one row per column: the ranking window runs over the result, not the data
     return scores.withColumn("rank", F.row_number().over(Window.orderBy(F.col("phik").desc_nulls_last(), "column_name")))
 
 
 def phik_matrix(df: DataFrame, cols: Sequence[str], interval_cols: Sequence[str] = (), bins: int = 10) -> DataFrame:
-    """phi-k for every pair of columns: one row per (column_a, column_b), column_a first in ``cols``.
-
-    Each column is paired with every later one in a single counting pass per
-    target column; every contingency table stays bins x categories small.
-    """
-    cols = list(cols)
-    parts = []
-    for i, target in enumerate(cols[:-1]):
-        scores = phik_with_target(df, target, cols[i + 1 :], interval_cols, bins)
-        parts.append(scores.select(F.lit(target).alias("column_a"), F.col("column_name").alias("column_b"), "phik", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """phi-k for every pair of columns, counted in one pass: one row per (column_a, column_b), column_a first in ``cols``."""
+    return _phik_pairs(df, list(combinations(cols, 2)), interval_cols, bins)
 
 
 # Python workers need this module's functions, not an installed copy of the

@@ -81,7 +81,8 @@ def narrow_type_exprs(df: DataFrame, cols: Sequence[str] | None = None, min_int_
     """One row per numeric column: observed range and the narrowest type that holds it.
 
     Integers get the first of tinyint, smallint, int, bigint whose signed range
-    holds both ends, but none of fewer than ``min_int_bits`` bits. Floating columns get 'float' when every value survives a
+    holds both ends, but none of fewer than ``min_int_bits`` bits; decimals with
+    fraction digits, or beyond bigint, keep their type. Floating columns get 'float' when every value survives a
     round trip through 32-bit float, else 'double'. A single aggregation pass
     computes every column's figures.
     """
@@ -100,8 +101,12 @@ def narrow_type_exprs(df: DataFrame, cols: Sequence[str] | None = None, min_int_
         lo, hi = F.col(f"{f.name}__min"), F.col(f"{f.name}__max")
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             narrow = F.when(F.col(f"{f.name}__lossy") == 0, F.lit("float")).otherwise(F.lit("double"))
+        elif isinstance(f.dataType, T.DecimalType) and f.dataType.scale > 0:
+            narrow = F.lit(f.dataType.simpleString())
         else:
             narrow = F.lit("bigint")
+            if isinstance(f.dataType, T.DecimalType):
+                narrow = F.when((lo >= -(2.0**63)) & (hi < 2.0**63), narrow).otherwise(F.lit(f.dataType.simpleString()))
             for bits in sorted((b for b in _INT_TYPES if b >= min_int_bits), reverse=True):
                 most = 2 ** (bits - 1)
                 narrow = F.when((lo >= -most) & (hi < most), F.lit(_INT_TYPES[bits])).otherwise(narrow)

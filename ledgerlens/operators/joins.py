@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .quantiles import join_on_keys
+from .quantiles import join_group_table, join_on_keys
 
 
 BROADCAST_MAX_ROWS = 2_000_000
@@ -98,12 +98,12 @@ def join_group_aggregate(
 ) -> DataFrame:
     """Attach a (filtered) per-key aggregate to the detail rows, by an aggregate and a join back.
 
-    Aggregate-and-join keeps a hot key's rows spread over tasks, unlike a window
-    partitioned by that key. Rows with a missing key get NULL, as in SQL.
+    A table of up to 100,000 groups is broadcast, so the detail rows stay where they
+    are, however uneven the groups. Rows with a missing key get NULL, as in SQL.
     """
     src = df.where(where) if where is not None else df
-    agg = src.groupBy(*keys).agg(*aggs)
-    return df.join(agg, on=list(keys), how="left")
+    agg = src.dropna(subset=list(keys)).groupBy(*keys).agg(*aggs)
+    return join_group_table(df, agg, keys, how="left")
 
 
 def convert_currency(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .quantiles import join_group_table, join_on_keys, multi_quantiles, quantiles
+from .quantiles import cumulative_counts, join_group_table, join_on_keys, multi_quantiles, quantiles, quantiles_from_counts
 
 
 @dataclass(frozen=True)
@@ -130,18 +130,18 @@ def best_percentile_band(
     percentiles). Among bands with ``min_rows``..``max_rows`` rows, the least
     sample standard deviation wins, then the lower ``low``, then ``high``.
 
-    Instead of re-scanning the data per band, the percentiles 0..100 are
-    computed once; each row gets a bucket in which values equal to a
-    percentile sit apart from values between two percentiles; moments (count,
-    sum and sum of squares of median-centred values) are summed per bucket in
-    one aggregation, and every band is a difference of two prefix sums over at
-    most ~200 bucket rows. The data is scanned twice, whatever the grid size.
+    Everything comes from one table of distinct values with running counts, so the
+    data is read once. Each value gets a bucket in which values equal to a percentile
+    sit apart from values between two percentiles; moments (count, sum and sum of
+    squares of median-centred values) are summed per bucket, and every band is a
+    difference of two running sums over at most ~200 buckets. ``median`` is the
+    interpolated median of the rows inside the band.
     """
     probs = [i / 100 for i in range(101)]
     names = [f"p{i}" for i in range(101)]
-    pct = quantiles(df, col, probs, [], "linear", names)
-    # One row read four times below: written once, so the percentile pipeline
-    # runs once and the band plan starts from a one-row scan.
+    values = cut_lineage(cumulative_counts(df, col))
+    pct = quantiles_from_counts(values, col, probs, [], "linear", names)
+    # one row that is read four times below
     pct = cut_lineage(
         pct.select(
             F.array(*[F.col(n) for n in names]).alias("__p"),
@@ -150,14 +150,14 @@ def best_percentile_band(
         )
     )
     v = F.col(col).cast("double")
-    rows = join_on_keys(df.where(v.isNotNull()).select(v.alias("__x")), pct, [])
+    rows = join_on_keys(values.select(v.alias("__x"), "n"), pct, [])
     x = F.col("__x")
     # Distinct edges E: a value equal to E[j] falls in bucket 2j+1, one strictly
     # between E[j] and E[j+1] in bucket 2j+2, so inclusive bands are bucket ranges.
     bucket = F.size(F.filter("__e", lambda e: e < x)) + F.size(F.filter("__e", lambda e: e <= x))
     d = x - F.col("__c")
     moments = rows.groupBy(bucket.alias("__b")).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum(d).alias("__s1"), F.sum(d * d).alias("__s2")
+        F.sum("n").alias("__n"), F.sum(F.col("n") * d).alias("__s1"), F.sum(F.col("n") * d * d).alias("__s2")
     )
     # prefix sums over every bucket index (at most 2 * 101 + 1 rows)
     all_b = pct.select(F.explode(F.sequence(F.lit(0), F.size("__e") * 2)).alias("__b"))
@@ -185,14 +185,20 @@ def best_percentile_band(
     s1 = F.col("__h1") - F.col("__l1")
     s2 = F.col("__h2") - F.col("__l2")
     var = (s2 - s1 * s1 / n) / (n - 1)
-    stats = bands.select("low", "high", n.cast("long").alias("rows"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("std"))
+    stats = bands.select("low", "high", F.col("__ln").alias("__before"), n.cast("long").alias("rows"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("std"))
     ok = stats.where((F.col("rows") >= min_rows) & (F.col("rows") <= max_rows) & (F.col("rows") > 1))
-    best = ok.orderBy("std", "low", "high").limit(1)
-    return join_on_keys(best, pct.select("__p"), []).select(
+    best = cut_lineage(ok.orderBy("std", "low", "high").limit(1))
+    # the one or two middle rows of the band, by their places in the whole table
+    middle = F.col("__before") + (F.col("rows") - 1) / 2.0
+    holds = lambda place: (F.col("n_below") <= place) & (place < F.col("n_below") + F.col("n"))
+    at = lambda place: F.max(F.when(holds(place), v))
+    median = join_on_keys(values, best, []).agg(((at(F.floor(middle)) + at(F.ceil(middle))) / 2).alias("median"))
+    return join_on_keys(join_on_keys(best, pct.select("__p"), []), median, []).select(
         "low",
         "high",
         "rows",
         "std",
         F.element_at("__p", F.col("low") + 1).alias("low_value"),
         F.element_at("__p", F.col("high") + 1).alias("high_value"),
+        "median",
     )

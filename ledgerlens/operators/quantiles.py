@@ -221,7 +221,7 @@ def quantiles(
     names = list(names or [f"q{i}" for i in range(len(probs))])
     cc = cumulative_counts(df, value, by, buckets=buckets)
     if len(probs) > MANY_PROBS:
-        return _many_quantiles(cc, value, probs, by, method, names)
+        return quantiles_from_counts(cc, value, probs, by, method, names)
     below, at, total, v = F.col("n_below"), F.col("n"), F.col("n_total"), F.col(value)
     aggs: list[Column] = [F.max("n_total").alias("n")]
     post: list[Column] = []
@@ -248,10 +248,10 @@ def quantiles(
     return grouped.select(*by, *post, "n")
 
 
-def _many_quantiles(
+def quantiles_from_counts(
     cc: DataFrame, value: str, probs: Sequence[float], by: list[str], method: str, names: list[str]
 ) -> DataFrame:
-    """Quantiles for a long list of probabilities from cumulative counts.
+    """Quantiles for a long list of probabilities from the result of ``cumulative_counts``.
 
     Each distinct value emits only the probabilities whose target rank falls
     on it (a filtered array, exploded), so the plan holds one expression per
@@ -320,14 +320,40 @@ def mid_rank_pct(df: DataFrame, value: str, by: Sequence[str] = (), name: str =
 
     ``(values below + (ties + 1) / 2) / non-missing count``; a missing value
     gets NULL. Every input row is kept.
+
+    The edges of about equally large value ranges are rows' own values. Rows that
+    equal an edge, so all rows of a very common value, need only the counts of the
+    ranges below; they and missing values stay where they are. The rest is ranked
+    inside its range, which no common value can fill.
     """
     by = list(by)
-    cc = cumulative_counts(df, value, by).select(
-        *by,
-        value,
-        ((F.col("n_below") + (F.col("n") + 1) / 2.0) / F.col("n_total")).alias(name),
+    rows, total = cut_lineage_counted(df)
+    present, buckets = _finite(rows, value), buckets_for(total)
+    if isinstance(rows.schema[value].dataType, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)):
+        probs = [i / buckets for i in range(1, buckets)]
+        accuracy = max(SKETCH_ACCURACY, ACCURACY_PER_BUCKET * buckets)
+        edges = rows.where(present).groupBy(*by).agg(F.percentile_approx(value, probs, accuracy).alias("__edges"))
+    else:
+        edges = _sampled_edges(rows.where(present), value, by, buckets, total)
+    placed = _assign_bucket(join_group_table(rows, edges, by, how="left"), value, "__edges", buckets)
+    on_edge = F.coalesce(F.get("__edges", F.col("__bucket")) == F.col(value), F.lit(False))
+    placed = placed.withColumn("__range", F.when(present, 2 * F.col("__bucket") + on_edge.cast("int"))).drop("__edges", "__bucket")
+
+    sizes = placed.where(present).groupBy(*by, "__range").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(
+        *by, "__range", "__size",
+        F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__below"),
+        F.sum("__size").over(Window.partitionBy(*by)).alias("__all"),
     )
-    return join_on_keys(df, cc, [*by, value], how="left")
+    placed = join_group_table(placed, sizes, [*by, "__range"], how="left")
+    inside = present & (F.col("__range") % 2 == 0)
+    order = Window.partitionBy(*by, "__range").orderBy(value)
+    # the first and the last place among the ties
+    places = F.rank().over(order) + F.count(F.lit(1)).over(order.rangeBetween(Window.unboundedPreceding, 0))
+    ranked = placed.where(inside).withColumn(name, (F.col("__below") + places / 2.0) / F.col("__all"))
+    settled = placed.where(~inside).withColumn(name, (F.col("__below") + (F.col("__size") + 1) / 2.0) / F.col("__all"))
+    return settled.unionByName(ranked).drop("__range", "__size", "__below", "__all")
 
 
 def quantile_bins(df: DataFrame, value: str, q: int = 4, by: Sequence[str] = ()) -> DataFrame:

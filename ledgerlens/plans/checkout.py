@@ -20,7 +20,7 @@ from ..operators.stats import (
     size_over_baseline,
     ztest_from_counts,
 )
-from ..session import shared_stage
+from ..session import cut_lineage, shared_stage
 from ..sources import SCHEMAS, publish, read_latest, read_table, scan_csv_zip, table_paths, warehouse_path, write_table
 
 log = logging.getLogger(__name__)
@@ -166,9 +166,8 @@ class ConversionRun:
 
 def run_conversion_experiment(spark: SparkSession, base_dir: str, out_dir: str) -> ConversionRun:
     """Write the per-arm conversion table and the removed users under ``out_dir``; return the test."""
-    actions, participants = read_table(spark, base_dir, "test_actions"), read_table(spark, base_dir, "test_participants")
-    horizon = _horizon(actions, participants)
-    result = conversion_experiment(horizon)
+    participants = read_table(spark, base_dir, "test_participants")
+    result = cut_lineage(conversion_experiment(_shared_horizon(spark, base_dir)))
     per_arm = result.select(
         F.inline(
             F.array(

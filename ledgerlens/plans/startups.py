@@ -111,13 +111,8 @@ def typical_funding(rounds: DataFrame, min_share: float = 0.45, max_share: float
     of the companies inside it.
     """
     funded, n = cut_lineage_counted(target_companies(rounds).where(F.col("funding_total") > 0).select("funding_total"))
-    # one row, read twice below: written once so the band search runs once
-    band = cut_lineage(best_percentile_band(funded, "funding_total", int(min_share * n), int(max_share * n)))
-    inside = join_on_keys(funded, band.select("low_value", "high_value"), []).where(
-        F.col("funding_total").between(F.col("low_value"), F.col("high_value"))
-    )
-    med = median(inside, "funding_total", name="median_funding").drop("n")
-    return join_on_keys(band, med, [], how="left")
+    band = best_percentile_band(funded, "funding_total", int(min_share * n), int(max_share * n))
+    return band.withColumnRenamed("median", "median_funding")
 
 
 def token_price_acquisitions(rounds: DataFrame, acquisitions: DataFrame) -> DataFrame:

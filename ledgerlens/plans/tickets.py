@@ -21,7 +21,7 @@ from ..functions.scalar import (
     ratio,
     str_collapse_spaces,
 )
-from ..operators.aggregates import boxplot_stats, filter_repeat_entities, histogram, period_change, value_counts
+from ..operators.aggregates import boxplot_stats, count_distinct_ids, filter_repeat_entities, histogram, period_change, value_counts
 from ..operators.cleaning import dedup_keep_first, sample_per_group
 from ..operators.joins import broadcast_if_small, convert_currency
 from ..operators.outliers import keep_at_most
@@ -29,7 +29,7 @@ from ..operators.quantiles import join_on_keys, quantiles
 from ..operators.profiling import describe_numeric
 from ..operators.ranking import arg_extreme
 from ..operators.stats import mann_whitney_u
-from ..session import shared_stage
+from ..session import cut_lineage, shared_stage
 from ..sources import publish, read_latest, read_table, table_paths, write_table
 
 SUMMER, AUTUMN = "лето", "осень"
@@ -60,8 +60,6 @@ class OrderStages:
     tickets_trimmed: DataFrame
     deduplicated: DataFrame
     cleaned: DataFrame
-    revenue_limit: DataFrame
-    tickets_limit: DataFrame
 
 
 def _events_filled(events: DataFrame) -> DataFrame:
@@ -74,22 +72,33 @@ def _events_filled(events: DataFrame) -> DataFrame:
     )
 
 
-def order_stages(orders: DataFrame, events: DataFrame, rates: DataFrame) -> OrderStages:
-    """The cleaning pipeline, stage by stage.
+def _known_currency(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("currency_code").isin(CURRENCIES))
+
+
+def order_limits(orders: DataFrame) -> DataFrame:
+    """(currency_code, revenue_limit, tickets_limit): the 99th percentiles that ``order_stages`` trims at.
+
+    The ticket limit is the same for all currencies and comes from the orders within the revenue limits.
+    """
+    base = _known_currency(orders)
+    revenue = quantiles(base, "revenue", [0.99], ["currency_code"], "linear", ["revenue_limit"]).drop("n")
+    trimmed = keep_at_most(base, "revenue", revenue, ["currency_code"])
+    return join_on_keys(revenue, quantiles(trimmed, "tickets_count", [0.99], [], "linear", ["tickets_limit"]).drop("n"), [], "left")
+
+
+def order_stages(orders: DataFrame, events: DataFrame, rates: DataFrame, limits: DataFrame | None = None) -> OrderStages:
+    """The cleaning pipeline, stage by stage; ``limits`` are those of ``order_limits`` if they are known already.
 
     Event columns depend only on ``event_id`` (the catalog has one row per
     event), so the catalog is joined after the order rows are trimmed and
     de-duplicated: the same result as joining first, with a smaller join and a
     narrower de-duplication key.
     """
-    base = orders.withColumns(
-        {"cinema_circuit": F.lower("cinema_circuit"), "service_name": F.lower("service_name")}
-    ).where(F.col("currency_code").isin(CURRENCIES))
-    # the two percentile limits (one row per currency, then one row), kept for the audit
-    revenue_limit = quantiles(base, "revenue", [0.99], ["currency_code"], "linear", ["revenue_limit"]).drop("n")
-    revenue_trimmed = keep_at_most(base, "revenue", revenue_limit, ["currency_code"])
-    tickets_limit = quantiles(revenue_trimmed, "tickets_count", [0.99], [], "linear", ["tickets_limit"]).drop("n")
-    tickets_trimmed = keep_at_most(revenue_trimmed, "tickets_count", tickets_limit, [])
+    limits = cut_lineage(order_limits(orders)) if limits is None else limits
+    base = _known_currency(orders).withColumns({"cinema_circuit": F.lower("cinema_circuit"), "service_name": F.lower("service_name")})
+    revenue_trimmed = keep_at_most(base, "revenue", limits.select("currency_code", "revenue_limit"), ["currency_code"])
+    tickets_trimmed = keep_at_most(revenue_trimmed, "tickets_count", limits.agg(F.max("tickets_limit").alias("tickets_limit")), [])
     keys = [c for c in ORDER_COLUMNS if c != "order_id"]
     deduplicated = dedup_keep_first(tickets_trimmed, keys, ["order_id"])
 
@@ -112,7 +121,7 @@ def order_stages(orders: DataFrame, events: DataFrame, rates: DataFrame) -> Orde
             "season": date_season("created_dt_msk"),
         }
     ).select(*ORDER_COLUMNS, *EVENT_COLUMNS, "revenue_rub", "one_ticket_revenue_rub", "month", "season")
-    return OrderStages(orders, revenue_trimmed, tickets_trimmed, deduplicated, cleaned, revenue_limit, tickets_limit)
+    return OrderStages(orders, revenue_trimmed, tickets_trimmed, deduplicated, cleaned)
 
 
 def prepare_orders(orders: DataFrame, events: DataFrame, rates: DataFrame) -> DataFrame:
@@ -152,27 +161,19 @@ def load_orders(spark: SparkSession, base_dir: str, out_path: str) -> OrderLoadR
     return OrderLoadReport([(n, counts[i], counts[i + 1]) for i, n in enumerate(names)])
 
 
-def order_cleaning_audit(orders: DataFrame, events: DataFrame, rates: DataFrame) -> DataFrame:
+def order_cleaning_audit(orders: DataFrame, limits: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Rows removed by each step of ``prepare_orders``, as a count and a percent of the rows before it.
 
-    Each raw order is flagged once with the steps it passes (its currency's
-    revenue limit, then the ticket limit), so the rows before and after both
-    trims come from one pass over the orders; the de-duplicated rows are
-    counted in a second.
+    ``limits`` and ``cleaned`` are what the cleaning wrote, so one pass over the raw orders,
+    which flags the steps that each order passes, is all that is left to do.
     """
-    stages = order_stages(orders, events, rates)
-    flagged = join_on_keys(
-        join_on_keys(orders.select("currency_code", "revenue", "tickets_count"), stages.revenue_limit, ["currency_code"], "left"),
-        stages.tickets_limit,
-        [],
-        "left",
-    )
-    revenue_ok = F.col("currency_code").isin(CURRENCIES) & (F.col("revenue") <= F.col("revenue_limit"))
+    flagged = join_on_keys(orders.select("currency_code", "revenue", "tickets_count"), F.broadcast(limits), ["currency_code"], "left")
+    revenue_ok = F.col("revenue") <= F.col("revenue_limit")
     tickets_ok = revenue_ok & (F.col("tickets_count") <= F.col("tickets_limit"))
     counts = flagged.agg(
         F.count(F.lit(1)).alias("raw"), F.count_if(revenue_ok).alias("revenue_kept"), F.count_if(tickets_ok).alias("tickets_kept")
     )
-    counts = join_on_keys(counts, stages.deduplicated.agg(F.count(F.lit(1)).alias("unique_kept")), [])
+    counts = join_on_keys(counts, cleaned.agg(F.count(F.lit(1)).alias("unique_kept")), [])
     steps = [
         ("currency and revenue trim", "raw", "revenue_kept"),
         ("ticket trim", "revenue_kept", "tickets_kept"),
@@ -287,12 +288,14 @@ def weekday_kpis(cleaned: DataFrame) -> DataFrame:
 
 
 def _leader_metrics(autumn: DataFrame, key: str) -> DataFrame:
-    return autumn.groupBy(key).agg(
-        F.count_distinct("event_id").alias("events"),
-        F.count(F.lit(1)).alias("orders"),
-        F.count_distinct("user_id").alias("users"),
-        F.sum("revenue_rub").alias("revenue_rub"),
-    )
+    """Events, orders, users and revenue per value of ``key``.
+
+    Orders shrink to one row a user before they move, events to bitmaps of their numbers.
+    """
+    users = autumn.groupBy(key, "user_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue_rub").alias("revenue_rub"))
+    figures = users.groupBy(key).agg(F.sum("orders").alias("orders"), F.count("user_id").alias("users"), F.sum("revenue_rub").alias("revenue_rub"))
+    events = count_distinct_ids(autumn, [key], "event_id", "events")
+    return join_on_keys(events, figures, [key]).select(key, "events", "orders", "users", "revenue_rub")
 
 
 def _leader_totals(autumn: DataFrame) -> DataFrame:
@@ -362,9 +365,11 @@ def device_hypotheses(cleaned: DataFrame, clean: bool = True) -> DataFrame:
         .unionByName(gaps.select(F.lit("days_between_orders").alias("hypothesis"), "device", "value"))
     )
     res = mann_whitney_u(tests, "value", "device", "mobile", "desktop", "greater", by=["hypothesis"])
-    return res.select(
-        "hypothesis", F.col("n_a").alias("n_mobile"), F.col("n_b").alias("n_desktop"), "u_stat", "p_value", "reject"
-    )
+    # both hypotheses are reported, also without any matching order
+    names = F.explode(F.array(F.lit("orders_per_user"), F.lit("days_between_orders"))).alias("hypothesis")
+    res = cleaned.sparkSession.range(1).select(names).join(res, "hypothesis", "left")
+    size = lambda c: F.coalesce(c, F.lit(0))
+    return res.select("hypothesis", size("n_a").alias("n_mobile"), size("n_b").alias("n_desktop"), "u_stat", "p_value", "reject")
 
 
 def unmatched_event_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
@@ -442,9 +447,14 @@ def _raw(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, Data
     )
 
 
+def _limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The limits of the order cleaning, written once per application."""
+    return shared_stage(spark, "order_limits", table_paths(base_dir, "ticket_orders"), lambda: order_limits(read_table(spark, base_dir, "ticket_orders")))
+
+
 def _cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned orders, written once per application: every report reads them, several times."""
-    return shared_stage(spark, "cleaned_orders", table_paths(base_dir, "ticket_orders", "event_catalog", "currency_rates"), lambda: prepare_orders(*_raw(spark, base_dir)))
+    return shared_stage(spark, "cleaned_orders", table_paths(base_dir, "ticket_orders", "event_catalog", "currency_rates"), lambda: order_stages(*_raw(spark, base_dir), _limits(spark, base_dir)).cleaned)
 
 
 def prepare_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -453,7 +463,7 @@ def prepare_orders_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_cleaning_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return order_cleaning_audit(*_raw(spark, base_dir))
+    return order_cleaning_audit(read_table(spark, base_dir, "ticket_orders"), _limits(spark, base_dir), _cleaned(spark, base_dir))
 
 
 def convert_order_currency_job(spark: SparkSession, base_dir: str) -> DataFrame:

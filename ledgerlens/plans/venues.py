@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from ..operators.quantiles import join_on_keys, quantiles
 from ..session import shared_stage
 from ..sources import publish, read_latest, read_table, table_paths, write_table
 
+log = logging.getLogger(__name__)
+
 # Text the venue table uses for unknown opening hours, and for round-the-clock opening.
 HOURS_UNKNOWN = "Нет информации"
 HOURS_24_7 = "ежедневно, круглосуточно"
@@ -48,6 +51,9 @@ class VenueLoadReport:
     def duplicates_removed(self) -> int:
         return self.rows_in - self.rows_out
 
+    def __str__(self) -> str:
+        return f"{self.duplicates_removed} of {self.rows_in} rows repeat another venue"
+
 
 def load_venues(spark: SparkSession, base_dir: str, out_path: str) -> VenueLoadReport:
     """De-duplicate the venue table and write it to ``out_path`` (a rerun replaces the output)."""
@@ -168,7 +174,9 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def venue_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the warehouse table ``venues`` without repeated venues and return it."""
-    return publish(_clean(spark, base_dir), "venues")
+    table = publish(_clean(spark, base_dir), "venues")
+    log.info("venues: %s", VenueLoadReport(read_table(spark, base_dir, "venues").count(), table.count()))
+    return table
 
 
 def venue_category_shares_job(spark: SparkSession, base_dir: str) -> DataFrame:

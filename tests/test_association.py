@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from ledgerlens.operators.association import phik_from_table, phik_with_target
+from ledgerlens.operators.association import phik_from_table, phik_matrix, phik_with_target
 from ledgerlens.plans import venues
 
 
@@ -40,3 +41,17 @@ def test_rating_drivers_runs(spark, sf_dir):
     rows = venues.rating_phik_drivers_job(spark, sf_dir).collect()
     assert {r.column_name for r in rows} == set(venues.PHIK_COLUMNS)
     assert all(r.phik is None or np.isnan(r.phik) or 0.0 <= r.phik <= 1.0 for r in rows)
+
+
+@pytest.mark.parametrize("rho", [0.1, 0.5, 0.9])
+def test_phik_of_a_halved_normal_is_its_correlation(rho):
+    # two correlated normals cut at their medians: both are above with probability 1/4 + asin(rho) / (2 pi)
+    both = 0.25 + np.arcsin(rho) / (2 * np.pi)
+    table = np.array([[both, 0.5 - both], [0.5 - both, both]]) * 1e9
+    assert abs(phik_from_table(table) - rho) < 1e-4
+
+
+def test_phik_of_columns_with_very_many_values(spark):
+    df = spark.range(60_000).selectExpr("id AS key", "id % 20000 AS wide", "id % 4 AS narrow", "hash(id) % 3 AS noise")
+    got = {(r.column_a, r.column_b): r.phik for r in phik_matrix(df, ["wide", "narrow", "noise"]).collect()}
+    assert got["wide", "narrow"] == 1.0 and got["narrow", "noise"] < 0.1 and len(got) == 3

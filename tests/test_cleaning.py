@@ -219,6 +219,13 @@ def test_zipped_csv_keeps_every_text(spark, tmp_path):
     assert {r["at"].astimezone(dt.UTC) for r in rows} == {dt.datetime(2020, 12, 1, 21, 30, 0, 123456, dt.UTC)}
 
 
+def test_downcast_leaves_fractions_of_decimals(spark):
+    df = spark.sql("SELECT 1.25BD AS a, 7BD AS b, CAST('12345678901234567890123' AS decimal(30,0)) AS c")
+    out = C.downcast_numeric(df)
+    assert [t for _, t in out.dtypes] == ["decimal(3,2)", "tinyint", "decimal(30,0)"]
+    assert str(out.collect()[0].a) == "1.25"
+
+
 def test_downcast_stops_at_the_least_width(spark):
     df = spark.createDataFrame([(1, 2**40)], "a long, b long")
     assert [t for _, t in C.downcast_numeric(df, min_int_bits=32).dtypes] == ["int", "bigint"]

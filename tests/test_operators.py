@@ -314,3 +314,30 @@ def test_rank_sum_keeps_pinned_keys(spark):
     df = spark.createDataFrame([(k, float(10 - i), float(10 - i)) for i, k in enumerate("abcdef")], "k string, m double, s double")
     rows = R.rank_sum(df, "k", ["m", "s"], 2, pinned=["e", "a"]).collect()
     assert [(r.k, r.rank_sum) for r in rows] == [("a", 2), ("b", 4), ("e", 10)]
+
+
+def test_duplicates_of_nested_and_other_key_sets(spark):
+    rows = [(1, "a", None), (1, "a", None), (1, "b", 2), (None, "b", 2), (None, None, 3), (2, "a", 3)]
+    df = spark.createDataFrame(rows, "x int, y string, z int")
+    sets = {"all": ["x", "y", "z"], "xy": ["y", "x"], "x": ["x"], "z": ["z"], "yz": ["y", "z"]}
+    expected = {name: len({tuple(r["xyz".index(k)] for k in keys) for r in rows}) for name, keys in sets.items()}
+    got = P.profile_duplicates(df, sets).collect()
+    assert [r["key_set"] for r in got] == list(sets)
+    assert {r["key_set"]: r["distinct_keys"] for r in got} == expected
+    assert all(r["rows"] == 6 and r["surplus"] == 6 - r["distinct_keys"] for r in got)
+    assert {r["distinct_keys"] for r in P.profile_duplicates(df.limit(0), sets).collect()} == {0}
+    assert "Expand" not in P.profile_duplicates(df, sets)._jdf.queryExecution().toString()
+
+
+def test_crosstab_of_many_values_is_zero_filled(spark, monkeypatch):
+    monkeypatch.setattr(A, "GRID_PART", 7)
+    rows = [(["r", "s", None][i % 3], f"text {i % 50}") for i in range(120)]
+    got = {(r["r"], r["c"]): (r["rows"], r["row_pct"]) for r in A.crosstab_row_share(spark.createDataFrame(rows, "r string, c string"), "r", "c").collect()}
+    assert len(got) == 150
+    assert all(got[key] == (rows.count(key), rows.count(key) * 100.0 / 40) for key in got)
+
+
+def test_distinct_ids_by_bitmaps(spark):
+    rows = [("a", i * 7919 % 100_000 - 5) for i in range(500)] * 2 + [("b", None), (None, 32768), (None, 32769), (None, 0), (None, -1)]
+    df = spark.createDataFrame(rows, "k string, id long")
+    assert {r.k: r.n for r in A.count_distinct_ids(df, ["k"], "id", "n").collect()} == {"a": 500, "b": 0, None: 4}

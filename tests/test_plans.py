@@ -19,7 +19,7 @@ JOBS = sorted(
 )
 # Reports whose last step runs Python on aggregated rows: p-values and the phi-k solver.
 PYTHON_ALLOWED = {
-    "checkout.conversion_experiment_job", "checkout.checkout_conversion_by_device_job", "feed.session_experiment_job",
+    "checkout.checkout_conversion_by_device_job", "feed.session_experiment_job",
     "feed.feed_good_share_by_region_job", "feed.feed_daily_users_ttest_job", "tickets.device_hypotheses_job",
     "venues.rating_phik_drivers_job",
 }

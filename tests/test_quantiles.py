@@ -99,3 +99,20 @@ def test_many_ranges_stay_exact(frame, monkeypatch):
     for g, sub in pdf.groupby("g", dropna=False):
         key = None if pd.isna(g) else int(g)
         assert np.allclose(sub.v.dropna().quantile(probs).values, [out[key][f"q{i}"] for i in range(len(probs))])
+
+
+@pytest.mark.parametrize("kind", ["double", "string"])
+def test_pct_rank_with_common_values_and_groups(spark, kind):
+    rng = np.random.default_rng(3)
+    values = np.where(rng.random(4000) < 0.4, 7.0, rng.integers(0, 900, 4000).astype(float))
+    frame = pd.DataFrame({"g": rng.choice(["a", "b"], 4000), "v": values})
+    frame.loc[::9, "v"] = np.nan
+    frame["v"] = frame["v"] if kind == "double" else frame["v"].map(lambda x: None if np.isnan(x) else f"{x:05.0f}")
+    expected = frame.assign(p=frame.groupby("g")["v"].rank(pct=True))
+    df = spark.createDataFrame([(i, g, None if v is None or v != v else v) for i, (g, v) in enumerate(zip(frame["g"], frame["v"]))], f"i int, g string, v {kind}")
+    ranked = Q.window_pct_rank(df, "v", ["g"])
+    got = {r.i: r.pct_rank for r in ranked.collect()}
+    assert len(got) == 4000
+    assert all((got[i] is None and p != p) or abs(got[i] - p) < 1e-12 for i, p in enumerate(expected["p"]))
+    joins = [line for line in ranked._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("v#" in line for line in joins)

@@ -5,6 +5,7 @@ import pytest
 
 from ledgerlens.operators.outliers import best_percentile_band
 from ledgerlens.plans import startups
+from ledgerlens.sources import read_table
 from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -85,9 +86,14 @@ def test_band_search_equals_brute_force(spark):
     assert math.isclose(got.std, std, rel_tol=1e-6)
 
 
-def test_typical_funding_runs(spark, sf_dir):
+def test_typical_funding_equals_brute_force(spark, sf_dir):
     row = startups.typical_funding_job(spark, sf_dir).collect()[0]
-    assert row.low_value <= row.median_funding <= row.high_value
+    funded = startups.target_companies(read_table(spark, sf_dir, "company_rounds")).where("funding_total > 0")
+    values = [r.funding_total for r in funded.select("funding_total").collect()]
+    std, low, high = _brute_band(values, int(0.45 * len(values)), int(0.70 * len(values)))
+    assert (row.low, row.high) == (low, high) and math.isclose(row.std, std, rel_tol=1e-6)
+    inside = [v for v in values if np.percentile(values, low) <= v <= np.percentile(values, high)]
+    assert row.rows == len(inside) and math.isclose(row.median_funding, np.median(inside))
 
 
 def test_profile_counts_each_source_alone(spark):

@@ -90,3 +90,14 @@ def test_order_cleaning_audit_adds_up(spark, sf_dir):
     assert trim.rows_after == tick.rows_before and tick.rows_after == dup.rows_before
     assert dup.rows_after == tickets.prepare_orders_job(spark, sf_dir).count()
     assert all(r.removed >= 0 for r in rows.values()) and dup.removed > 0
+
+
+def test_device_hypotheses_without_orders_are_reported(spark, sf_dir):
+    none = tickets.prepare_orders_job(spark, sf_dir).limit(0)
+    rows = sorted(map(tuple, tickets.device_hypotheses(none).collect()))
+    assert rows == [("days_between_orders", 0, 0, None, None, None), ("orders_per_user", 0, 0, None, None, None)]
+
+
+def test_leaderboards_do_not_multiply_rows(spark, sf_dir):
+    for job in (tickets.region_leaderboard_job, tickets.partner_leaderboard_job):
+        assert "Expand" not in job(spark, sf_dir)._jdf.queryExecution().toString()
