@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import ratio, round_half_up
-from ..operators.quantiles import join_on_keys, median
+from ..operators.quantiles import join_group_table, join_on_keys, median
+from ..session import cut_lineage
 from ..sources import read_table
 
 
@@ -91,6 +92,25 @@ def item_popularity(purchases: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def item_companions(purchases: DataFrame, k: int = 5) -> DataFrame:
+    """For each item the ``k`` others that most of its buyers bought too.
+
+    Ties go to the companion with fewer buyers, then by name. Purchases shrink to one row
+    for each player and item before players' items meet, so a player adds at most one
+    pair for every two items of the catalogue, however much they buy.
+    """
+    owned = cut_lineage(purchases.where(F.col("amount") > 0).select("id", "game_items").distinct())
+    buyers = owned.groupBy("game_items").agg(F.count(F.lit(1)).alias("buyers"))
+    other = owned.select("id", F.col("game_items").alias("companion"))
+    pairs = owned.join(other, "id").where("game_items <> companion").groupBy("game_items", "companion").agg(F.count(F.lit(1)).alias("common_buyers"))
+    pairs = join_group_table(pairs, buyers.toDF("companion", "__others"), ["companion"])
+    order = Window.partitionBy("game_items").orderBy(F.desc("common_buyers"), "__others", "companion")
+    best = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return join_group_table(best, buyers, ["game_items"]).select(
+        "game_items", "companion", "rank", "buyers", "common_buyers", (F.col("common_buyers") / F.col("buyers")).alias("buyer_share")
+    )
+
+
 def segment_monetization(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per race: players, purchasers, payer share among buyers, orders and spend per purchaser, mean order.
 
@@ -143,6 +163,10 @@ def item_popularity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_popularity(read_table(spark, base_dir, "player_purchases"))
 
 
+def item_companions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return item_companions(read_table(spark, base_dir, "player_purchases"))
+
+
 def segment_monetization_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_monetization(
         read_table(spark, base_dir, "player_accounts"), read_table(spark, base_dir, "player_purchases")
@@ -211,3 +235,16 @@ SELECT race, players, purchasers,
        CAST(round(CAST(spend / nullif(purchasers, 0) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS spend_per_purchaser
 FROM per_race
 """
+
+ITEM_COMPANIONS_SQL = """
+WITH owned AS (SELECT DISTINCT id, game_items FROM player_purchases WHERE amount > 0),
+sizes AS (SELECT game_items, count(*) AS buyers FROM owned GROUP BY 1),
+pairs AS (
+    SELECT a.game_items, b.game_items AS companion, count(*) AS common_buyers
+    FROM owned a JOIN owned b ON a.id = b.id AND a.game_items <> b.game_items GROUP BY 1, 2
+)
+SELECT p.game_items, p.companion, s.buyers, p.common_buyers, p.common_buyers / s.buyers AS buyer_share,
+       CAST(row_number() OVER (PARTITION BY p.game_items ORDER BY p.common_buyers DESC, o.buyers, p.companion) AS INTEGER) AS rank
+FROM pairs p JOIN sizes s ON s.game_items = p.game_items JOIN sizes o ON o.game_items = p.companion
+QUALIFY rank <= 5
+"""

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.chains import chain_ends
 from ..operators.outliers import best_percentile_band, iqr_fences, trim_iqr
 from ..operators.profiling import join_key_fanout, nullity_distance
-from ..operators.quantiles import join_on_keys, median, mid_rank_pct, quantile_bins
+from ..operators.quantiles import join_on_keys, mid_rank_pct, quantile_bins
 from ..operators.ranking import rank_sum
 from ..operators.sets import key_overlap
 from ..session import cut_lineage, cut_lineage_counted
@@ -255,6 +256,21 @@ def staff_education_table(people: DataFrame, education: DataFrame) -> DataFrame:
     )
 
 
+def ultimate_owners(acquisitions: DataFrame) -> DataFrame:
+    """Who finally owns each bought company, over any number of owners that were bought themselves.
+
+    A company's owner is the buyer of its latest acquisition (an undated one counts as the
+    earliest, ties go to the greatest id). Companies that own each other in a ring have no
+    final owner; the ring's smallest id stands for it.
+    """
+    latest = F.max_by("acquiring_company_id", F.struct("acquired_at", "id"))
+    owners = cut_lineage(acquisitions.groupBy("acquired_company_id").agg(latest.alias("owner_id")))
+    ends = chain_ends(owners.select(F.col("acquired_company_id").alias("node"), F.col("owner_id").alias("next")))
+    return owners.join(ends, F.col("acquired_company_id") == F.col("node")).select(
+        F.col("acquired_company_id").alias("company_id"), "owner_id", F.col("end").alias("ultimate_owner_id"), F.col("steps").cast("int").alias("steps"), "in_ring"
+    )
+
+
 def _rounds(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "company_rounds")
 
@@ -300,6 +316,10 @@ def rounds_by_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rounds_by_status(*_both(spark, base_dir))
 
 
+def ultimate_owners_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ultimate_owners(read_table(spark, base_dir, "acquisitions"))
+
+
 def company_key_overlap_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return company_key_overlap(*_both(spark, base_dir))
 
@@ -461,3 +481,21 @@ def _nullity_sql() -> str:
 
 # Reference SQL (DuckDB): one SELECT per pair of company_rounds columns.
 COMPANY_NULLITY_DISTANCE_SQL = _nullity_sql()
+
+ULTIMATE_OWNERS_SQL = """
+WITH RECURSIVE owners AS (
+    SELECT acquired_company_id AS company_id, acquiring_company_id AS owner_id FROM acquisitions
+    QUALIFY row_number() OVER (PARTITION BY acquired_company_id ORDER BY acquired_at DESC NULLS LAST, id DESC) = 1
+),
+walk AS (
+    SELECT company_id, [owner_id] AS way FROM owners
+    UNION ALL
+    SELECT w.company_id, list_append(w.way, o.owner_id) FROM walk w JOIN owners o ON o.company_id = w.way[-1]
+    WHERE NOT list_contains(w.way, o.owner_id)
+),
+whole AS (SELECT company_id, arg_max(way, len(way)) AS way FROM walk GROUP BY company_id)
+SELECT w.company_id, w.way[1] AS owner_id, o.owner_id IS NOT NULL AS in_ring,
+       CASE WHEN o.owner_id IS NULL THEN w.way[-1] ELSE list_min(w.way[list_position(w.way, o.owner_id):]) END AS ultimate_owner_id,
+       CASE WHEN o.owner_id IS NULL THEN CAST(len(w.way) AS INTEGER) END AS steps
+FROM whole w LEFT JOIN owners o ON o.company_id = w.way[-1]
+"""

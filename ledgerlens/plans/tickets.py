@@ -9,6 +9,7 @@ works.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from ..operators.stats import mann_whitney_u
 from ..session import cut_lineage, shared_stage
 from ..sources import publish, read_latest, read_table, table_paths, write_table
 
+CUBE_DIMENSIONS = ["month", "region_name", "event_type_main", "device_type_canonical"]
 SUMMER, AUTUMN = "лето", "осень"
 CURRENCIES = ["rub", "kzt"]
 FOREIGN_CURRENCY = "kzt"
@@ -340,6 +342,26 @@ def partner_leaderboard(cleaned: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def ticket_dashboard_cube(cleaned: DataFrame) -> DataFrame:
+    """Orders, users and revenue for every choice of month, region, event type and device, all of them included.
+
+    A dimension that a row does not look at is NULL. Orders shrink to one row for each user
+    and finest combination first; only those rows are copied for the 16 choices, and users
+    are counted as rows, so no set of users is ever held.
+    """
+    figures = {"orders": F.sum("orders"), "revenue_rub": F.sum("revenue_rub"), "__priced": F.sum("__priced")}
+    added = [column.alias(name) for name, column in figures.items()]
+    finest = cleaned.groupBy(*CUBE_DIMENSIONS, "user_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue_rub").alias("revenue_rub"), F.count("revenue_rub").alias("__priced")
+    )
+    choices = [[*chosen, "user_id"] for n in range(len(CUBE_DIMENSIONS) + 1) for chosen in combinations(CUBE_DIMENSIONS, n)]
+    users = finest.groupingSets(choices, *CUBE_DIMENSIONS, "user_id").agg(F.grouping_id().alias("__choice"), *added)
+    cube = users.groupBy("__choice", *CUBE_DIMENSIONS).agg(*added, F.count("user_id").alias("users"))
+    return cube.select(
+        *CUBE_DIMENSIONS, "orders", "users", "revenue_rub", F.try_divide("revenue_rub", "__priced").alias("revenue_per_order")
+    )
+
+
 def device_hypotheses(cleaned: DataFrame, clean: bool = True) -> DataFrame:
     """Mann-Whitney tests that mobile users order more often and wait longer between orders.
 
@@ -502,6 +524,11 @@ def partner_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return partner_leaderboard(_cleaned(spark, base_dir))
 
 
+def ticket_dashboard_cube_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the warehouse table ``ticket_dashboard`` and return it."""
+    return publish(ticket_dashboard_cube(_cleaned(spark, base_dir)), "ticket_dashboard")
+
+
 def device_hypotheses_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return device_hypotheses(_cleaned(spark, base_dir))
 
@@ -744,3 +771,9 @@ SELECT column_name, lower(trim(regexp_replace(raw, '\\s+', ' ', 'g'))) AS normal
        count(*) AS events
 FROM l WHERE raw IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT raw) > 1
 """
+
+TICKET_DASHBOARD_CUBE_SQL = f"""
+SELECT month, region_name, event_type_main, device_type_canonical, count(*) AS orders, count(DISTINCT user_id) AS users,
+       sum(revenue_rub) AS revenue_rub, avg(revenue_rub) AS revenue_per_order
+FROM ({_CLEAN_SQL}) GROUP BY CUBE (month, region_name, event_type_main, device_type_canonical)
+"""

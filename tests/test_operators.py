@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -20,6 +21,7 @@ from ledgerlens.operators import ranking as R
 from ledgerlens.operators import sets as U
 from ledgerlens.operators import stats as X
 from ledgerlens.operators.association import phik_matrix
+from ledgerlens.operators.chains import chain_ends
 
 ROWS = [
     ("u1", "A", "x", 10.0, 1),
@@ -341,3 +343,22 @@ def test_distinct_ids_by_bitmaps(spark):
     rows = [("a", i * 7919 % 100_000 - 5) for i in range(500)] * 2 + [("b", None), (None, 32768), (None, 32769), (None, 0), (None, -1)]
     df = spark.createDataFrame(rows, "k string, id long")
     assert {r.k: r.n for r in A.count_distinct_ids(df, ["k"], "id", "n").collect()} == {"a": 500, "b": 0, None: 4}
+
+
+def test_chains_of_any_length_and_rings_end(spark):
+    rng = random.Random(6)
+    links = {i: i + 1 for i in range(100, 170)} | {i: rng.choice([120, 150, 400]) for i in range(200, 230)}
+    links |= {300: 301, 301: 302, 302: 300, 310: 311, 311: 301, 320: 320, 330: 320, 400: 401}
+    expected = {}
+    for node in links:
+        way = [links[node]]
+        while way[-1] in links and links[way[-1]] not in way:
+            way.append(links[way[-1]])
+        if way[-1] in links:
+            expected[node] = (min(way[way.index(links[way[-1]]) :]), None, True)
+        else:
+            expected[node] = (way[-1], len(way), False)
+    found = chain_ends(spark.createDataFrame(list(links.items()), "node long, next long"))
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == expected
+    assert chain_ends(spark.createDataFrame([(5, 5)], "node long, next long")).collect() == [(5, 5, None, True)]
+    assert chain_ends(spark.createDataFrame([], "node long, next long")).isEmpty()

@@ -10,6 +10,7 @@ CASES = [
     (players.payer_activity_job, players.PAYER_ACTIVITY_SQL),
     (players.item_popularity_job, players.ITEM_POPULARITY_SQL),
     (players.segment_monetization_job, players.SEGMENT_MONETIZATION_SQL),
+    (players.item_companions_job, players.ITEM_COMPANIONS_SQL),
     (venues.venue_dedup_job, venues.VENUE_DEDUP_SQL),
     (venues.venue_category_shares_job, venues.VENUE_CATEGORY_SHARES_SQL),
     (venues.district_category_mix_job, venues.DISTRICT_CATEGORY_MIX_SQL),

@@ -19,6 +19,7 @@ CASES = [
     (startups.funding_iqr_fences_job, startups.FUNDING_IQR_FENCES_SQL),
     (startups.company_funding_pct_rank_job, startups.COMPANY_FUNDING_PCT_RANK_SQL),
     (startups.shared_username_groups_job, startups.SHARED_USERNAME_GROUPS_SQL),
+    (startups.ultimate_owners_job, startups.ULTIMATE_OWNERS_SQL),
     (startups.company_profile_job, startups.COMPANY_PROFILE_SQL),
     (startups.staff_education_table_job, startups.STAFF_EDUCATION_TABLE_SQL),
 ]

@@ -14,6 +14,7 @@ CASES = [
     (tickets.weekday_kpis_job, tickets.WEEKDAY_KPIS_SQL),
     (tickets.region_leaderboard_job, tickets.REGION_LEADERBOARD_SQL),
     (tickets.partner_leaderboard_job, tickets.PARTNER_LEADERBOARD_SQL),
+    (tickets.ticket_dashboard_cube_job, tickets.TICKET_DASHBOARD_CUBE_SQL),
     (tickets.unmatched_event_orders_job, tickets.UNMATCHED_EVENT_ORDERS_SQL),
     (tickets.revenue_box_stats_job, tickets.REVENUE_BOX_STATS_SQL),
     (tickets.revenue_histogram_job, tickets.REVENUE_HISTOGRAM_SQL),
