@@ -3,9 +3,10 @@
 The vectors are dealt to shards of bounded size. A shard's tree splits at medians
 and keeps a tight box around every node. The largest product a query can have
 with anything in a box bounds the node; nodes are opened best bound first until
-none can beat the query's k-th best score. Queries travel in blocks. Each block
-searches one shard first, and its k-th scores go with it to all other shards,
-where most boxes then stay closed.
+none can beat the query's k-th best score. A query searches its own shard first and
+takes the k-th score found there to all others, where most boxes then stay closed.
+There a tree meets up to LANE_QUERIES queries in one task, so trees and queries are
+moved in like amounts.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 import heapq
 import os
 import pickle
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage, cut_lineage_counted
 
 SHARD_ROWS = 50_000
-BLOCK_QUERIES = 500
+LANE_QUERIES = 10_000
 LEAF_ROWS = 128
 #: Whole numbers below this size have inner products that doubles hold exactly.
 _EXACT = 1 << 20
-_LEAST = -(1 << 63)
+_LEAST, _MOST = -(1 << 63), (1 << 63) - 1
 
 
 def _whole(vectors: list, scale: int) -> np.ndarray:
@@ -103,24 +103,20 @@ class KDTree:
         return [(score, -number) for score, number in sorted(best, reverse=True)]
 
 
-def _search_blocks(k: int, scale: int):
-    """For each row with a tree and a block of queries: every query's best in that shard."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, tree = None, None
-        for batch in batches:
-            for i in range(batch.num_rows):
-                shard = batch.column("shard")[i].as_py()
-                if shard != held:
-                    held, tree = shard, KDTree.from_bytes(batch.column("tree")[i].as_py())
-                queries = batch.column("queries")[i].as_py()
-                rows = []
-                for query, vector in zip(queries, _whole([q["vector"] for q in queries], scale)):
-                    least = query["least"] if query["least"] is not None else _LEAST
-                    rows += [(query["id"], number, score) for score, number in tree.search(vector, query["id"], k, least)]
-                limits = (_LEAST, -_LEAST - 1)
-                columns = [[r[0] for r in rows], [r[1] for r in rows], [min(max(r[2], limits[0]), limits[1]) for r in rows]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+def _search_shard(k: int, scale: int):
+    """Every query's best in one shard, for the shard's tree and the queries that come to it."""
+
+    def run(trees: pa.Table, queries: pa.Table) -> pa.Table:
+        found: list[tuple[int, int, int]] = []
+        if trees.num_rows and queries.num_rows:
+            tree = KDTree.from_bytes(trees.column("tree")[0].as_py())
+            for batch in queries.to_batches(max_chunksize=1000):
+                vectors = _whole(batch.column("vector").to_pylist(), scale)
+                for number, least, vector in zip(batch.column("id").to_pylist(), batch.column("least").to_pylist(), vectors):
+                    best = tree.search(vector, number, k, _LEAST if least is None else least)
+                    found += [(number, other, min(max(score, _LEAST), _MOST)) for score, other in best]
+        columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
+        return pa.table(columns, names=["query_id", "vec_id", "score"])
 
     return run
 
@@ -149,25 +145,25 @@ def top_inner_products(
     shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
     trees = valid.withColumn("shard", shard).groupBy("dims", "shard").applyInPandas(plant, "dims int, shard int, tree binary")
     trees = cut_lineage(trees)
+    queries = valid.where("asks").select("id", "vector", "dims", shard.alias("home"))
 
-    queries = valid.where("asks")
-    blocks = F.lit(max(1, -(-queries.count() // BLOCK_QUERIES)))
-    queries = queries.select("id", "vector", "dims", F.pmod(F.xxhash64("id", F.lit(1)), blocks).cast("int").alias("block"))
-
-    def search(asked: DataFrame, where_to: F.Column) -> DataFrame:
-        packed = asked.groupBy("dims", "block").agg(F.collect_list(F.struct("id", "vector", "least")).alias("queries"))
-        sent = packed.withColumn("shard", F.explode(where_to))
-        found = sent.join(trees, ["dims", "shard"]).select("shard", "tree", "queries")
-        return found.mapInArrow(_search_blocks(k, scale), "query_id bigint, vec_id bigint, score bigint")
+    def search(trees: DataFrame, asked: DataFrame) -> DataFrame:
+        keys = ["dims", "shard", "lane"]
+        met = trees.groupBy(*keys).cogroup(asked.groupBy(*keys))
+        return met.applyInArrow(_search_shard(k, scale), "query_id bigint, vec_id bigint, score bigint")
 
-    home = F.col("block") % shards
-    first = search(queries.withColumn("least", F.lit(None).cast("bigint")), F.array(home))
+    first_lane = F.lit(0).alias("lane")
+    at_home = queries.select("id", "vector", "dims", F.col("home").alias("shard"), first_lane, F.lit(None).cast("bigint").alias("least"))
+    first = search(trees.select("*", first_lane), at_home)
     if shards > 1:
         first = cut_lineage(first)
         kth = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("least"))
-        bounded = queries.join(kth, F.col("id") == F.col("query_id"), "left").drop("query_id")
-        others = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != home)
-        first = first.unionByName(search(bounded, others))
+        lanes = -(-queries.count() // LANE_QUERIES)
+        lane = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(1, lanes))).cast("int")
+        away = queries.join(kth, F.col("id") == F.col("query_id"), "left").withColumn("lane", lane)
+        away = away.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard <> home")
+        everywhere = trees.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(max(1, lanes) - 1))))
+        first = first.unionByName(search(everywhere, away.select("id", "vector", "dims", "shard", "lane", "least")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return first.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -63,6 +64,7 @@ def test_top_products_equal_a_full_scan(spark, monkeypatch):
     for shard, leaf in ((50_000, 128), (60, 4)):
         monkeypatch.setattr(nearest_vectors, "SHARD_ROWS", shard)
         monkeypatch.setattr(nearest_vectors, "LEAF_ROWS", leaf)
+        monkeypatch.setattr(nearest_vectors, "LANE_QUERIES", 3)
         got = nearest_vectors.top_inner_products(rows, F.col("vec_id") % 50 == 0).collect()
         assert sorted(map(tuple, got)) == sorted(expected)
     assert nearest_vectors.top_inner_products(rows.limit(0), F.lit(True)).count() == 0
@@ -87,9 +89,36 @@ def test_quotes_lead_to_the_answered_message(spark):
     assert [got[1, t]["position"] for t in range(6)] == [0, 3, 1, 2, 4, 5]
     assert [got[1, t]["text"] for t in (2, 3, 4)] == ["Yes, at noon.", "Good.", "Hm."] and got[1, 5]["text"] is None
     assert got[2, 0]["reply_to"] is None and got[2, None]["text"] == ""
+    assert [(got[1, t]["quotes"], got[1, t]["unlinked_quotes"]) for t in (3, 4, 5)] == [(2, []), (1, ["never written here"]), (0, [])]
     assert link_quotations(messages.limit(0)).count() == 0
 
 
+def test_quotes_wrapped_anew_find_their_message(spark):
+    # made-up conversations: every reply quotes some sentences of one earlier message and what that one quoted
+    rng = random.Random(8)
+    sentence = lambda: " ".join(rng.choices("abcdefghijklmnop", k=rng.randint(8, 30))) + rng.choice(".!?")
+    wrap = lambda text, width, mark: [mark + line for line in textwrap.wrap(text, width)]
+    rows, answered = [], {}
+    for conv in range(6):
+        own: list[list[str]] = []
+        for turn in range(12):
+            own.append([sentence() for _ in range(4)])
+            lines = wrap(" ".join(own[turn]), 40, "")
+            if turn % 4:
+                at = answered[conv, turn] = rng.randrange(turn)
+                above = answered.get((conv, at))
+                older = [] if above is None else ["> They wrote on Monday; Ann schrieb:", *wrap(" ".join(own[above]), rng.randint(20, 70), ">> ")]
+                lines = ["On Monday they wrote:", *older, *wrap(" ".join(own[at][1:3]), rng.randint(20, 70), "> "), "", *lines]
+            rows.append((conv or None, turn, "user", "\n".join(lines)))
+    messages = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string").repartition(3)
+    got = {(r["conv_id"] or 0, r["turn"]): r for r in link_quotations(messages).collect()}
+    assert {at: r["reply_to"] for at, r in got.items() if r["reply_to"] is not None} == answered
+    assert all(r["unlinked_quotes"] == [] and ">" not in r["text"] for r in got.values())
+    for conv in range(6):
+        assert sorted(r["position"] for (c, _), r in got.items() if c == conv) == list(range(12))
+    assert all(got[conv, turn]["position"] > got[conv, at]["position"] for (conv, turn), at in answered.items())
+
+
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(1)
     links = [(i, i + 1) for i in range(100, 140)] + [(5, i) for i in range(6, 40)] + [(70, 70), (None, 3), (60, 61), (61, 60)]
