@@ -48,8 +48,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
 
 
 def warehouse_path(spark: SparkSession, name: str) -> str:
-    """Where the load jobs keep the table ``name``: a folder of that name in ``spark.sql.warehouse.dir``."""
-    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "ledgerlens", name)
+    """Where the load jobs keep the table ``name``: a folder of that name in ``spark.sql.warehouse.dir``.
+
+    Left unset, that is a folder on the driver's own disk. On a cluster the executors
+    would each write to theirs, so it is an error there.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local") and folder.removeprefix("file:") == os.path.abspath("spark-warehouse"):
+        raise ValueError("set spark.sql.warehouse.dir to a folder that the driver and all executors share")
+    return os.path.join(folder, "ledgerlens", name)
 
 
 def publish(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -47,12 +47,22 @@ def test_conversion_experiment_matches_direct_computation(spark, sf_dir):
     assert row.reject == (p < 0.05)
 
 
-def test_conversion_by_device_sums_to_users(spark, sf_dir):
-    rows = checkout.checkout_conversion_by_device_job(spark, sf_dir).collect()
-    assert rows
-    for r in rows:
-        if r.z is not None:
-            z, p = _ztest(r.buyers_a, r.visitors_a, r.buyers_b, r.visitors_b)
+def test_conversion_by_device_matches_direct_computation(spark, sf_dir):
+    sql = f"""
+        SELECT p.device, count(DISTINCT h.user_id) FILTER (WHERE h."group" = 'A'), count(DISTINCT h.user_id) FILTER (WHERE h."group" = 'B'),
+               count(DISTINCT h.user_id) FILTER (WHERE h."group" = 'A' AND h.event_name = 'purchase'),
+               count(DISTINCT h.user_id) FILTER (WHERE h."group" = 'B' AND h.event_name = 'purchase')
+        FROM ({checkout._HORIZON_SQL}) h
+        JOIN (SELECT DISTINCT user_id, device FROM test_participants WHERE ab_test = 'checkout_flow_test') p USING (user_id)
+        GROUP BY p.device"""
+    _, expected = duckdb_rows(sf_dir, sql)
+    rows = {r.device: r for r in checkout.checkout_conversion_by_device_job(spark, sf_dir).collect()}
+    assert rows.keys() == {device for device, *_ in expected}
+    for device, va, vb, ba, bb in expected:
+        r = rows[device]
+        assert (r.visitors_a, r.visitors_b, r.buyers_a, r.buyers_b) == (va, vb, ba, bb)
+        if va and vb and 0 < ba + bb < va + vb:
+            z, p = _ztest(ba, va, bb, vb)
             assert math.isclose(r.z, z, rel_tol=1e-9) and math.isclose(r.p_value, p, rel_tol=1e-9)
 
 

@@ -68,12 +68,20 @@ def test_daily_users_ttest_per_device(spark, sf_dir):
             assert math.isclose(out[device].t_stat, _student(a, b), rel_tol=1e-9)
 
 
-def test_good_share_by_region(spark, sf_dir):
-    for r in feed.feed_good_share_by_region_job(spark, sf_dir).collect():
-        ga, gb = r.good_a * r.sessions_a, r.good_b * r.sessions_b
-        p = (ga + gb) / (r.sessions_a + r.sessions_b)
-        z = (r.good_a - r.good_b) / math.sqrt(p * (1 - p) * (1 / r.sessions_a + 1 / r.sessions_b))
-        assert math.isclose(r.z, z, rel_tol=1e-9)
+def test_good_share_by_region_matches_direct_computation(spark, sf_dir):
+    sql = f"""WITH t AS ({feed._CLEAN_TEST_SQL})
+        SELECT region, count(*) FILTER (WHERE test_group = 'A'), count(*) FILTER (WHERE test_group = 'B'),
+               count(*) FILTER (WHERE test_group = 'A' AND page_counter >= 4),
+               count(*) FILTER (WHERE test_group = 'B' AND page_counter >= 4) FROM t GROUP BY region"""
+    _, expected = duckdb_rows(sf_dir, sql)
+    rows = {r.region: r for r in feed.feed_good_share_by_region_job(spark, sf_dir).collect()}
+    assert rows.keys() == {region for region, *_ in expected}
+    for region, na, nb, ga, gb in expected:
+        r, p = rows[region], (ga + gb) / (na + nb)
+        z = (ga / na - gb / nb) / math.sqrt(p * (1 - p) * (1 / na + 1 / nb))
+        assert (r.sessions_a, r.sessions_b) == (na, nb)
+        assert math.isclose(r.good_a, ga / na, rel_tol=1e-9) and math.isclose(r.good_b, gb / nb, rel_tol=1e-9)
+        assert math.isclose(r.z, z, rel_tol=1e-9) and math.isclose(r.p_value, math.erfc(abs(z) / math.sqrt(2)), rel_tol=1e-9)
 
 
 def test_session_load_partitions_and_replaces(spark, sf_dir, tmp_path):

@@ -1,11 +1,12 @@
 """Load jobs write their tables, report their counts, and replace (never append) on a rerun."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
 from ledgerlens.plans import checkout, startups, tickets, venues
-from ledgerlens.sources import latest_version, read_latest, read_table, write_table
+from ledgerlens.sources import latest_version, read_latest, read_table, warehouse_path, write_table
 
 
 def test_load_orders(spark, sf_dir, tmp_path):
@@ -65,3 +66,12 @@ def test_table_without_committed_version_is_not_read(spark, tmp_path):
     spark.range(0).selectExpr("CAST(id AS STRING) AS version").write.parquet(os.path.join(out, "committed"))
     with pytest.raises(FileNotFoundError):
         read_latest(spark, out)
+
+
+def test_a_cluster_needs_a_shared_warehouse():
+    session = lambda master, folder: SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf={"spark.sql.warehouse.dir": folder})
+    unset = "file:" + os.path.abspath("spark-warehouse")
+    assert warehouse_path(session("local[4]", unset), "t") == f"{unset}/ledgerlens/t"
+    assert warehouse_path(session("yarn", "hdfs://shared"), "t") == "hdfs://shared/ledgerlens/t"
+    with pytest.raises(ValueError):
+        warehouse_path(session("yarn", unset), "t")
