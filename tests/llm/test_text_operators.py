@@ -249,6 +249,23 @@ def test_secrets_by_looks_and_by_structure(spark, no_docs):
     assert secret_scan.secret_spans(no_docs).count() == 0
 
 
+def test_plain_secrets_equal_a_search_of_each_pattern():
+    rng = random.Random(9)  # made-up texts, no real keys or passwords
+    parts = ["password", "PassWD", "secret", "ſecret", "token", "api_key", "APIkey", '"', "'", " ", "  ", ":", "=", ": ", "\n", "\t", "é", "AKIA", "A1" * 8]
+    parts += ["AKIA" + "Z9" * 9, "0f" * 6, "0f" * 12, "ABCdef", "x", "hunter2", "/+_.-", "日本"]
+    found = Counter()
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 40)))
+        assign = re.finditer("(?ai)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([a-z0-9+/_.=-]+)", text)
+        expected = [(*m.span(), "assign") for m in assign if len(m[2]) >= 6]
+        expected += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        expected += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        spans = [s for s in secret_scan.find_spans(text) if s[2] in ("assign", "access", "hex")]
+        assert sorted(spans) == sorted(expected), text
+        found.update(kind for *_, kind in spans)
+    assert min(found[kind] for kind in ("assign", "access", "hex")) > 50
+
+
 def test_private_keys_are_found_whole_whatever_surrounds_them():
     # all made up for this test: no real keys
     item = lambda tag, value: bytes([tag, 0x82, *len(value).to_bytes(2, "big")]) + value
