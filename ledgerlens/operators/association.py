@@ -151,7 +151,8 @@ def _binned(df: DataFrame, interval_cols: Sequence[str], bins: int) -> DataFrame
         lo, hi = F.col(f"__min_{c}"), F.col(f"__max_{c}")
         width = (hi - lo) / F.lit(float(bins))
         idx = F.when(hi == lo, F.lit(0)).otherwise(F.least(F.floor((F.col(c) - lo) / width).cast("int"), F.lit(bins - 1)))
-        out = out.withColumn(c, F.when(F.col(c).isNotNull(), idx.cast("string")))
+        # as text of one length, so that bins keep their order
+        out = out.withColumn(c, F.when(F.col(c).isNotNull(), F.lpad(idx.cast("string"), len(str(bins - 1)), "0")))
     return out.drop(*[f"__min_{c}" for c in interval_cols], *[f"__max_{c}" for c in interval_cols])
 
 

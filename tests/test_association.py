@@ -1,8 +1,10 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerlens.operators.association import phik_from_table, phik_matrix, phik_with_target
 from ledgerlens.plans import venues
+from tests.oracle import duckdb_rows
 
 
 def test_independent_table_is_zero():
@@ -37,10 +39,36 @@ def test_ranking_on_made_up_columns(spark):
     assert out["a"].rows == 2000
 
 
-def test_rating_drivers_runs(spark, sf_dir):
-    rows = venues.rating_phik_drivers_job(spark, sf_dir).collect()
-    assert {r.column_name for r in rows} == set(venues.PHIK_COLUMNS)
-    assert all(r.phik is None or np.isnan(r.phik) or 0.0 <= r.phik <= 1.0 for r in rows)
+def direct_phik(frame, a, b, interval_cols, bins):
+    """phi-k of two columns from their whole contingency table, and the rows counted."""
+    codes = []
+    for c in (a, b):
+        if c in interval_cols:
+            low, high = frame[c].min(), frame[c].max()
+            codes.append(((frame[c] - low) / ((high - low) / bins)).floordiv(1).clip(upper=bins - 1))
+        else:
+            codes.append(frame[c].astype(object).where(frame[c].notna(), None))
+    table = pd.crosstab(*codes).to_numpy(float)
+    return phik_from_table(table), int(table.sum())
+
+
+def test_rating_drivers_equal_a_direct_count(spark, sf_dir):
+    columns, rows = duckdb_rows(sf_dir, venues.VENUE_DEDUP_SQL)
+    frame = pd.DataFrame(rows, columns=columns)
+    got = {r.column_name: r for r in venues.rating_phik_drivers_job(spark, sf_dir).collect()}
+    expected = {c: direct_phik(frame, c, "rating", [*venues.PHIK_INTERVAL_COLUMNS], 10) for c in venues.PHIK_COLUMNS}
+    assert {c: r.rows for c, r in got.items()} == {c: n for c, (_, n) in expected.items()}
+    for c, (phik, _) in expected.items():
+        assert got[c].phik == pytest.approx(phik, abs=1e-6, nan_ok=True), c
+    assert [r.rank for r in sorted(got.values(), key=lambda r: (-r.phik, r.column_name))] == list(range(1, len(got) + 1))
+
+
+def test_many_bins_keep_their_order(spark):
+    rng = np.random.default_rng(6)
+    x = rng.exponential(size=4000)  # made-up skewed numbers, so that the order of the bins matters
+    frame = pd.DataFrame({"x": x, "y": x + rng.exponential(size=4000)})
+    got = phik_matrix(spark.createDataFrame(frame), ["x", "y"], ["x", "y"], bins=15).first()
+    assert got.phik == pytest.approx(direct_phik(frame, "x", "y", ["x", "y"], 15)[0], abs=1e-6)
 
 
 @pytest.mark.parametrize("rho", [0.1, 0.5, 0.9])
