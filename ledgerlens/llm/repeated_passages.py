@@ -11,7 +11,9 @@ list of runs of strings.
 2. Where runs share an anchor but differ around it, at the edges of a passage,
    their bytes are gathered and a suffix array is built over them. Its longest
    previous factors, from the previous and next smaller positions in suffix
-   order, say which strings occurred before.
+   order, say which strings occurred before. Where a great many runs share an anchor,
+   as at the edges of a passage that a third of all documents hold, no task could take
+   all their bytes: there every string meets its equals by its own hash.
 3. Each document takes the repeated stretches out of its text.
 """
 
@@ -39,7 +41,9 @@ SEGMENT = 1 << 20
 MANY = 8
 PART_TEXT_BYTES = 16 << 20
 COMPARED_BYTES = 1 << 20
-WHOLE, COMPARE = 1, 2
+#: Differing runs of one anchor whose bytes one task compares; beyond it each of their strings is looked up by itself.
+CROWD = 20_000
+WHOLE, COMPARE, SINGLY = 1, 2, 4
 
 _CODES = constants(256, 31)
 _FACTOR = constants(3, 32)
@@ -93,22 +97,37 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names)
 
 
+def _joined(runs: np.ndarray) -> np.ndarray:
+    """Runs of repeated strings by document and place; those that follow each other without a gap become one."""
+    if not len(runs):
+        return runs
+    runs = runs[np.lexsort((runs["start"], runs["doc"]))]
+    ends = runs["start"] + runs["strings"]
+    at = np.flatnonzero(np.r_[True, (runs["doc"][1:] != runs["doc"][:-1]) | (runs["start"][1:] != ends[:-1])])
+    joined = runs[at]
+    joined["strings"] = np.add.reduceat(runs["strings"], at)
+    return joined
+
+
+def _packed(runs: np.ndarray, parts: int, many_from: int) -> pa.RecordBatch:
+    """Runs by the part of their anchor. Of ``many_from`` or more equal runs one goes on, marked; all are answered at once."""
+    runs = runs[np.lexsort((runs["doc"], runs["around"], runs["anchor"]))]
+    new = np.r_[True, (runs["anchor"][1:] != runs["anchor"][:-1]) | (runs["around"][1:] != runs["around"][:-1])]
+    at = np.flatnonzero(new)
+    equal = np.diff(np.r_[at, len(runs)])
+    many = np.repeat(equal >= many_from, equal)
+    sent = runs[~many | new]
+    sent["known"] = many[~many | new]
+    rows = [(p, own.tobytes(), b"") for p, (own,) in split_by_part((sent["anchor"] % np.uint64(parts)).astype(np.int64), sent)]
+    done = runs[many]
+    done["known"] = WHOLE
+    done = _joined(done)
+    rows += [(p, b"", own.tobytes()) for p, (own,) in split_by_part(_home(done["doc"], parts), done)]
+    return _batch(rows, ["part", "runs", "answers"], [pa.int32(), pa.binary(), pa.binary()])
+
+
 def _deal_runs(parts: int):
-    """All runs by the part of their anchor. Of many equal runs one goes on, marked; the others are answered at once."""
-
-    def packed(runs: np.ndarray) -> pa.RecordBatch:
-        runs = runs[np.lexsort((runs["doc"], runs["around"], runs["anchor"]))]
-        new = np.r_[True, (runs["anchor"][1:] != runs["anchor"][:-1]) | (runs["around"][1:] != runs["around"][:-1])]
-        at = np.flatnonzero(new)
-        equal = np.diff(np.r_[at, len(runs)])
-        many = np.repeat(equal >= MANY, equal)
-        sent = runs[~many | new]
-        sent["known"] = many[~many | new]
-        rows = [(p, own.tobytes(), b"") for p, (own,) in split_by_part((sent["anchor"] % np.uint64(parts)).astype(np.int64), sent)]
-        done = runs[many]
-        done["known"] = WHOLE
-        rows += [(p, b"", own.tobytes()) for p, (own,) in split_by_part(_home(done["doc"], parts), done)]
-        return _batch(rows, ["part", "runs", "answers"], [pa.int32(), pa.binary(), pa.binary()])
+    """All runs of the documents, packed by part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _power_tables(SEGMENT + LENGTH)
@@ -122,16 +141,16 @@ def _deal_runs(parts: int):
                     held.append(own)
                     count += len(own)
                 if count >= 1 << 19:
-                    yield packed(np.concatenate(held))
+                    yield _packed(np.concatenate(held), parts, MANY)
                     held, count = [], 0
         if count:
-            yield packed(np.concatenate(held))
+            yield _packed(np.concatenate(held), parts, MANY)
 
     return run
 
 
 def _match_runs(parts: int):
-    """Answers for one part's runs: repeated as a WHOLE, to COMPARE by their bytes, or none."""
+    """Answers for one part's runs: repeated as a WHOLE, to COMPARE by their bytes or SINGLY, or none."""
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         runs = unpack(frame["runs"], _RUN)
@@ -144,7 +163,8 @@ def _match_runs(parts: int):
             repeated = (np.bincount(kind) > 1) | (np.bincount(kind, runs["known"]) > 0)
             kinds = np.bincount(group[new])
             mixed = (kinds > 1) & (np.bincount(group[new], ~repeated) > 0)
-            answer = np.where(repeated[kind], WHOLE, 0) | np.where(new & mixed[group], COMPARE, 0)
+            further = np.where(kinds > CROWD, SINGLY, COMPARE)[group]
+            answer = np.where(repeated[kind], WHOLE, 0) | np.where(new & mixed[group], further, 0)
             runs["known"] = answer
             runs = runs[answer > 0]
             rows += [(p, b"", own.tobytes()) for p, (own,) in split_by_part(_home(runs["doc"], parts), runs)]
@@ -157,8 +177,12 @@ def _by_document(frame: pd.DataFrame) -> pd.DataFrame:
     """One row for each document with its answered runs."""
     runs = unpack(frame["answers"], _RUN)
     pieces = split_by_part(np.unique(runs["doc"], return_inverse=True)[1], runs)
-    rows = [(int(own["doc"][0]), own[own["known"] & WHOLE > 0].tobytes(), own[own["known"] & COMPARE > 0].tobytes()) for _, (own,) in pieces]
-    return pd.DataFrame(rows, columns=["doc", "whole", "compare"])
+    told = lambda own, answer: own[own["known"] & answer > 0]
+    rows = [
+        (int(own["doc"][0]), _joined(told(own, WHOLE)).tobytes(), told(own, COMPARE).tobytes(), told(own, SINGLY).tobytes())
+        for _, (own,) in pieces
+    ]
+    return pd.DataFrame(rows, columns=["doc", "whole", "compare", "singly"])
 
 
 def _cut_bytes(parts: int):
@@ -184,6 +208,43 @@ def _cut_bytes(parts: int):
     return run
 
 
+def _single_strings(data: np.ndarray, runs: np.ndarray, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Every string of ``runs`` as a run of its own, under two hashes of its bytes; ``data`` holds the runs' bytes in turn."""
+    strings = runs["strings"].astype(np.int64)
+    within = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+    sizes = strings + LENGTH - 1
+    at = np.repeat(np.cumsum(sizes) - sizes, strings) + within
+    single = np.repeat(runs, strings)
+    single["start"] += within.astype(np.int32)
+    single["strings"], single["known"] = 1, 0
+    for name, power in (("anchor", 1), ("around", 2)):
+        up, down = (table[: len(data)] ** np.uint64(power) for table in powers)
+        sums = np.r_[np.zeros(1, np.uint64), np.cumsum(_CODES[data] * up, dtype=np.uint64)]
+        single[name] = mix64((sums[at + LENGTH] - sums[at]) * down[at])
+    return single
+
+
+def _deal_strings(parts: int):
+    """The strings to look up singly, packed by part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = _power_tables(SEGMENT)
+        # a run's strings share an anchor, so it has fewer than 2 * LENGTH bytes
+        most = SEGMENT // (2 * LENGTH)
+        for batch in batches:
+            runs, texts = [], []
+            for singly, text in zip(batch.column("singly"), batch.column("text")):
+                own, data = np.frombuffer(singly.as_py(), _RUN), text.as_buffer().to_pybytes()
+                runs.append(own)
+                texts += [data[s : s + n + LENGTH - 1] for s, n in zip(own["start"].tolist(), own["strings"].tolist())]
+            runs = np.concatenate(runs) if runs else np.empty(0, _RUN)
+            for at in range(0, len(runs), most):
+                data = np.frombuffer(b"".join(texts[at : at + most]), np.uint8)
+                yield _packed(_single_strings(data, runs[at : at + most], powers), parts, MANY)
+
+    return run
+
+
 def _ranks(keys: np.ndarray) -> np.ndarray:
     return np.unique(keys, return_inverse=True)[1]
 
@@ -313,15 +374,23 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     packed = "part int, runs binary, answers binary"
     dealt = source.select("doc", "text").mapInArrow(_deal_runs(parts), packed)
     matched = dealt.groupBy("part").applyInPandas(_match_runs(parts), packed)
-    answers = matched.groupBy("part").applyInPandas(_by_document, "doc bigint, whole binary, compare binary")
+    answered = "doc bigint, whole binary, compare binary, singly binary"
+    answers = matched.groupBy("part").applyInPandas(_by_document, answered)
     with arrow_rows(docs.sparkSession, 1000):
         answers = cut_lineage(answers)
 
     asked = answers.where(F.octet_length("compare") > 0).select("doc", "compare")
-    runs = (asked.agg(F.sum(F.octet_length("compare"))).collect()[0][0] or 0) // _RUN.itemsize
-    parts = max(1, math.ceil(runs * 1.5 * LENGTH / COMPARED_BYTES))
+    sizes = answers.agg(*(F.sum(F.octet_length(c)).alias(c) for c in ("compare", "singly"))).collect()[0]
+    parts = max(1, math.ceil((sizes["compare"] or 0) // _RUN.itemsize * 1.5 * LENGTH / COMPARED_BYTES))
     regions = source.join(asked, "doc").select("compare", "text").mapInArrow(_cut_bytes(parts), "part int, runs binary, data binary")
     edges = regions.groupBy("part").applyInPandas(_compare_runs, "doc bigint, stretches binary")
+    if sizes["singly"]:
+        # a run has up to LENGTH strings, each as large as the run itself
+        parts = math.ceil(sizes["singly"] * LENGTH / PART_TEXT_BYTES)
+        asked = answers.where(F.octet_length("singly") > 0).select("doc", "singly")
+        strings = source.join(asked, "doc").select("singly", "text").mapInArrow(_deal_strings(parts), packed)
+        met = strings.groupBy("part").applyInPandas(_match_runs(parts), packed).groupBy("part").applyInPandas(_by_document, answered)
+        edges = edges.unionByName(met.select("doc", F.col("whole").alias("stretches")))
     edges = edges.groupBy("doc").agg(F.collect_list("stretches").alias("stretches"))
 
     whole = answers.select("doc", F.array("whole").alias("whole"))

@@ -96,6 +96,9 @@ def test_repeated_passages_equal_a_count_of_all_strings(docs, no_docs, monkeypat
     monkeypatch.setattr(repeated_passages, "MANY", 2)
     monkeypatch.setattr(repeated_passages, "SEGMENT", 700)
     assert sorted((*r[:4], bytes(r[4])) for r in repeated_passages.remove_repeated_passages(docs).collect()) == expected
+    monkeypatch.setattr(repeated_passages, "CROWD", 0)
+    monkeypatch.setattr(repeated_passages, "_compare_runs", lambda frame: pytest.fail("crowded edges compared in one task"))
+    assert sorted((*r[:4], bytes(r[4])) for r in repeated_passages.remove_repeated_passages(docs).collect()) == expected
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 
 
