@@ -80,7 +80,8 @@ def _slopes(listings: DataFrame, traits: list[str]) -> np.ndarray:
     products = [F.sum(F.col(traits[i]) * F.col(traits[j])).alias(f"p{i}_{j}") for i, j in pairs]
     moments = []
     for fold in range(FOLDS):
-        above = F.greatest(F.lit(-FURTHEST), F.least(F.lit(FURTHEST), F.round(F.col("meter_price") - F.col("levels")[fold]).cast("bigint")))
+        above = F.round(F.col("meter_price") - F.col("levels")[fold]).cast("bigint")
+        above = F.greatest(F.lit(-FURTHEST), F.least(F.lit(FURTHEST), above))
         moments += [F.sum(F.col(t) * above).alias(f"m{fold}_{i}") for i, t in enumerate(traits)]
     rows = listings.where("meter_price is not null").groupBy("fold").agg(*products, *moments).collect()
     slopes = np.zeros((FOLDS, len(traits)))
@@ -120,7 +121,8 @@ def listing_price_estimates(flats: DataFrame) -> DataFrame:
     )
     counts = listings.where("meter_price is not null").groupBy("city_id", "type_id", "fold", "meter_price")
     counts = cut_lineage(counts.agg(F.count(F.lit(1)).alias("n")))
-    for name, keys, least in (("town", ["city_id"], LEAST_LISTINGS), ("kind", ["type_id"], LEAST_LISTINGS), ("market", [], 1)):
+    places = [("town", ["city_id"], LEAST_LISTINGS), ("kind", ["type_id"], LEAST_LISTINGS), ("market", [], 1)]
+    for name, keys, least in places:
         listings = join_group_table(listings, _levels(counts, keys, name, least), keys, how="left")
     levels = [F.coalesce(*(F.col(name)[fold] for name in ("town", "kind", "market")), F.lit(0.0)) for fold in range(FOLDS)]
     listings = listings.withColumn("levels", F.array(*levels))
