@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 LOG_FOLDER = "committed"
 VERSION_PREFIX = "version="
 
@@ -50,12 +52,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
 def warehouse_path(spark: SparkSession, name: str) -> str:
     """Where the load jobs keep the table ``name``: a folder of that name in ``spark.sql.warehouse.dir``.
 
-    Left unset, that is a folder on the driver's own disk. On a cluster the executors
-    would each write to theirs, so it is an error there.
+    Left unset, that is a folder on the driver's own disk, where executors of a cluster
+    can't write. There the shared folder in ``spark.checkpoint.dir`` takes its place.
     """
     folder = spark.conf.get("spark.sql.warehouse.dir")
     if not spark.sparkContext.master.startswith("local") and folder.removeprefix("file:") == os.path.abspath("spark-warehouse"):
-        raise ValueError("set spark.sql.warehouse.dir to a folder that the driver and all executors share")
+        folder = checkpoint_root(spark)
     return os.path.join(folder, "ledgerlens", name)
 
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerlens.plans import checkout, startups, tickets, venues
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import latest_version, read_latest, read_table, warehouse_path, write_table
 
 
@@ -69,9 +70,37 @@ def test_table_without_committed_version_is_not_read(spark, tmp_path):
 
 
 def test_a_cluster_needs_a_shared_warehouse():
-    session = lambda master, folder: SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf={"spark.sql.warehouse.dir": folder})
+    def session(master, folder, **conf):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": folder, **conf})
+
     unset = "file:" + os.path.abspath("spark-warehouse")
-    assert warehouse_path(session("local[4]", unset), "t") == f"{unset}/ledgerlens/t"
-    assert warehouse_path(session("yarn", "hdfs://shared"), "t") == "hdfs://shared/ledgerlens/t"
+    shared = {"spark.checkpoint.dir": "hdfs://checkpoints"}
+    assert warehouse_path(session("local[4]", unset, **shared), "t") == f"{unset}/ledgerlens/t"
+    assert warehouse_path(session("yarn", "hdfs://shared", **shared), "t") == "hdfs://shared/ledgerlens/t"
+    assert warehouse_path(session("yarn", unset, **shared), "t") == "hdfs://checkpoints/ledgerlens/t"
     with pytest.raises(ValueError):
         warehouse_path(session("yarn", unset), "t")
+
+
+@pytest.fixture
+def cluster(spark, monkeypatch):
+    """The session as a cluster's: its warehouse is unset, its checkpoint folder shared."""
+    checkpoint_root(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    return spark
+
+
+def shared_rows(spark, table):
+    return read_latest(spark, os.path.join(checkpoint_root(spark), "ledgerlens", table)).count()
+
+
+CLUSTER_LOADS = {
+    "checkout_events": checkout.checkout_events_load_job,
+}
+
+
+@pytest.mark.parametrize("table", CLUSTER_LOADS)
+def test_load_writes_to_shared_storage_on_a_cluster(cluster, sf_dir, table):
+    assert CLUSTER_LOADS[table](cluster, sf_dir).count() > 0
+    assert shared_rows(cluster, table) > 0
