@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlens.plans import checkout, startups, tickets, venues
 from ledgerlens.session import checkpoint_root
-from ledgerlens.sources import latest_version, read_latest, read_table, warehouse_path, write_table
+from ledgerlens.sources import SCHEMAS, latest_version, read_latest, read_table, warehouse_path, write_table
 
 
 def test_load_orders(spark, sf_dir, tmp_path):
@@ -105,3 +105,12 @@ CLUSTER_LOADS = {
 def test_load_writes_to_shared_storage_on_a_cluster(cluster, sf_dir, table):
     assert CLUSTER_LOADS[table](cluster, sf_dir).count() > 0
     assert shared_rows(cluster, table) > 0
+
+
+def test_company_export_loads_to_shared_storage_on_a_cluster(cluster, tmp_path):
+    # a made-up company
+    names = [startups.COMPANY_EXPORT_HEADERS[c] for c in SCHEMAS["company_rounds"].fieldNames()]
+    (tmp_path / "companies.csv").write_text(f"{','.join(names)}\n7,Acme{',' * (len(names) - 2)}\n", encoding="utf-8")
+    rows = startups.load_company_export(cluster, str(tmp_path)).collect()
+    assert [(r.company_id, r.name) for r in rows] == [(7, "Acme")]
+    assert shared_rows(cluster, "company_export") == 1
