@@ -98,6 +98,7 @@ def shared_rows(spark, table):
 CLUSTER_LOADS = {
     "checkout_events": checkout.checkout_events_load_job,
     "company_profile": startups.company_profile_job,
+    "startups/companies": startups.company_split_job,
 }
 
 
