@@ -99,6 +99,7 @@ CLUSTER_LOADS = {
     "checkout_events": checkout.checkout_events_load_job,
     "company_profile": startups.company_profile_job,
     "startups/companies": startups.company_split_job,
+    "checkout_test/conversion_per_arm": checkout.conversion_experiment_job,
 }
 
 
