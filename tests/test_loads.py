@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerlens.plans import checkout, startups, tickets, venues
+from ledgerlens.plans import checkout, feed, startups, tickets, venues
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import SCHEMAS, latest_version, read_latest, read_table, warehouse_path, write_table
 
@@ -100,6 +100,7 @@ CLUSTER_LOADS = {
     "company_profile": startups.company_profile_job,
     "startups/companies": startups.company_split_job,
     "checkout_test/conversion_per_arm": checkout.conversion_experiment_job,
+    "feed_sessions": feed.feed_sessions_load_job,
 }
 
 
