@@ -1,6 +1,7 @@
 """Load jobs write their tables, report their counts, and replace (never append) on a rerun."""
 
 import os
+import zipfile
 from types import SimpleNamespace
 
 import pytest
@@ -117,3 +118,12 @@ def test_company_export_loads_to_shared_storage_on_a_cluster(cluster, tmp_path):
     rows = startups.load_company_export(cluster, str(tmp_path)).collect()
     assert [(r.company_id, r.name) for r in rows] == [(7, "Acme")]
     assert shared_rows(cluster, "company_export") == 1
+
+
+def test_event_archives_load_to_shared_storage_on_a_cluster(cluster, tmp_path):
+    # a made-up event
+    with zipfile.ZipFile(tmp_path / "events.zip", "w") as archive:
+        archive.writestr("events.csv", "user_id,event_dt,event_name,details\nu1,2020-12-07 08:00:00,login,\n")
+    rows = checkout.load_event_archives(cluster, str(tmp_path)).collect()
+    assert [(r.user_id, r.event_name, r.details) for r in rows] == [("u1", "login", None)]
+    assert shared_rows(cluster, "event_archive") == 1
