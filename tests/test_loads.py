@@ -102,6 +102,7 @@ CLUSTER_LOADS = {
     "startups/companies": startups.company_split_job,
     "checkout_test/conversion_per_arm": checkout.conversion_experiment_job,
     "feed_sessions": feed.feed_sessions_load_job,
+    "staff_education": startups.staff_education_table_job,
 }
 
 
