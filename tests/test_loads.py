@@ -103,6 +103,7 @@ CLUSTER_LOADS = {
     "checkout_test/conversion_per_arm": checkout.conversion_experiment_job,
     "feed_sessions": feed.feed_sessions_load_job,
     "staff_education": startups.staff_education_table_job,
+    "ticket_orders": tickets.prepare_orders_job,
 }
 
 
