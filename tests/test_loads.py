@@ -104,6 +104,7 @@ CLUSTER_LOADS = {
     "feed_sessions": feed.feed_sessions_load_job,
     "staff_education": startups.staff_education_table_job,
     "ticket_orders": tickets.prepare_orders_job,
+    "ticket_dashboard": tickets.ticket_dashboard_cube_job,
 }
 
 
