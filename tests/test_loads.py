@@ -105,6 +105,7 @@ CLUSTER_LOADS = {
     "staff_education": startups.staff_education_table_job,
     "ticket_orders": tickets.prepare_orders_job,
     "ticket_dashboard": tickets.ticket_dashboard_cube_job,
+    "venues": venues.venue_dedup_job,
 }
 
 
