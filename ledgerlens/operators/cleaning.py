@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.scalar import str_normalize_key
+from ..session import cut_lineage_counted
+from .joins import BROADCAST_MAX_ROWS
 
 
 def project_columns(
@@ -215,6 +217,25 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colu
     return firsts.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def dedup_rare_repeats(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], max_repeated: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """``dedup_keep_first`` for large tables where few rows repeat: all others stay where they are.
+
+    At first only a hash of each row's key moves. A row whose hash is found once has no
+    repeat. The rest are compared by their whole keys, so equal hashes of different keys
+    do no harm. If more than ``max_repeated`` hashes are found several times, all rows are compared.
+    """
+    hashed = df.withColumn("__hash", F.xxhash64(*keys))
+    counts = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__rows"))
+    repeated, n = cut_lineage_counted(counts.where(F.col("__rows") > 1).select("__hash"))
+    if n > max_repeated:
+        return dedup_keep_first(df, keys, order_by)
+    single = hashed.join(F.broadcast(repeated), "__hash", "left_anti").select(*df.columns)
+    several = hashed.join(F.broadcast(repeated), "__hash", "left_semi").select(*df.columns)
+    return single.unionByName(dedup_keep_first(several, keys, order_by))
+
+
 def dedup_normalized(
     df: DataFrame, cols: Sequence[str], order_by: Sequence[Column | str], key_suffix: str = "_key"
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from ..functions.scalar import (
     str_collapse_spaces,
 )
 from ..operators.aggregates import boxplot_stats, count_distinct_ids, filter_repeat_entities, histogram, period_change, value_counts
-from ..operators.cleaning import dedup_keep_first, sample_per_group
+from ..operators.cleaning import dedup_rare_repeats, sample_per_group
 from ..operators.joins import broadcast_if_small, convert_currency
 from ..operators.outliers import keep_at_most
 from ..operators.quantiles import join_on_keys, quantiles
@@ -102,7 +102,7 @@ def order_stages(orders: DataFrame, events: DataFrame, rates: DataFrame, limits:
     revenue_trimmed = keep_at_most(base, "revenue", limits.select("currency_code", "revenue_limit"), ["currency_code"])
     tickets_trimmed = keep_at_most(revenue_trimmed, "tickets_count", limits.agg(F.max("tickets_limit").alias("tickets_limit")), [])
     keys = [c for c in ORDER_COLUMNS if c != "order_id"]
-    deduplicated = dedup_keep_first(tickets_trimmed, keys, ["order_id"])
+    deduplicated = dedup_rare_repeats(tickets_trimmed, keys, ["order_id"])
 
     catalog = _events_filled(events)
     joined = deduplicated.join(broadcast_if_small(catalog), on="event_id", how="left")
@@ -373,11 +373,12 @@ def device_hypotheses(cleaned: DataFrame, clean: bool = True) -> DataFrame:
     autumn = _autumn(cleaned).select("user_id", "device_type_canonical", "days_since_prev")
     per_user = autumn.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.count_distinct("device_type_canonical").alias("__devices"),
+        (F.min("device_type_canonical") == F.max("device_type_canonical")).alias("__one_device"),
         F.first("device_type_canonical").alias("device"),
     ).where(F.col("orders") > 1)
     if clean:
-        per_user = per_user.where(F.col("__devices") == 1)
+        per_user = per_user.where("__one_device")
+    per_user = cut_lineage(per_user.select("user_id", "device", "orders"))  # read by both tests
     users = per_user.select("user_id", "device", F.col("orders").cast("double").alias("value"))
     gaps = autumn.join(per_user.select("user_id"), on="user_id", how="left_semi").where(
         F.col("days_since_prev").isNotNull()

@@ -63,6 +63,15 @@ def test_dedup_keep_first_min_path_matches_row_path(spark):
     assert {(r.k, r.id) for r in fast.collect()} == {("a", 3), ("b", None), ("c", 7), (None, None), ("d", None)}
 
 
+@pytest.mark.parametrize("max_repeated", [0, 100])
+def test_rare_repeats_equal_the_plain_dedup(spark, max_repeated):
+    rows = [(5, "a", 0.0), (3, "a", -0.0), (9, None, 1.0), (8, None, 1.0), (7, "b", None), (1, "b", 2.0), (2, "", None)]
+    df = spark.createDataFrame(rows, "id long, k string, v double")
+    out = C.dedup_rare_repeats(df, ["k", "v"], ["id"], max_repeated)
+    assert out.columns == df.columns
+    assert sorted(r.id for r in out.collect()) == [1, 2, 3, 7, 8] == sorted(r.id for r in C.dedup_keep_first(df, ["k", "v"], ["id"]).collect())
+
+
 def test_dedup_normalized(spark):
     # made-up venue rows for the test: same place written with other case and spacing
     df = spark.createDataFrame(

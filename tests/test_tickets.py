@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import tickets
+from ledgerlens.sources import read_tables
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -102,3 +104,12 @@ def test_device_hypotheses_without_orders_are_reported(spark, sf_dir):
 def test_leaderboards_do_not_multiply_rows(spark, sf_dir):
     for job in (tickets.region_leaderboard_job, tickets.partner_leaderboard_job):
         assert "Expand" not in job(spark, sf_dir)._jdf.queryExecution().toString()
+
+
+def test_orders_without_repeats_stay_where_they_are(spark, sf_dir):
+    orders, events, rates = read_tables(spark, sf_dir, "ticket_orders", "event_catalog", "currency_rates")
+    orders = orders.repartition(5, "order_id")
+    before = orders.select("order_id", F.spark_partition_id().alias("before"))
+    after = tickets.order_stages(orders, events, rates).deduplicated.select("order_id", F.spark_partition_id().alias("after"))
+    kept = after.join(before, "order_id")
+    assert kept.where("before = after").count() > 0.9 * kept.count() > 0
