@@ -17,6 +17,7 @@ table's log, ``PATH/committed``. Readers take the newest committed version
 from __future__ import annotations
 
 import os
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -52,11 +53,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
 def warehouse_path(spark: SparkSession, name: str) -> str:
     """Where the load jobs keep the table ``name``: a folder of that name in ``spark.sql.warehouse.dir``.
 
-    Left unset, that is a folder on the driver's own disk, where executors of a cluster
-    can't write. There the shared folder in ``spark.checkpoint.dir`` takes its place.
+    Left unset, that is a local folder ``spark-warehouse`` where the driver was started, which
+    executors on other disks don't see. Unless driver and executors are one process, the shared
+    folder in ``spark.checkpoint.dir`` takes its place.
     """
     folder = spark.conf.get("spark.sql.warehouse.dir")
-    if not spark.sparkContext.master.startswith("local") and folder.removeprefix("file:") == os.path.abspath("spark-warehouse"):
+    one_process = re.match(r"local(\[|$)", spark.sparkContext.master)  # "local-cluster[...]" has executors of its own
+    if not one_process and re.fullmatch(r"file:.*/spark-warehouse/?", folder):
         folder = checkpoint_root(spark)
     return os.path.join(folder, "ledgerlens", name)
 

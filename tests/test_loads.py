@@ -8,7 +8,7 @@ import pytest
 
 from ledgerlens.plans import checkout, feed, startups, tickets, venues
 from ledgerlens.session import checkpoint_root
-from ledgerlens.sources import SCHEMAS, latest_version, read_latest, read_table, warehouse_path, write_table
+from ledgerlens.sources import SCHEMAS, latest_version, read_latest, read_table, sinks, warehouse_path, write_table
 
 
 def test_load_orders(spark, sf_dir, tmp_path):
@@ -80,6 +80,9 @@ def test_a_cluster_needs_a_shared_warehouse():
     assert warehouse_path(session("local[4]", unset, **shared), "t") == f"{unset}/ledgerlens/t"
     assert warehouse_path(session("yarn", "hdfs://shared", **shared), "t") == "hdfs://shared/ledgerlens/t"
     assert warehouse_path(session("yarn", unset, **shared), "t") == "hdfs://checkpoints/ledgerlens/t"
+    assert warehouse_path(session("local-cluster[3,2,1024]", unset, **shared), "t") == "hdfs://checkpoints/ledgerlens/t"
+    # the job has changed its working folder since the session began
+    assert warehouse_path(session("yarn", "file:/elsewhere/spark-warehouse", **shared), "t") == "hdfs://checkpoints/ledgerlens/t"
     with pytest.raises(ValueError):
         warehouse_path(session("yarn", unset), "t")
 
@@ -131,3 +134,23 @@ def test_event_archives_load_to_shared_storage_on_a_cluster(cluster, tmp_path):
     rows = checkout.load_event_archives(cluster, str(tmp_path)).collect()
     assert [(r.user_id, r.event_name, r.details) for r in rows] == [("u1", "login", None)]
     assert shared_rows(cluster, "event_archive") == 1
+
+
+@pytest.fixture
+def local_cluster(spark, monkeypatch, tmp_path):
+    """The session as that of a cluster on one machine, with a new shared folder."""
+    for module in (globals(), vars(sinks)):
+        monkeypatch.setitem(module, "checkpoint_root", lambda _: str(tmp_path / "shared"))
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[3,2,1024]")
+    return spark
+
+
+LOCAL_CLUSTER_LOADS = [
+    "company_profile",
+]
+
+
+@pytest.mark.parametrize("table", LOCAL_CLUSTER_LOADS)
+def test_load_writes_to_shared_storage_on_a_local_cluster(local_cluster, sf_dir, table):
+    assert CLUSTER_LOADS[table](local_cluster, sf_dir).count() > 0
+    assert shared_rows(local_cluster, table) > 0
