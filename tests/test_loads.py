@@ -154,3 +154,7 @@ LOCAL_CLUSTER_LOADS = [
 def test_load_writes_to_shared_storage_on_a_local_cluster(local_cluster, sf_dir, table):
     assert CLUSTER_LOADS[table](local_cluster, sf_dir).count() > 0
     assert shared_rows(local_cluster, table) > 0
+
+
+def test_company_export_loads_to_shared_storage_on_a_local_cluster(local_cluster, tmp_path):
+    test_company_export_loads_to_shared_storage_on_a_cluster(local_cluster, tmp_path)
