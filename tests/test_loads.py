@@ -147,6 +147,7 @@ def local_cluster(spark, monkeypatch, tmp_path):
 
 LOCAL_CLUSTER_LOADS = [
     "company_profile",
+    "startups/companies",
 ]
 
 
