@@ -148,6 +148,7 @@ def local_cluster(spark, monkeypatch, tmp_path):
 LOCAL_CLUSTER_LOADS = [
     "company_profile",
     "startups/companies",
+    "checkout_test/conversion_per_arm",
 ]
 
 
