@@ -149,6 +149,7 @@ LOCAL_CLUSTER_LOADS = [
     "company_profile",
     "startups/companies",
     "checkout_test/conversion_per_arm",
+    "feed_sessions",
 ]
 
 
