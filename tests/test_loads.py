@@ -161,3 +161,7 @@ def test_load_writes_to_shared_storage_on_a_local_cluster(local_cluster, sf_dir,
 
 def test_company_export_loads_to_shared_storage_on_a_local_cluster(local_cluster, tmp_path):
     test_company_export_loads_to_shared_storage_on_a_cluster(local_cluster, tmp_path)
+
+
+def test_event_archives_load_to_shared_storage_on_a_local_cluster(local_cluster, tmp_path):
+    test_event_archives_load_to_shared_storage_on_a_cluster(local_cluster, tmp_path)
