@@ -150,6 +150,7 @@ LOCAL_CLUSTER_LOADS = [
     "startups/companies",
     "checkout_test/conversion_per_arm",
     "feed_sessions",
+    "staff_education",
 ]
 
 
