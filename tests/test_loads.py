@@ -151,6 +151,7 @@ LOCAL_CLUSTER_LOADS = [
     "checkout_test/conversion_per_arm",
     "feed_sessions",
     "staff_education",
+    "ticket_orders",
 ]
 
 
