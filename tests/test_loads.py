@@ -152,6 +152,7 @@ LOCAL_CLUSTER_LOADS = [
     "feed_sessions",
     "staff_education",
     "ticket_orders",
+    "ticket_dashboard",
 ]
 
 
