@@ -153,6 +153,7 @@ LOCAL_CLUSTER_LOADS = [
     "staff_education",
     "ticket_orders",
     "ticket_dashboard",
+    "venues",
 ]
 
 
