@@ -2,7 +2,7 @@
 
 import os
 import zipfile
-from types import SimpleNamespace
+from types import MappingProxyType, SimpleNamespace
 
 import pytest
 
@@ -169,3 +169,10 @@ def test_company_export_loads_to_shared_storage_on_a_local_cluster(local_cluster
 
 def test_event_archives_load_to_shared_storage_on_a_local_cluster(local_cluster, tmp_path):
     test_event_archives_load_to_shared_storage_on_a_cluster(local_cluster, tmp_path)
+
+
+def test_a_local_session_without_checkpoint_folder_gets_one():
+    folders = []
+    context = SimpleNamespace(master="local-cluster[3,2,1024]", setCheckpointDir=folders.append, getCheckpointDir=lambda: folders[-1] if folders else None)
+    session = SimpleNamespace(sparkContext=context, conf=MappingProxyType({}))  # Spark refuses to change this setting later
+    assert checkpoint_root(session) == checkpoint_root(session) == folders[0]
